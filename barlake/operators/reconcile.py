@@ -88,7 +88,8 @@ def store_keys_near(store_bars: DataFrame, rows: DataFrame) -> DataFrame:
     cond = F.col("date_time") >= F.lit(lo).cast("timestamp")
     cond = cond & (F.col("date_time") < F.date_add(F.lit(hi), 1).cast("timestamp"))
     if "year" in store_bars.columns:
-        cond = cond & F.col("year").between(lo.year, hi.year)
+        # Prunes year partitions; a row whose year is unknown is still compared.
+        cond = cond & (F.col("year").isNull() | F.col("year").between(lo.year, hi.year))
     return keys.where(cond).select(*KEY)
 
 

@@ -18,11 +18,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from barlake.schemas import BARS, COVERAGE, DEFAULT_BAR_COLUMNS, LEDGER, RUN_LOG, SKIP_DAYS
 
 STORE_BARS = StructType(BARS.fields + [StructField("run_id", IntegerType())])
+LAYOUT = StructType([StructField("bars_dir", StringType())])
 VERSIONED = "version"
 
 
@@ -47,9 +48,20 @@ class BarStore:
         self.root = root.rstrip("/")
 
     # paths
+    @property
+    def layout_path(self) -> str:
+        return f"{self.root}/layout"
+
     @property
     def bars_path(self) -> str:
-        return f"{self.root}/bars"
+        """The folder holding the current bars; a rewrite switches it in one step."""
+        pointer, _ = self._latest_version(self.layout_path, LAYOUT)
+        row = pointer.first()
+        return row["bars_dir"] if row is not None else f"{self.root}/bars"
+
+    def switch_bars(self, bars_dir: str) -> None:
+        """Make ``bars_dir`` the current bars folder (a new layout version)."""
+        self._write_version(self.spark.createDataFrame([(bars_dir,)], LAYOUT), self.layout_path, LAYOUT)
 
     @property
     def coverage_path(self) -> str:
@@ -101,7 +113,8 @@ class BarStore:
         return self._latest_version(self.skip_path, SKIP_DAYS)[0]
 
     # writes
-    def write_bars(self, bars: DataFrame, run_id: int | None, mode: str = "append") -> None:
+    def write_bars(self, bars: DataFrame, run_id: int | None, mode: str = "append",
+                   bars_dir: str | None = None) -> None:
         """Write bars in the store layout, a few sorted files per month partition.
 
         Range partitioning on (year, month, ticker) gives each task a
@@ -114,7 +127,7 @@ class BarStore:
             .sortWithinPartitions("year", "month", "ticker", "date_time")
             .write.mode(mode)
             .partitionBy("year", "month")
-            .parquet(self.bars_path)
+            .parquet(bars_dir or self.bars_path)
         )
 
     def write_coverage(self, coverage: DataFrame, run_id: int) -> None:
