@@ -7,6 +7,7 @@ their size follows the calendar, not the volume of bars.
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 import re
 
 from pyspark.sql import DataFrame
@@ -68,25 +69,88 @@ def unprocessed_batches(landed_files: DataFrame, ledger: DataFrame) -> DataFrame
     )
 
 
-def allowed_dates(ledger: DataFrame, skip_days: DataFrame) -> DataFrame:
-    """Dates the business-day rule allows next.
+def neighbour_graph(dates: DataFrame, skip_days: DataFrame) -> DataFrame:
+    """For each date ``d``, the dates it allows next: ``(d, batch_date)`` rows.
 
-    The next and previous business day of every processed date; one that is
-    a skip date moves forward to the first weekday that is not.
+    The next and previous business day of ``d``; one that is a skip date
+    moves forward to the first weekday that is not.
     """
     skips = skip_set(skip_days)
-    processed = ledger.select(folder_date("batch", anchored=False).alias("d")).where(F.col("d").isNotNull())
-    neighbours = processed.select(
-        F.explode(F.array(business_day("d", True), business_day("d", False))).alias("allowed")
+    neighbours = dates.select(
+        "d", F.explode(F.array(business_day("d", True), business_day("d", False))).alias("allowed")
     ).distinct()
     # A run of k skipped weekdays spans at most k + 2 * (k // 5 + 1) days.
     k = skips.count()
     horizon = k + 2 * (k // 5 + 1) + 1
     days = neighbours.select(
-        "allowed", F.explode(F.sequence("allowed", F.date_add("allowed", horizon))).alias("day")
+        "d", "allowed", F.explode(F.sequence("allowed", F.date_add("allowed", horizon))).alias("day")
     ).where(F.weekday("day") < 5)
     open_days = days.join(F.broadcast(skips), days["day"] == skips["skip_date"], "left_anti")
-    return open_days.groupBy("allowed").agg(F.min("day").alias("batch_date")).select("batch_date").distinct()
+    return open_days.groupBy("d", "allowed").agg(F.min("day").alias("batch_date")).select("d", "batch_date")
+
+
+def processed_dates(ledger: DataFrame) -> DataFrame:
+    return ledger.select(folder_date("batch", anchored=False).alias("d")).where(F.col("d").isNotNull())
+
+
+def allowed_dates(ledger: DataFrame, skip_days: DataFrame) -> DataFrame:
+    """Dates the business-day rule allows next, given the processed folders."""
+    return neighbour_graph(processed_dates(ledger).distinct(), skip_days).select("batch_date").distinct()
+
+
+def choose_sequence(landed_files: DataFrame, ledger: DataFrame, skip_days: DataFrame,
+                    max_steps: int | None = None) -> list[tuple[int, str]]:
+    """The folders the scheduler would pick, tick after tick, as ``[(seq, batch), ...]``.
+
+    Each tick adds the chosen folder to the processed set and picks the
+    earliest eligible folder again, until none is eligible. Spark works out
+    the waiting folders and, set-based, the business-day neighbours of every
+    processed and waiting date. The tick-by-tick choice is a priority search
+    over that graph - one entry per folder, control data that grows with the
+    calendar, not with bars - and runs where a scheduler runs, on the driver.
+    """
+    candidates = unprocessed_batches(landed_files, ledger).persist()
+    done = processed_dates(ledger).distinct()
+    graph = neighbour_graph(
+        done.unionByName(candidates.select(F.col("batch_date").alias("d"))).distinct(), skip_days
+    )
+    waiting = [(r["batch_date"], r["batch"]) for r in candidates.collect()]
+    edges: dict[dt.date, set[dt.date]] = {}
+    for r in graph.collect():
+        edges.setdefault(r["d"], set()).add(r["batch_date"])
+    done_dates = [r["d"] for r in done.collect()]
+    candidates.unpersist()
+
+    by_date: dict[dt.date, list[str]] = {}
+    for d, b in waiting:
+        by_date.setdefault(d, []).append(b)
+    heap: list[tuple[dt.date, str]] = []
+    allowed: set[dt.date] = set()
+
+    def allow(d: dt.date) -> None:
+        for nd in edges.get(d, ()):
+            if nd not in allowed:
+                allowed.add(nd)
+                for b in by_date.get(nd, ()):
+                    heapq.heappush(heap, (nd, b))
+
+    if done_dates:
+        for d in done_dates:
+            allow(d)
+    else:
+        heap = sorted(waiting)
+    chosen: list[tuple[int, str]] = []
+    picked: set[str] = set()
+    while heap and (max_steps is None or len(chosen) < max_steps):
+        d, b = heapq.heappop(heap)
+        if b in picked:
+            continue
+        picked.add(b)
+        chosen.append((len(chosen) + 1, b))
+        if not done_dates and len(chosen) == 1:
+            heap = []
+        allow(d)
+    return chosen
 
 
 def eligible_batches(landed_files: DataFrame, ledger: DataFrame, skip_days: DataFrame) -> DataFrame:

@@ -205,12 +205,12 @@ def duplicate_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def to_store_layout(rows: DataFrame) -> DataFrame:
+def to_store_layout(rows: DataFrame, *extra: str) -> DataFrame:
     """Rows in the stored column order with calendar parts recomputed from ``date_time``."""
     parts = calendar_parts("date_time")
     return rows.select(
         "ticker", "date_time",
         parts["year"].alias("year"), parts["month"].alias("month"),
         parts["date"].alias("date"), parts["time"].alias("time"),
-        "open", "high", "low", "close", "volume",
-    ).select(*BAR_COLUMNS)
+        "open", "high", "low", "close", "volume", *extra,
+    ).select(*BAR_COLUMNS, *extra)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.paths import folder_date
+from barlake.operators import batches as batch_ops
 from barlake.plans.bookkeeping import BATCH_ROWS_SQL
 from barlake.operators import reconcile as rec
 from barlake.schemas import RUN_LOG
@@ -335,3 +336,109 @@ def compact_bars(bars: DataFrame) -> DataFrame:
         .agg(*[F.first(c).alias(c) for c in values])
     )
     return rec.to_store_layout(one)
+
+
+def load_sequence(store: BarStore, raw: DataFrame, sequence: list[tuple[int, str]], clock=None) -> DataFrame:
+    """Load folders in the given order as one set-based job, with the result of loading them one by one.
+
+    Each key (ticker, date_time) is credited to the first folder in the
+    sequence that carries it and the store lacks, exactly as successive
+    incremental loads would admit it. Every folder gets its own run id and
+    run log row; coverage is merged once and the ledger gains the folders in
+    order after the bars are written. Returns ``seq, batch, rows_written``.
+    """
+    spark = raw.sparkSession
+    clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    order = spark.createDataFrame(sequence, "seq int, batch string")
+    if not sequence:
+        return order.withColumn("rows_written", F.lit(0).cast("long"))
+    base = _next_run_id(store)
+    coverage = store.coverage(store.committed_run_id()).checkpoint(eager=True)
+    rows = rec.landed_bars(raw).where(F.size(F.split("file_path", "/")) == 3)
+    timed = rec.timed_rows(rows).join(F.broadcast(order), "batch")
+    first = timed.groupBy(*rec.KEY).agg(F.min("seq").alias("seq"))
+    firsts = timed.join(first, [*rec.KEY, "seq"], "left_semi").dropDuplicates(rec.KEY)
+    written = rec.admitted_rows(firsts, store.bars()).checkpoint(eager=True)
+
+    per_seq = written.groupBy("seq").agg(F.count(F.lit(1)).alias("rows_written"))
+    result = (
+        order.join(per_seq, "seq", "left")
+        .select("seq", "batch", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"))
+        .checkpoint(eager=True)
+    )
+
+    # Per folder and ticker: present in the folder, rows written, known before.
+    present = timed.select("seq", "ticker").distinct()
+    wrote = written.groupBy("seq", "ticker").agg(F.count(F.lit(1)).alias("w"))
+    first_written = wrote.groupBy("ticker").agg(F.min("seq").alias("first_seq"))
+    covered = coverage.select("ticker", F.lit(0).alias("first_seq"))
+    known_from = covered.unionByName(first_written.select("ticker", (F.col("first_seq") + 1).alias("first_seq")))
+    known_from = known_from.groupBy("ticker").agg(F.min("first_seq").alias("known_from"))
+    last = len(sequence)
+    known = known_from.where(F.col("known_from") <= last).select(
+        "ticker", F.explode(F.sequence(F.greatest(F.col("known_from"), F.lit(1)), F.lit(last))).alias("seq")
+    )
+    events = (
+        present.withColumn("_p", F.lit(True))
+        .join(known.withColumn("_k", F.lit(True)), ["seq", "ticker"], "full_outer")
+        .join(wrote, ["seq", "ticker"], "left")
+        .withColumn(
+            "status",
+            F.when(F.col("_k").isNull(), "new")
+            .when(F.col("_p").isNull(), "missing")
+            .when(F.coalesce("w", F.lit(0)) > 0, "update")
+            .otherwise("current"),
+        )
+    )
+    runs = events.groupBy("seq").agg(
+        _sorted_list(events, "missing").alias("missing_tickers"),
+        _sorted_list(events, "new").alias("new_tickers"),
+        _sorted_list(events, "update").alias("tickers_to_update"),
+    )
+    run_rows = result.join(runs, "seq", "left").select(
+        (F.col("seq") + F.lit(base - 1)).cast("int").alias("run_id"),
+        (F.lit(clock).cast("timestamp") + F.make_dt_interval(secs=F.col("seq").cast("decimal(18,6)"))).alias(
+            "run_timestamp"),
+        F.lit(None).cast("array<string>").alias("entry_ticker_list"),
+        F.coalesce("missing_tickers", F.array().cast("array<string>")).alias("missing_tickers"),
+        F.coalesce("new_tickers", F.array().cast("array<string>")).alias("new_tickers"),
+        F.coalesce("tickers_to_update", F.array().cast("array<string>")).alias("tickers_to_update"),
+        (F.col("rows_written") == 0).alias("skip_writing"),
+    )
+
+    _append_bars_by_run(store, written, base)
+    store.write_coverage(rec.merge_coverage(coverage, rec.admitted_stats(written), clock), base + last - 1)
+    store.append_run(run_rows)
+    ledger = store.ledger()
+    top = ledger.agg(F.max("run_id")).first()[0] or 0
+    added = order.select("batch", (F.col("seq") + F.lit(top)).cast("int").alias("run_id")).join(
+        ledger.select("batch"), "batch", "left_anti")
+    store.write_ledger(ledger.unionByName(added))
+    return result
+
+
+def _append_bars_by_run(store: BarStore, written: DataFrame, base: int) -> None:
+    """Append bars tagged with the run id of the folder that brought them."""
+    tagged = written.withColumn("run_id", (F.col("seq") + F.lit(base - 1)).cast("int"))
+    laid = rec.to_store_layout(tagged, "run_id")
+    (
+        laid.repartitionByRange("year", "month", "ticker")
+        .sortWithinPartitions("year", "month", "ticker", "date_time")
+        .write.mode("append").partitionBy("year", "month").parquet(store.bars_path)
+    )
+
+
+def scheduled_load_cycle(spark: SparkSession, tables_dir: str, clock=DEFAULT_CLOCK,
+                         store_root: str | None = None) -> DataFrame:
+    """Choose and load the next eligible folder until none is eligible, as the scheduler would.
+
+    Returns one row per load: ``seq``, ``batch`` and the keys it admitted.
+    """
+    use_utc(spark)
+    store = _existing_store(spark, tables_dir, store_root)
+    store.write_ledger(read_table(spark, tables_dir, "processed_batches"))
+    store.write_skip_dates(read_table(spark, tables_dir, "skip_days"))
+    sequence = batch_ops.choose_sequence(
+        read_table(spark, tables_dir, "landed_files"), store.ledger(), store.skip_dates()
+    )
+    return load_sequence(store, read_table(spark, tables_dir, "bar_rows"), sequence, clock)
