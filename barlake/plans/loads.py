@@ -235,7 +235,7 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
     return LoadResult(tickers, status, run_id)
 
 
-def _existing_store(spark: SparkSession, tables_dir: str, store_root: str | None) -> BarStore:
+def existing_store(spark: SparkSession, tables_dir: str, store_root: str | None) -> BarStore:
     """A working store holding the given bars, coverage and run log."""
     store = BarStore(spark, store_root or new_job_dir(spark, "store"))
     return store.seed(
@@ -261,7 +261,7 @@ def incremental_load(spark: SparkSession, tables_dir: str, batch: str = "stocks_
                      clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
     """Load one dated folder into the existing store, adding only unseen bars."""
     use_utc(spark)
-    store = _existing_store(spark, tables_dir, store_root)
+    store = existing_store(spark, tables_dir, store_root)
     result = load_batch(store, _batch(spark, tables_dir, batch), clock, "rows", batch)
     return result.tickers.select("ticker", "status", "rows_written")
 
@@ -270,7 +270,7 @@ def incremental_load_range_admit(spark: SparkSession, tables_dir: str, batch: st
                                  clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
     """Load one folder with the per-ticker range rule."""
     use_utc(spark)
-    store = _existing_store(spark, tables_dir, store_root)
+    store = existing_store(spark, tables_dir, store_root)
     result = load_batch(store, _batch(spark, tables_dir, batch), clock, "range", batch)
     return result.tickers.select("ticker", "status", "rows_written")
 
@@ -279,7 +279,7 @@ def historical_backfill_load(spark: SparkSession, tables_dir: str, batch: str =
                              clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
     """Load the multi-day historical folder into the existing store, extending history backwards."""
     use_utc(spark)
-    store = _existing_store(spark, tables_dir, store_root)
+    store = existing_store(spark, tables_dir, store_root)
     result = load_batch(store, _batch(spark, tables_dir, batch), clock, "rows", batch)
     return result.tickers.select("ticker", "status", "rows_written", "oldest_date")
 
@@ -319,7 +319,7 @@ def store_compaction(spark: SparkSession, tables_dir: str, store_root: str | Non
     timestamp are dropped and calendar parts are recomputed in UTC.
     """
     use_utc(spark)
-    store = _existing_store(spark, tables_dir, store_root)
+    store = existing_store(spark, tables_dir, store_root)
     compacted = compact_bars(store.bars())
     new_dir = f"{store.root}/bars-compacted-{store.committed_run_id()}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
     store.write_bars(compacted, run_id=None, mode="errorifexists", bars_dir=new_dir)
@@ -435,7 +435,7 @@ def scheduled_load_cycle(spark: SparkSession, tables_dir: str, clock=DEFAULT_CLO
     Returns one row per load: ``seq``, ``batch`` and the keys it admitted.
     """
     use_utc(spark)
-    store = _existing_store(spark, tables_dir, store_root)
+    store = existing_store(spark, tables_dir, store_root)
     store.write_ledger(read_table(spark, tables_dir, "processed_batches"))
     store.write_skip_dates(read_table(spark, tables_dir, "skip_days"))
     sequence = batch_ops.choose_sequence(
