@@ -39,6 +39,23 @@ SELECT batch, batch_date FROM (
 WHERE batch_date IS NOT NULL AND batch NOT IN (SELECT batch FROM processed_batches)
 """
 
+# Waiting folders whose date the business-day rule allows (every one on a
+# cold start): neighbours of processed dates, a skip date rolled forward to
+# the next weekday that is not one.
+ELIGIBLE_BATCHES_SQL = f"""
+WITH c AS (""" + UNPROCESSED_BATCHES_SQL + f"""),
+p AS (SELECT DISTINCT {_FIRST_DATE.format(n='batch')} AS d FROM processed_batches),
+pd AS (SELECT d FROM p WHERE d IS NOT NULL),
+nb AS (SELECT CAST(CASE isodow(d) WHEN 5 THEN d + 3 WHEN 6 THEN d + 2 ELSE d + 1 END AS DATE) AS a FROM pd
+       UNION SELECT CAST(CASE isodow(d) WHEN 1 THEN d - 3 WHEN 7 THEN d - 2 ELSE d - 1 END AS DATE) FROM pd),
+rolled AS (SELECT (SELECT min(x) FROM (SELECT CAST(unnest(generate_series(a, a + 60, INTERVAL 1 DAY)) AS DATE) AS x)
+                   WHERE isodow(x) <= 5 AND x NOT IN (SELECT d FROM {_SKIP_SET})) AS batch_date FROM nb)
+SELECT batch, batch_date FROM c
+WHERE NOT EXISTS (SELECT 1 FROM pd) OR batch_date IN (SELECT batch_date FROM rolled)
+"""
+
+NEXT_BATCH_SQL = "SELECT * FROM (" + ELIGIBLE_BATCHES_SQL + ") ORDER BY batch_date, batch LIMIT 1"
+
 LANDING_FILE_AUDIT_SQL = f"""
 WITH c AS (SELECT file_path, count(*) AS rows, count(*) FILTER (WHERE date IS NULL) AS no_ts_rows
            FROM bar_rows GROUP BY file_path)

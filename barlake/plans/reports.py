@@ -334,3 +334,70 @@ def report_request_batch(spark: SparkSession, tables_dir: str, output_dir: str |
     return served.select(
         "request_id", F.col("rank").cast("int").alias("rank"), *REPORT_COLUMNS
     )
+
+
+TOP_FULL_WINDOW_SQL = """
+WITH w AS (
+  SELECT * FROM price_bars
+  WHERE date_time IS NOT NULL AND date BETWEEN DATE '{start}' AND DATE '{end}'
+), b AS (
+  SELECT ticker, min(date_time) AS first_dt, max(date_time) AS last_dt FROM w GROUP BY ticker
+  HAVING CAST(timezone('UTC', min(date_time)) AS DATE) = (SELECT min(date) FROM w)
+), s AS (
+  SELECT b.ticker, b.first_dt, b.last_dt,
+         (SELECT max(open) FROM w WHERE w.ticker = b.ticker AND w.date_time = b.first_dt) AS first_open,
+         (SELECT max(close) FROM w WHERE w.ticker = b.ticker AND w.date_time = b.last_dt) AS last_close
+  FROM b
+), r AS (
+  SELECT *, CASE WHEN first_open <> 0 THEN (last_close - first_open) / first_open * 100 END AS r FROM s
+)
+SELECT ticker, first_dt, last_dt, first_open, last_close,
+       CASE WHEN r IS NOT NULL THEN format('{{:,.2f}}', r) || '%' END AS profit_pct
+FROM r ORDER BY r DESC NULLS LAST, ticker LIMIT {n}
+"""
+
+# Windows ``win(wid, s, t, cut)`` -> ranked rows; shared by the leaderboard and
+# the request batch statements.
+_WINDOWED_TOP_SQL = """
+w AS (
+  SELECT win.wid, p.* FROM price_bars p JOIN win ON p.date BETWEEN win.s AND win.t
+  WHERE p.date_time IS NOT NULL AND (win.cut IS NULL OR p.date_time <= win.cut)
+), b AS (SELECT wid, ticker, min(date_time) AS first_dt, max(date_time) AS last_dt FROM w GROUP BY ALL),
+fo AS (SELECT b.wid, b.ticker, max(w.open) AS first_open FROM b JOIN w
+       ON w.wid = b.wid AND w.ticker = b.ticker AND w.date_time = b.first_dt GROUP BY ALL),
+lc AS (SELECT b.wid, b.ticker, max(w.close) AS last_close FROM b JOIN w
+       ON w.wid = b.wid AND w.ticker = b.ticker AND w.date_time = b.last_dt GROUP BY ALL),
+s AS (SELECT b.*, fo.first_open, lc.last_close,
+        CASE WHEN fo.first_open <> 0 THEN (lc.last_close - fo.first_open) / fo.first_open * 100 END AS r
+      FROM b JOIN fo USING (wid, ticker) JOIN lc USING (wid, ticker)),
+k AS (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY r DESC NULLS LAST, ticker) AS rank FROM s)
+"""
+
+ALL_FRAMES_LEADERBOARD_SQL = """
+WITH win AS (
+  SELECT * FROM (VALUES
+    ('SingleDay', DATE '{t}', DATE '{t}', NULL::TIMESTAMPTZ),
+    ('PastWeek', CAST(DATE '{t}' - INTERVAL 7 DAY AS DATE), DATE '{t}', NULL),
+    ('PastMonth', CAST(DATE '{t}' - INTERVAL 1 MONTH AS DATE), DATE '{t}', NULL),
+    ('YearToDate', CAST(date_trunc('year', DATE '{t}') AS DATE), DATE '{t}', NULL),
+    ('PastYear', CAST(DATE '{t}' - INTERVAL 12 MONTH AS DATE), DATE '{t}', NULL),
+    ('HistoricalToDate', DATE '2015-02-02', DATE '{t}', NULL)) v(wid, s, t, cut)
+), """ + _WINDOWED_TOP_SQL + """
+SELECT wid AS time_frame, CAST(rank AS INTEGER) AS rank, ticker, first_dt, last_dt, first_open, last_close,
+       CASE WHEN r IS NOT NULL THEN format('{{:,.2f}}', r) || '%' END AS profit_pct
+FROM k WHERE rank <= {n}
+"""
+
+REPORT_REQUEST_BATCH_SQL = """
+WITH v AS (""" + REQUEST_VALIDATION_SQL + """),
+req AS (SELECT v.request_id, v.n, v.start_date AS s, TRY_CAST(q.target_date AS DATE) AS t,
+               CASE WHEN q.target_time IS NOT NULL
+                    THEN CAST(TRY_CAST(q.target_date AS DATE) + CAST(q.target_time AS TIME) AS TIMESTAMP)
+                         AT TIME ZONE 'UTC' END AS cut
+        FROM v JOIN report_requests q USING (request_id) WHERE v.status = 'ok'),
+win AS (SELECT DISTINCT s, t, cut, concat_ws('|', s, t, cut) AS wid FROM req),
+""" + _WINDOWED_TOP_SQL.strip() + """
+SELECT req.request_id, CAST(k.rank AS INTEGER) AS rank, k.ticker, k.first_dt, k.last_dt, k.first_open,
+       k.last_close, CASE WHEN k.r IS NOT NULL THEN format('{{:,.2f}}', k.r) || '%' END AS profit_pct
+FROM req JOIN k ON k.wid = concat_ws('|', req.s, req.t, req.cut) WHERE k.rank <= req.n
+"""
