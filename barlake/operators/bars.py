@@ -59,13 +59,15 @@ def date_window(bars: DataFrame, start, end) -> DataFrame:
     cond = F.col("date").between(s, e)
     if "year" in bars.columns and "month" in bars.columns:
         # A row whose year or month is unknown is kept; the date decides.
+        # The year bound alone is simple enough to reach the Parquet reader.
         ym = F.col("year") * 100 + F.col("month")
-        cond = cond & (
-            F.col("year").isNull()
-            | F.col("month").isNull()
-            | (
-                F.col("year").between(F.year(s), F.year(e))
-                & ym.between(F.year(s) * 100 + F.month(s), F.year(e) * 100 + F.month(e))
+        cond = (
+            cond
+            & (F.col("year").isNull() | F.col("year").between(F.year(s), F.year(e)))
+            & (
+                F.col("year").isNull()
+                | F.col("month").isNull()
+                | ym.between(F.year(s) * 100 + F.month(s), F.year(e) * 100 + F.month(e))
             )
         )
     return timed(bars).where(cond)
