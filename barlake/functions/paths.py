@@ -15,12 +15,18 @@ def _col(c: Column | str) -> Column:
 
 def batch_of(path: Column | str) -> Column:
     """The folder: the second segment of the path, NULL if there is none."""
-    return F.try_element_at(F.split(_col(path), "/"), F.lit(2))
+    p = _col(path)
+    return F.when(p.contains("/"), F.substring_index(F.substring_index(p, "/", 2), "/", -1))
+
+
+def is_csv(path: Column | str) -> Column:
+    """True when the file name ends in ``.csv`` (case-sensitive)."""
+    return _col(path).endswith(".csv")
 
 
 def file_name(path: Column | str) -> Column:
     """The last segment of the path."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def ticker_of(path: Column | str) -> Column:
@@ -29,7 +35,7 @@ def ticker_of(path: Column | str) -> Column:
     The name is kept exactly: case, spaces and symbols such as ``&`` and ``+``.
     """
     name = file_name(path)
-    return F.when(name.endswith(".csv"), F.regexp_extract(name, r"^(.*)\.csv$", 1))
+    return F.when(is_csv(path), name.substr(F.lit(1), F.length(name) - 4))
 
 
 def folder_date(name: Column | str, anchored: bool = True) -> Column:
@@ -40,6 +46,9 @@ def folder_date(name: Column | str, anchored: bool = True) -> Column:
     name (the scheduler's rule). An impossible date such as ``2025_02_30``
     gives NULL.
     """
-    pattern = _DATE_IN_NAME + ("$" if anchored else "")
-    text = F.regexp_extract(_col(name), pattern, 1)
+    n = _col(name)
+    if anchored:
+        text = F.right(n, F.lit(10))
+        return F.when(text.rlike(r"^\d{4}_\d{2}_\d{2}$"), F.try_to_date(text, FOLDER_DATE_FORMAT))
+    text = F.regexp_extract(n, _DATE_IN_NAME, 1)
     return F.when(text != "", F.try_to_date(text, FOLDER_DATE_FORMAT))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.paths import batch_of, folder_date, ticker_of
+from barlake.functions.paths import batch_of, folder_date, is_csv, ticker_of
 from barlake.operators.reconcile import KEY
 
 VALUES = ["open", "high", "low", "close", "volume"]
@@ -14,7 +14,7 @@ PRICES = ["open", "high", "low", "close"]
 
 def csv_rows(raw: DataFrame) -> DataFrame:
     """Landed rows from files whose name ends in ``.csv``, with folder and ticker."""
-    return raw.withColumn("ticker", ticker_of("file_path")).where(F.col("ticker").isNotNull()).withColumn(
+    return raw.where(is_csv("file_path")).withColumn("ticker", ticker_of("file_path")).withColumn(
         "batch", batch_of("file_path")
     )
 
@@ -70,17 +70,20 @@ def landing_file_audit(landed_files: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def late_rows(raw: DataFrame) -> DataFrame:
-    """Timed ``.csv`` rows of daily folders dated before their folder's date, counted per day."""
-    valid = csv_rows(raw).where(F.col("date").isNotNull())
-    daily = valid.where(F.col("batch").rlike(r"^stocks_\d{4}_\d{2}_\d{2}$")).withColumn(
-        "folder_day", folder_date("batch", anchored=True)
-    )
-    return (
-        daily.withColumn("bar_date", F.to_date("date"))
-        .where(F.col("folder_day").isNotNull() & (F.col("bar_date") < F.col("folder_day")))
-        .groupBy("batch", "ticker", "bar_date")
+    """Timed ``.csv`` rows of daily folders dated before their folder's date, counted per day.
+
+    Rows are counted per (folder, ticker, UTC day) first; the folder-name and
+    date checks then run once per group instead of once per row.
+    """
+    counts = (
+        csv_rows(raw).where(F.col("date").isNotNull())
+        .groupBy("batch", "ticker", F.to_date("date").alias("bar_date"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+    daily = counts.where(F.col("batch").rlike(r"^stocks_\d{4}_\d{2}_\d{2}$"))
+    return daily.where(F.col("bar_date") < folder_date("batch", anchored=True)).select(
+        "batch", "ticker", "bar_date", "rows"
+    )
 
 
 def landing_store_diff(raw: DataFrame, bars: DataFrame) -> DataFrame:

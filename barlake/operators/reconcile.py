@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import calendar_parts
-from barlake.functions.paths import batch_of, folder_date, ticker_of
+from barlake.functions.paths import batch_of, folder_date, is_csv, ticker_of
 from barlake.schemas import BAR_COLUMNS
 
 KEY = ["ticker", "date_time"]
@@ -29,7 +29,7 @@ def landed_bars(raw: DataFrame) -> DataFrame:
         parts["date"].alias("date"),
         parts["time"].alias("time"),
         "open", "high", "low", "close", "volume",
-    ).where(F.col("ticker").isNotNull())
+    ).where(is_csv("file_path"))
 
 
 def batch_rows(raw: DataFrame, batch: str) -> DataFrame:

@@ -32,7 +32,7 @@ from barlake.operators import reconcile as rec
 from barlake.schemas import RUN_LOG
 from barlake.session import new_job_dir, use_utc
 from barlake.sources.store import BarStore
-from barlake.sources.tables import read_table
+from barlake.sources.tables import read_table, table_path
 
 DEFAULT_CLOCK = dt.datetime(2025, 2, 3, 18, 0, 0)
 HISTORICAL_BATCH = "stocks_historical_to_2025_01_31"
@@ -181,8 +181,9 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
     rows = rows.persist()
     rejected = rows.where(F.col("date_time").isNull()).count()
     timed = rec.timed_rows(rows)
+    committed = store.committed_run_id()
     run_id = _next_run_id(store)
-    coverage = store.coverage(store.committed_run_id()).checkpoint(eager=True)
+    coverage = store.coverage(committed).checkpoint(eager=True)
     stored = store.bars()
     own = F.col("run_id").isNotNull() & (F.col("run_id") == run_id)
 
@@ -236,13 +237,11 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
 
 
 def existing_store(spark: SparkSession, tables_dir: str, store_root: str | None) -> BarStore:
-    """A working store holding the given bars, coverage and run log."""
+    """A working store over the given bars (attached, not copied), coverage and run log."""
     store = BarStore(spark, store_root or new_job_dir(spark, "store"))
-    return store.seed(
-        runs=read_table(spark, tables_dir, "load_runs"),
-        bars=read_table(spark, tables_dir, "price_bars"),
-        coverage=read_table(spark, tables_dir, "ticker_coverage"),
-    )
+    store.seed(runs=read_table(spark, tables_dir, "load_runs"),
+               coverage=read_table(spark, tables_dir, "ticker_coverage"))
+    return store.attach([table_path(tables_dir, "price_bars")])
 
 
 def _batch(spark, tables_dir, batch):
@@ -323,7 +322,7 @@ def store_compaction(spark: SparkSession, tables_dir: str, store_root: str | Non
     compacted = compact_bars(store.bars())
     new_dir = f"{store.root}/bars-compacted-{store.committed_run_id()}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
     store.write_bars(compacted, run_id=None, mode="errorifexists", bars_dir=new_dir)
-    store.switch_bars(new_dir)
+    store.switch_bars(new_dir, [])
     return store.bars().select(*rec.BAR_COLUMNS)
 
 
@@ -422,7 +421,7 @@ def _append_bars_by_run(store: BarStore, written: DataFrame, base: int) -> None:
     tagged = written.withColumn("run_id", (F.col("seq") + F.lit(base - 1)).cast("int"))
     laid = rec.to_store_layout(tagged, "run_id")
     (
-        laid.repartitionByRange("year", "month", "ticker")
+        laid.repartition("year", "month", "ticker")
         .sortWithinPartitions("year", "month", "ticker", "date_time")
         .write.mode("append").partitionBy("year", "month").parquet(store.bars_path)
     )

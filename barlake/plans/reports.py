@@ -319,7 +319,10 @@ def report_request_batch(spark: SparkSession, tables_dir: str, output_dir: str |
     windows = ok.select(
         "window_id", "start_date", F.col("target").alias("end_date"), "cutoff_ts"
     ).distinct()
-    summary = report_ops.labelled(report_ops.window_summaries(_bars(spark, tables_dir), windows))
+    # Computed once, then shared by the result and the table of empty requests.
+    summary = report_ops.labelled(
+        report_ops.window_summaries(_bars(spark, tables_dir), windows)
+    ).checkpoint(eager=True)
     max_n = ok.agg(F.max("n")).first()[0] or 0
     ranked = rank_within(summary, ["window_id"], limit=max_n)
     served = ok.select("request_id", "window_id", "n").join(ranked, "window_id").where(

@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from barlake.schemas import BARS, COVERAGE, DEFAULT_BAR_COLUMNS, LEDGER, RUN_LOG, SKIP_DAYS
 
 STORE_BARS = StructType(BARS.fields + [StructField("run_id", IntegerType())])
-LAYOUT = StructType([StructField("bars_dir", StringType())])
+LAYOUT = StructType([StructField("bars_dir", StringType()), StructField("base_paths", ArrayType(StringType()))])
 VERSIONED = "version"
 
 
@@ -46,22 +46,47 @@ class BarStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._layout_cache: tuple[str, list[str]] | None = None
 
     # paths
     @property
     def layout_path(self) -> str:
         return f"{self.root}/layout"
 
+    def _layout(self) -> tuple[str, list[str]]:
+        """Current bars folder and attached files; read once, then kept (one writer per store)."""
+        if self._layout_cache is None:
+            pointer, _ = self._latest_version(self.layout_path, LAYOUT)
+            row = pointer.first()
+            self._layout_cache = (
+                (f"{self.root}/bars", []) if row is None else (row["bars_dir"], list(row["base_paths"] or []))
+            )
+        return self._layout_cache
+
     @property
     def bars_path(self) -> str:
         """The folder holding the current bars; a rewrite switches it in one step."""
-        pointer, _ = self._latest_version(self.layout_path, LAYOUT)
-        row = pointer.first()
-        return row["bars_dir"] if row is not None else f"{self.root}/bars"
+        return self._layout()[0]
+
+    @property
+    def base_paths(self) -> list[str]:
+        """Read-only Parquet bar files attached under the store's own bars."""
+        return self._layout()[1]
+
+    def switch_bars(self, bars_dir: str, base_paths: list[str] | None = None) -> None:
+        """Make ``bars_dir`` (plus ``base_paths``) the current bars (a new layout version)."""
+        row = self.spark.createDataFrame([(bars_dir, list(base_paths or []))], LAYOUT)
+        self._write_version(row, self.layout_path, LAYOUT)
+        self._layout_cache = (bars_dir, list(base_paths or []))
 
-    def switch_bars(self, bars_dir: str) -> None:
-        """Make ``bars_dir`` the current bars folder (a new layout version)."""
-        self._write_version(self.spark.createDataFrame([(bars_dir,)], LAYOUT), self.layout_path, LAYOUT)
+    def attach(self, paths: list[str]) -> "BarStore":
+        """Attach existing Parquet bar files (store layout, no run id) without copying them.
+
+        They are read together with the store's own bars; a compaction folds
+        them into a new bars folder.
+        """
+        self.switch_bars(self.bars_path, self.base_paths + list(paths))
+        return self
 
     @property
     def coverage_path(self) -> str:
@@ -82,7 +107,12 @@ class BarStore:
     # reads
     def bars(self) -> DataFrame:
         """All stored bars with ``run_id``, partitions pruned by year and month predicates."""
-        return _read(self.spark, STORE_BARS, self.bars_path)
+        bars_dir, bases = self._layout()
+        out = _read(self.spark, STORE_BARS, bars_dir)
+        for path in bases:
+            base = self.spark.read.schema(BARS).parquet(path).withColumn("run_id", F.lit(None).cast("int"))
+            out = out.unionByName(base)
+        return out
 
     def runs(self) -> DataFrame:
         return _read(self.spark, RUN_LOG, self.runs_path)
@@ -115,15 +145,16 @@ class BarStore:
     # writes
     def write_bars(self, bars: DataFrame, run_id: int | None, mode: str = "append",
                    bars_dir: str | None = None) -> None:
-        """Write bars in the store layout, a few sorted files per month partition.
+        """Write bars in the store layout, sorted files per month partition.
 
-        Range partitioning on (year, month, ticker) gives each task a
-        contiguous key range, so a month is written by few tasks and every
-        file is sorted by ticker and time.
+        Hash partitioning on (year, month, ticker) spreads a large month over
+        many tasks (adaptive execution merges small ones), keeps each
+        ticker's bars of a month in one file, and every file is sorted by
+        ticker and time.
         """
         out = bars.select(*BARS.fieldNames()).withColumn("run_id", F.lit(run_id).cast("int"))
         (
-            out.repartitionByRange("year", "month", "ticker")
+            out.repartition("year", "month", "ticker")
             .sortWithinPartitions("year", "month", "ticker", "date_time")
             .write.mode(mode)
             .partitionBy("year", "month")
