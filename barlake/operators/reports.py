@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import HISTORY_START, TIME_FRAMES
@@ -105,11 +105,15 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
     ``cutoff_ts``: a window covers bars dated ``start_date`` to ``end_date``,
     and with a cutoff only bars at or before it on ``end_date``.
 
-    Whole days come from one daily boundary summary (one row per ticker and
-    date), joined to the windows on the dates each covers - an equi-join, not
-    a range join. The cutoff day of each window is summarised from minute
-    bars of those dates only. Pieces of a window are disjoint days, so their
-    boundary values combine exactly with ``min_by``/``max_by``.
+    A window's first bar per ticker is the first bar of the ticker's first
+    trading day on or after the start, and its last bar the last bar of the
+    last trading day on or before the end - two as-of lookups into a daily
+    summary (one row per ticker and trading day). Each daily row answers the
+    lookups for the dates in the gap to the ticker's previous (or next)
+    trading day; expanding those gaps costs at most one row per ticker and
+    calendar day, and equi-joins on the window starts and ends then cost one
+    row per window and ticker, independent of the window lengths. The cutoff
+    day of a window is summarised from the minute bars of those dates only.
     Returns ``window_id, ticker, first_dt, last_dt, first_open, last_close``.
     """
     if "cutoff_ts" not in windows.columns:
@@ -118,19 +122,45 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
         "full_end", F.when(F.col("cutoff_ts").isNull(), F.col("end_date")).otherwise(F.date_sub("end_date", 1))
     )
     span = windows.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
+    empty = bars.sparkSession.createDataFrame(
+        [], "window_id string, ticker string, first_dt timestamp, last_dt timestamp, "
+            "first_open double, last_close double")
     if span is None or span["lo"] is None:
-        return bars.sparkSession.createDataFrame(
-            [], "window_id string, ticker string, first_dt timestamp, last_dt timestamp, "
-                "first_open double, last_close double")
+        return empty
+    lo, hi = span["lo"], span["hi"]
     cut_dates = [r[0] for r in windows.where(F.col("cutoff_ts").isNotNull())
                  .select("end_date").distinct().collect()]
 
-    days = windows.where(F.col("full_end") >= F.col("start_date")).select(
-        "window_id", F.explode(F.sequence("start_date", "full_end")).alias("date")
+    full = windows.where(F.col("full_end") >= F.col("start_date"))
+    by_day = Window.partitionBy("ticker").orderBy("date")
+    daily = (
+        boundary_summary(date_window(bars, lo, hi), keys=("ticker", "date"))
+        .withColumn("prev_day", F.lag("date").over(by_day))
+        .withColumn("next_day", F.lead("date").over(by_day))
     )
-    daily = boundary_summary(date_window(bars, span["lo"], span["hi"]), keys=("ticker", "date"))
-    pieces = daily.join(days, "date").select(
-        "window_id", "ticker", "first_dt", "last_dt", "first_open", "last_close"
+    # Probe dates are bounded by the calendar, so their sets are broadcast.
+    starts = full.select(F.col("start_date").alias("probe")).distinct()
+    ends = full.select(F.col("full_end").alias("probe")).distinct()
+    f_lo = F.greatest(F.coalesce(F.date_add("prev_day", 1), F.lit(lo)), F.lit(lo))
+    forward = (
+        daily.where(f_lo <= F.col("date"))
+        .select("ticker", F.col("date").alias("first_day"), "first_dt", "first_open",
+                F.explode(F.sequence(f_lo, F.col("date"))).alias("probe"))
+        .join(F.broadcast(starts), "probe", "left_semi")
+    )
+    b_hi = F.least(F.coalesce(F.date_sub("next_day", 1), F.lit(hi)), F.lit(hi))
+    backward = (
+        daily.where(F.col("date") <= b_hi)
+        .select("ticker", F.col("date").alias("last_day"), "last_dt", "last_close",
+                F.explode(F.sequence(F.col("date"), b_hi)).alias("probe"))
+        .join(F.broadcast(ends), "probe", "left_semi")
+    )
+    firsts = full.select("window_id", F.col("start_date").alias("probe")).join(forward, "probe")
+    lasts = full.select("window_id", F.col("full_end").alias("probe")).join(backward, "probe")
+    pieces = (
+        firsts.drop("probe").join(lasts.drop("probe"), ["window_id", "ticker"])
+        .where(F.col("first_day") <= F.col("last_day"))
+        .select("window_id", "ticker", "first_dt", "last_dt", "first_open", "last_close")
     )
     if cut_dates:
         cut_windows = windows.where(F.col("cutoff_ts").isNotNull()).select(
