@@ -131,34 +131,56 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
     cut_dates = [r[0] for r in windows.where(F.col("cutoff_ts").isNotNull())
                  .select("end_date").distinct().collect()]
 
-    full = windows.where(F.col("full_end") >= F.col("start_date"))
+    in_span = date_window(bars, lo, hi)
+    # No trading day precedes the first stored date, so a start before it
+    # looks up the same day as that date; clamping bounds the expansion by
+    # the data's own span rather than the request's.
+    data_lo = in_span.agg(F.min("date")).first()[0]
+    if data_lo is None:
+        return empty
+    lo = max(lo, data_lo)
+    full = windows.where(F.col("full_end") >= F.col("start_date")).withColumn(
+        "start_date", F.greatest(F.col("start_date"), F.lit(lo))
+    )
     by_day = Window.partitionBy("ticker").orderBy("date")
     daily = (
-        boundary_summary(date_window(bars, lo, hi), keys=("ticker", "date"))
+        boundary_summary(in_span, keys=("ticker", "date"))
         .withColumn("prev_day", F.lag("date").over(by_day))
         .withColumn("next_day", F.lead("date").over(by_day))
     )
-    # Probe dates are bounded by the calendar, so their sets are broadcast.
-    starts = full.select(F.col("start_date").alias("probe")).distinct()
-    ends = full.select(F.col("full_end").alias("probe")).distinct()
+    # One expansion serves both lookups: role "f" rows answer "first trading
+    # day on or after the probe", role "b" rows "last trading day on or
+    # before the probe". Probe dates are bounded by the calendar, so the
+    # probe table is broadcast.
     f_lo = F.greatest(F.coalesce(F.date_add("prev_day", 1), F.lit(lo)), F.lit(lo))
-    forward = (
-        daily.where(f_lo <= F.col("date"))
-        .select("ticker", F.col("date").alias("first_day"), "first_dt", "first_open",
-                F.explode(F.sequence(f_lo, F.col("date"))).alias("probe"))
-        .join(F.broadcast(starts), "probe", "left_semi")
-    )
     b_hi = F.least(F.coalesce(F.date_sub("next_day", 1), F.lit(hi)), F.lit(hi))
-    backward = (
-        daily.where(F.col("date") <= b_hi)
-        .select("ticker", F.col("date").alias("last_day"), "last_dt", "last_close",
-                F.explode(F.sequence(F.col("date"), b_hi)).alias("probe"))
-        .join(F.broadcast(ends), "probe", "left_semi")
+    no_dates = F.array().cast("array<date>")
+
+    def tagged(role: str, first, last):
+        days = F.when(first <= last, F.sequence(first, last)).otherwise(no_dates)
+        return F.transform(days, lambda p: F.struct(F.lit(role).alias("role"), p.alias("probe")))
+
+    expanded = daily.select(
+        "ticker", "date", "first_dt", "first_open", "last_dt", "last_close",
+        F.explode(F.concat(tagged("f", f_lo, F.col("date")), tagged("b", F.col("date"), b_hi))).alias("e"),
+    ).select("*", "e.role", "e.probe").drop("e")
+    probes = full.select("window_id", F.lit("f").alias("role"), F.col("start_date").alias("probe")).unionByName(
+        full.select("window_id", F.lit("b").alias("role"), F.col("full_end").alias("probe"))
     )
-    firsts = full.select("window_id", F.col("start_date").alias("probe")).join(forward, "probe")
-    lasts = full.select("window_id", F.col("full_end").alias("probe")).join(backward, "probe")
+    is_f = F.col("role") == "f"
+    is_b = F.col("role") == "b"
     pieces = (
-        firsts.drop("probe").join(lasts.drop("probe"), ["window_id", "ticker"])
+        expanded.join(F.broadcast(probes.select("role", "probe").distinct()), ["role", "probe"], "left_semi")
+        .join(probes, ["role", "probe"])
+        .groupBy("window_id", "ticker")
+        .agg(
+            F.max(F.when(is_f, F.col("date"))).alias("first_day"),
+            F.max(F.when(is_b, F.col("date"))).alias("last_day"),
+            F.max(F.when(is_f, F.col("first_dt"))).alias("first_dt"),
+            F.max(F.when(is_f, F.col("first_open"))).alias("first_open"),
+            F.max(F.when(is_b, F.col("last_dt"))).alias("last_dt"),
+            F.max(F.when(is_b, F.col("last_close"))).alias("last_close"),
+        )
         .where(F.col("first_day") <= F.col("last_day"))
         .select("window_id", "ticker", "first_dt", "last_dt", "first_open", "last_close")
     )
