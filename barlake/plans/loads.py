@@ -421,7 +421,7 @@ def _append_bars_by_run(store: BarStore, written: DataFrame, base: int) -> None:
     tagged = written.withColumn("run_id", (F.col("seq") + F.lit(base - 1)).cast("int"))
     laid = rec.to_store_layout(tagged, "run_id")
     (
-        laid.repartition("year", "month", "ticker")
+        laid.repartitionByRange("year", "month", "ticker", "date_time")
         .sortWithinPartitions("year", "month", "ticker", "date_time")
         .write.mode("append").partitionBy("year", "month").parquet(store.bars_path)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import HISTORY_START
@@ -276,27 +276,33 @@ def timeframe_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each well-formed request's window has data, or why not."""
+    """Whether each well-formed request's window has data, or why not.
+
+    A window [S, t] has data when the first stored date on or after S is at
+    most t. That lookup is a table with one row per calendar day of the
+    stored span (bounded by the calendar, so it is broadcast), joined to the
+    requests on S - one equi-join however many requests arrive.
+    """
     use_utc(spark)
     reqs = well_formed_requests(read_table(spark, tables_dir, "report_requests"))
-    # Distinct stored dates are bounded by the calendar, not by the data size.
     dates = _bars(spark, tables_dir).select("date").where(F.col("date").isNotNull()).distinct()
-    has_data = reqs.join(
-        F.broadcast(dates),
-        (dates["date"] >= reqs["start_date"]) & (dates["date"] <= reqs["target"]),
-        "left_semi",
-    ).select("request_id", F.lit(True).alias("has_data"))
-    return (
-        reqs.join(has_data, "request_id", "left")
-        .select(
-            "request_id",
-            "start_date",
-            F.when(F.col("target") < F.lit(HISTORY_START), "before_history")
-            .when(F.col("has_data"), "ok")
-            .when(F.weekday("target") >= 5, "weekend")
-            .otherwise("no_data")
-            .alias("status"),
-        )
+    # Stored dates are one row per calendar day at most; a global order over them is cheap.
+    gaps = dates.withColumn("prev", F.lag("date").over(Window.orderBy("date")))
+    first_stored = dates.agg(F.min("date").alias("d")).first()["d"]
+    next_stored = gaps.select(
+        F.explode(F.sequence(F.coalesce(F.date_add("prev", 1), F.col("date")), F.col("date"))).alias("probe"),
+        F.col("date").alias("next_stored"),
+    )
+    probe = F.col("start_date") if first_stored is None else F.greatest("start_date", F.lit(first_stored))
+    looked_up = reqs.withColumn("probe", probe).join(F.broadcast(next_stored), "probe", "left")
+    return looked_up.select(
+        "request_id",
+        "start_date",
+        F.when(F.col("target") < F.lit(HISTORY_START), "before_history")
+        .when(F.col("next_stored") <= F.col("target"), "ok")
+        .when(F.weekday("target") >= 5, "weekend")
+        .otherwise("no_data")
+        .alias("status"),
     )
 
 

@@ -145,16 +145,17 @@ class BarStore:
     # writes
     def write_bars(self, bars: DataFrame, run_id: int | None, mode: str = "append",
                    bars_dir: str | None = None) -> None:
-        """Write bars in the store layout, sorted files per month partition.
+        """Write bars in the store layout, a few sorted files per month partition.
 
-        Hash partitioning on (year, month, ticker) spreads a large month over
-        many tasks (adaptive execution merges small ones), keeps each
-        ticker's bars of a month in one file, and every file is sorted by
-        ticker and time.
+        Range partitioning on the full sort key (year, month, ticker,
+        date_time) gives each task a contiguous slice: a month is written by
+        few tasks, every file is sorted by ticker and time, and a ticker that
+        holds a large share of the rows is split over several tasks instead
+        of landing whole in one.
         """
         out = bars.select(*BARS.fieldNames()).withColumn("run_id", F.lit(run_id).cast("int"))
         (
-            out.repartition("year", "month", "ticker")
+            out.repartitionByRange("year", "month", "ticker", "date_time")
             .sortWithinPartitions("year", "month", "ticker", "date_time")
             .write.mode(mode)
             .partitionBy("year", "month")
