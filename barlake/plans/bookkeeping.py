@@ -240,3 +240,84 @@ def ledger_mark_processed(spark: SparkSession, tables_dir: str, batch: str = DEF
     store.write_ledger(_t(spark, tables_dir, "processed_batches"))
     store.write_ledger(batch_ops.mark_processed(store.ledger(), batch))
     return store.ledger()
+
+
+RUN_SUMMARY_SQL = """
+SELECT run_id, run_timestamp,
+       CAST(coalesce(len(entry_ticker_list), 0) AS INTEGER) AS entry_count,
+       CAST(coalesce(len(missing_tickers), 0) AS INTEGER) AS missing_count,
+       CAST(coalesce(len(new_tickers), 0) AS INTEGER) AS new_count,
+       CAST(coalesce(len(tickers_to_update), 0) AS INTEGER) AS update_count,
+       skip_writing
+FROM load_runs
+"""
+
+STALE_TICKERS_SQL = """
+WITH last AS (SELECT ticker, max(date) AS last_date FROM price_bars WHERE date_time IS NOT NULL AND date IS NOT NULL
+              GROUP BY ticker),
+top AS (SELECT max(last_date) AS store_last_date FROM last),
+skips AS (SELECT DISTINCT TRY_CAST(skip_date AS DATE) AS d FROM skip_days
+          WHERE regexp_matches(skip_date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') AND TRY_CAST(skip_date AS DATE) IS NOT NULL),
+days AS (SELECT ticker, CAST(unnest(generate_series(last_date + 1, store_last_date, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM last, top WHERE last_date < store_last_date)
+SELECT last.ticker, last.last_date, top.store_last_date,
+       CAST(count(days.d) FILTER (WHERE isodow(days.d) <= 5 AND days.d NOT IN (SELECT d FROM skips)) AS BIGINT)
+         AS missed_business_days
+FROM last CROSS JOIN top LEFT JOIN days ON days.ticker = last.ticker
+GROUP BY ALL
+HAVING count(days.d) FILTER (WHERE isodow(days.d) <= 5 AND days.d NOT IN (SELECT d FROM skips)) >= {min_missed}
+"""
+
+
+def _list_size(col: str) -> F.Column:
+    """Number of tickers in a list column; 0 for a NULL list."""
+    return F.when(F.col(col).isNull(), F.lit(0)).otherwise(F.size(F.col(col))).cast("int")
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per run log row: how many tickers each list names, and the skip flag.
+
+    For watching loads over time without unpacking the ticker lists.
+    """
+    runs = _t(spark, tables_dir, "load_runs")
+    return runs.select(
+        "run_id", "run_timestamp",
+        _list_size("entry_ticker_list").alias("entry_count"),
+        _list_size("missing_tickers").alias("missing_count"),
+        _list_size("new_tickers").alias("new_count"),
+        _list_size("tickers_to_update").alias("update_count"),
+        "skip_writing",
+    )
+
+
+def stale_tickers(spark: SparkSession, tables_dir: str, min_missed: int = 1) -> DataFrame:
+    """Tickers whose last stored bar lags the store's last trading date.
+
+    ``missed_business_days`` counts the weekdays after the ticker's last date
+    up to the store's last date that are not skip dates; tickers missing at
+    least ``min_missed`` of them are listed (delisted, halted or not loaded).
+    Each ticker expands only its own lag, so the work grows with tickers and
+    calendar days, not bars.
+    """
+    bars = _t(spark, tables_dir, "price_bars").where(F.col("date_time").isNotNull() & F.col("date").isNotNull())
+    last = bars.groupBy("ticker").agg(F.max("date").alias("last_date")).checkpoint(eager=True)
+    store_last = last.agg(F.max("last_date")).first()[0]
+    empty = spark.createDataFrame(
+        [], "ticker string, last_date date, store_last_date date, missed_business_days bigint")
+    if store_last is None:
+        return empty
+    skips = batch_ops.skip_set(_t(spark, tables_dir, "skip_days")).select(F.col("skip_date").alias("d"))
+    end = F.lit(store_last)
+    days = (
+        last.where(F.col("last_date") < end)
+        .select("ticker", F.explode(F.sequence(F.date_add("last_date", 1), end)).alias("d"))
+        .where(F.weekday("d") < 5)
+        .join(F.broadcast(skips), "d", "left_anti")
+        .groupBy("ticker").agg(F.count(F.lit(1)).alias("missed_business_days"))
+    )
+    return (
+        last.join(days, "ticker", "left")
+        .select("ticker", "last_date", end.alias("store_last_date"),
+                F.coalesce("missed_business_days", F.lit(0)).cast("long").alias("missed_business_days"))
+        .where(F.col("missed_business_days") >= min_missed)
+    )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import HISTORY_START
-from barlake.functions.returns import profit_value
 from barlake.operators import bars as bar_ops
 from barlake.operators import reports as report_ops
 from barlake.operators.ranking import rank_within

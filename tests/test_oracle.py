@@ -80,6 +80,8 @@ CASES = {
     "historical_backfill_load": (loads.historical_backfill_load, loads.with_batch_rows(
         loads.INCREMENTAL_LOAD_SQL.format(extra=loads.BACKFILL_OLDEST_SQL), loads.HISTORICAL_BATCH)),
     "bulk_history_load": (loads.bulk_history_load, loads.BULK_HISTORY_LOAD_SQL),
+    "run_summary": (bookkeeping.run_summary, bookkeeping.RUN_SUMMARY_SQL),
+    "stale_tickers": (bookkeeping.stale_tickers, bookkeeping.STALE_TICKERS_SQL.format(min_missed=1)),
 }
 
 
