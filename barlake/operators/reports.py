@@ -131,11 +131,13 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
     cut_dates = [r[0] for r in windows.where(F.col("cutoff_ts").isNotNull())
                  .select("end_date").distinct().collect()]
 
-    in_span = date_window(bars, lo, hi)
+    # The daily summary (one row per ticker and trading day) is the only pass
+    # over the bars; it is checkpointed so the lookups below reuse it.
+    summary = boundary_summary(date_window(bars, lo, hi), keys=("ticker", "date")).checkpoint(eager=True)
     # No trading day precedes the first stored date, so a start before it
     # looks up the same day as that date; clamping bounds the expansion by
     # the data's own span rather than the request's.
-    data_lo = in_span.agg(F.min("date")).first()[0]
+    data_lo = summary.agg(F.min("date")).first()[0]
     if data_lo is None:
         return empty
     lo = max(lo, data_lo)
@@ -143,10 +145,8 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
         "start_date", F.greatest(F.col("start_date"), F.lit(lo))
     )
     by_day = Window.partitionBy("ticker").orderBy("date")
-    daily = (
-        boundary_summary(in_span, keys=("ticker", "date"))
-        .withColumn("prev_day", F.lag("date").over(by_day))
-        .withColumn("next_day", F.lead("date").over(by_day))
+    daily = summary.withColumn("prev_day", F.lag("date").over(by_day)).withColumn(
+        "next_day", F.lead("date").over(by_day)
     )
     # One expansion serves both lookups: role "f" rows answer "first trading
     # day on or after the probe", role "b" rows "last trading day on or

@@ -8,7 +8,7 @@ from barlake.operators import batches as batch_ops
 from barlake.operators import calendar_gaps
 from barlake.operators import quality
 from barlake.operators import reconcile as rec
-from barlake.session import new_job_dir, use_utc
+from barlake.session import new_job_dir, prepare_session
 from barlake.sources import store as store_io
 from barlake.sources.tables import read_table
 
@@ -149,7 +149,7 @@ WHERE year IN ({years}) AND month IN ({months}) GROUP BY ticker
 
 
 def _t(spark, tables_dir, name):
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, name)
 
 

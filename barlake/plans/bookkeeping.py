@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import batches as batch_ops
 from barlake.operators import reconcile as rec
-from barlake.session import new_job_dir, use_utc
+from barlake.session import new_job_dir, prepare_session
 from barlake.sources.store import BarStore
 from barlake.sources.tables import read_table
 
@@ -121,7 +121,7 @@ WHERE NOT EXISTS (SELECT 1 FROM processed_batches WHERE batch = '{batch}')
 
 
 def _t(spark, tables_dir, name):
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, name)
 
 

@@ -30,7 +30,7 @@ from barlake.operators import batches as batch_ops
 from barlake.plans.bookkeeping import BATCH_ROWS_SQL
 from barlake.operators import reconcile as rec
 from barlake.schemas import RUN_LOG
-from barlake.session import new_job_dir, use_utc
+from barlake.session import new_job_dir, prepare_session
 from barlake.sources.store import BarStore
 from barlake.sources.tables import read_table, table_path
 
@@ -251,7 +251,7 @@ def _batch(spark, tables_dir, batch):
 def initial_load(spark: SparkSession, tables_dir: str, batch: str = HISTORICAL_BATCH,
                  clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
     """First load of a batch folder into an empty store; returns the coverage written."""
-    use_utc(spark)
+    prepare_session(spark)
     store = BarStore(spark, store_root or new_job_dir(spark, "store"))
     return first_load(store, _batch(spark, tables_dir, batch), clock, batch).tickers
 
@@ -259,7 +259,7 @@ def initial_load(spark: SparkSession, tables_dir: str, batch: str = HISTORICAL_B
 def incremental_load(spark: SparkSession, tables_dir: str, batch: str = "stocks_2025_02_03",
                      clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
     """Load one dated folder into the existing store, adding only unseen bars."""
-    use_utc(spark)
+    prepare_session(spark)
     store = existing_store(spark, tables_dir, store_root)
     result = load_batch(store, _batch(spark, tables_dir, batch), clock, "rows", batch)
     return result.tickers.select("ticker", "status", "rows_written")
@@ -268,7 +268,7 @@ def incremental_load(spark: SparkSession, tables_dir: str, batch: str = "stocks_
 def incremental_load_range_admit(spark: SparkSession, tables_dir: str, batch: str = "stocks_2025_02_03",
                                  clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
     """Load one folder with the per-ticker range rule."""
-    use_utc(spark)
+    prepare_session(spark)
     store = existing_store(spark, tables_dir, store_root)
     result = load_batch(store, _batch(spark, tables_dir, batch), clock, "range", batch)
     return result.tickers.select("ticker", "status", "rows_written")
@@ -277,7 +277,7 @@ def incremental_load_range_admit(spark: SparkSession, tables_dir: str, batch: st
 def historical_backfill_load(spark: SparkSession, tables_dir: str, batch: str = HISTORICAL_BATCH,
                              clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
     """Load the multi-day historical folder into the existing store, extending history backwards."""
-    use_utc(spark)
+    prepare_session(spark)
     store = existing_store(spark, tables_dir, store_root)
     result = load_batch(store, _batch(spark, tables_dir, batch), clock, "rows", batch)
     return result.tickers.select("ticker", "status", "rows_written", "oldest_date")
@@ -296,7 +296,7 @@ def bulk_history_load(spark: SparkSession, tables_dir: str, clock=DEFAULT_CLOCK,
     All folders are one run; the folders that gave rows are marked processed
     in date order once the run is committed.
     """
-    use_utc(spark)
+    prepare_session(spark)
     store = BarStore(spark, store_root or new_job_dir(spark, "store"))
     rows = dated_landed_rows(read_table(spark, tables_dir, "bar_rows"))
     result = first_load(store, rows, clock, "all dated folders")
@@ -317,7 +317,7 @@ def store_compaction(spark: SparkSession, tables_dir: str, store_root: str | Non
     is complete, so readers never see a partial store. Rows without a
     timestamp are dropped and calendar parts are recomputed in UTC.
     """
-    use_utc(spark)
+    prepare_session(spark)
     store = existing_store(spark, tables_dir, store_root)
     compacted = compact_bars(store.bars())
     new_dir = f"{store.root}/bars-compacted-{store.committed_run_id()}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
@@ -433,7 +433,7 @@ def scheduled_load_cycle(spark: SparkSession, tables_dir: str, clock=DEFAULT_CLO
 
     Returns one row per load: ``seq``, ``batch`` and the keys it admitted.
     """
-    use_utc(spark)
+    prepare_session(spark)
     store = existing_store(spark, tables_dir, store_root)
     store.write_ledger(read_table(spark, tables_dir, "processed_batches"))
     store.write_skip_dates(read_table(spark, tables_dir, "skip_days"))

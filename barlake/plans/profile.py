@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlake.functions.paths import ticker_of
 from barlake.operators import profile as ops
 from barlake.sources.landing import read_csv_files
-from barlake.session import use_utc
+from barlake.session import prepare_session
 from barlake.sources.tables import read_table
 
 VOLUME_PROFILE_SQL = """
@@ -31,7 +31,7 @@ WHERE date_time IS NOT NULL GROUP BY date
 
 
 def _bars(spark, tables_dir):
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, "price_bars")
 
 
@@ -75,7 +75,7 @@ def format_comparison(spark: SparkSession, landing_root: str, batch: str, bars:
     The CSV side reads the folder's ``.csv`` files with the declared raw
     schema, groups by the ticker in the file name and dates bars in UTC.
     """
-    use_utc(spark)
+    prepare_session(spark)
     raw = read_csv_files(spark, f"{landing_root.rstrip('/')}/{batch}/*.csv")
     csv_bars = raw.select(
         ticker_of("file_path").alias("ticker"), F.to_date("date").alias("date"), "volume"

@@ -11,7 +11,7 @@ from barlake.operators import reports as report_ops
 from barlake.operators.ranking import rank_within
 from barlake.operators.requests import validate_requests, well_formed_requests
 from barlake.schemas import REPORT_COLUMNS
-from barlake.session import new_job_dir, use_utc
+from barlake.session import new_job_dir, prepare_session
 from barlake.sources.tables import read_table
 
 # DuckDB statement giving the same top-N report as the frame jobs, over views
@@ -155,7 +155,7 @@ FROM p
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, "price_bars")
 
 
@@ -256,7 +256,7 @@ def json_export(spark: SparkSession, tables_dir: str, t="2025-01-20", n=None) ->
 
 def request_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Status of every report request; rejected requests are written to a quarantine table."""
-    use_utc(spark)
+    prepare_session(spark)
     checked = validate_requests(read_table(spark, tables_dir, "report_requests"))
     target = quarantine_dir or new_job_dir(spark, "rejected-requests")
     (checked.where(F.col("status") != "ok")
@@ -268,7 +268,7 @@ def request_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str
 
 def timeframe_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window start date of every well-formed report request."""
-    use_utc(spark)
+    prepare_session(spark)
     return well_formed_requests(read_table(spark, tables_dir, "report_requests")).select(
         "request_id", "start_date"
     )
@@ -282,7 +282,7 @@ def window_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored span (bounded by the calendar, so it is broadcast), joined to the
     requests on S - one equi-join however many requests arrive.
     """
-    use_utc(spark)
+    prepare_session(spark)
     reqs = well_formed_requests(read_table(spark, tables_dir, "report_requests"))
     dates = _bars(spark, tables_dir).select("date").where(F.col("date").isNotNull()).distinct()
     # Stored dates are one row per calendar day at most; a global order over them is cheap.
@@ -313,7 +313,7 @@ def report_request_batch(spark: SparkSession, tables_dir: str, output_dir: str |
     whose window has no bars are written to separate tables under
     ``output_dir`` (``rejected`` and ``empty``).
     """
-    use_utc(spark)
+    prepare_session(spark)
     out = output_dir or new_job_dir(spark, "request-batch")
     checked = validate_requests(read_table(spark, tables_dir, "report_requests"))
     ok = checked.where(F.col("status") == "ok").withColumn(

@@ -23,7 +23,7 @@ from barlake.operators import reconcile as rec
 from barlake.operators.ranking import resolve_n, top_n
 from barlake.plans.loads import HISTORICAL_BATCH, _first_run_row, _run_row, existing_store
 from barlake.schemas import BAR_COLUMNS, DEFAULT_BAR_COLUMNS
-from barlake.session import new_job_dir, use_utc
+from barlake.session import new_job_dir, prepare_session
 from barlake.sources.store import BarStore
 from barlake.sources.tables import read_table
 
@@ -124,7 +124,7 @@ SELECT * FROM ({unprocessed}) ORDER BY batch_date, batch LIMIT 1
 
 
 def _t(spark, tables_dir, name):
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, name)
 
 

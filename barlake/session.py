@@ -44,3 +44,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """UTC calendar parts and a checkpoint folder for cutting lineage; every job calls this."""
+    use_utc(spark)
+    checkpoint_root(spark)
+    return spark
