@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.calendar import HISTORY_START, TIME_FRAMES
 from barlake.functions.returns import profit_label, profit_value
-from barlake.operators.bars import boundary_summary, date_window, first_last_aggs, timed
+from barlake.operators.bars import boundary_summary, date_window, timed
 from barlake.operators.ranking import rank_within, resolve_n, top_n
 from barlake.schemas import REPORT_COLUMNS
 
@@ -185,22 +185,7 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
         .select("window_id", "ticker", "first_dt", "last_dt", "first_open", "last_close")
     )
     if cut_dates:
-        cut_windows = windows.where(F.col("cutoff_ts").isNotNull()).select(
-            "window_id", F.col("end_date").alias("date"), "cutoff_ts"
-        )
-        cut_bars = timed(bars).where(F.col("date").isin(*cut_dates))
-        cut_pieces = (
-            cut_bars.join(cut_windows, "date")
-            .where(F.col("date_time") <= F.col("cutoff_ts"))
-            .groupBy("window_id", "ticker")
-            .agg(*first_last_aggs())
-            .select(
-                "window_id", "ticker",
-                F.col("_first.ts").alias("first_dt"), F.col("_last.ts").alias("last_dt"),
-                (-F.col("_first.neg_value")).alias("first_open"), F.col("_last.value").alias("last_close"),
-            )
-        )
-        pieces = pieces.unionByName(cut_pieces)
+        pieces = pieces.unionByName(cutoff_day_pieces(bars, windows, cut_dates))
     return pieces.groupBy("window_id", "ticker").agg(
         F.min("first_dt").alias("first_dt"),
         F.max("last_dt").alias("last_dt"),
@@ -209,6 +194,55 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def cutoff_day_pieces(bars: DataFrame, windows: DataFrame, cut_dates: list) -> DataFrame:
+    """Per cutoff window and ticker: first and last bar of the end date at or before the cutoff.
+
+    The last bar at or before a cutoff is an as-of lookup. Each ticker-day's
+    bars (one row per timestamp, the tie rule applied) are unioned with that
+    day's cutoff probes and ordered by time; the latest bar is carried
+    forward to every probe. A ticker-day holds at most a day of bars plus
+    its probes, so the work is bars + tickers x cutoffs, never bars x cutoffs.
+    """
+    cut_windows = windows.where(F.col("cutoff_ts").isNotNull()).select(
+        "window_id", F.col("end_date").alias("date"), "cutoff_ts"
+    )
+    day_bars = boundary_summary(
+        timed(bars).where(F.col("date").isin(*cut_dates)), keys=("ticker", "date", "date_time")
+    ).select("ticker", "date", "date_time", "first_open", "last_close")
+    day_first = day_bars.groupBy("ticker", "date").agg(
+        F.min("date_time").alias("day_first_dt"), F.min_by("first_open", "date_time").alias("day_first_open")
+    )
+    probes = day_first.join(cut_windows, "date").select(
+        "ticker", "date", F.col("cutoff_ts").alias("date_time"), "window_id",
+        F.lit(None).cast("double").alias("first_open"), F.lit(None).cast("double").alias("last_close"),
+        F.lit(1).alias("is_probe"),
+    )
+    timeline = day_bars.select(
+        "ticker", "date", "date_time", F.lit(None).cast("string").alias("window_id"),
+        "first_open", "last_close", F.lit(0).alias("is_probe"),
+    ).unionByName(probes)
+    # Bars sort before a probe at the same instant, so a bar at the cutoff counts.
+    upto = (
+        Window.partitionBy("ticker", "date").orderBy("date_time", "is_probe")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    bar_time = F.when(F.col("is_probe") == 0, F.col("date_time"))
+    carried = timeline.select(
+        "ticker", "date", "window_id", "is_probe", "date_time",
+        F.last(bar_time, ignorenulls=True).over(upto).alias("last_dt"),
+    )
+    return (
+        carried.where((F.col("is_probe") == 1) & F.col("last_dt").isNotNull())
+        .join(day_bars.select("ticker", "date", F.col("date_time").alias("last_dt"), "last_close"),
+              ["ticker", "date", "last_dt"])
+        .join(day_first, ["ticker", "date"])
+        .select(
+            "window_id", "ticker", F.col("day_first_dt").alias("first_dt"), "last_dt",
+            F.col("day_first_open").alias("first_open"), "last_close",
+        )
+    )
+
+
 def frame_windows(spark, target_date, history_start=HISTORY_START) -> DataFrame:
     """The six frame windows ending on ``target_date``, keyed by frame name."""
     t = _as_date(target_date)
