@@ -181,9 +181,11 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
     rows = rows.persist()
     rejected = rows.where(F.col("date_time").isNull()).count()
     timed = rec.timed_rows(rows)
+    # The next id is 1 + the latest committed run's id; the coverage read is
+    # pinned to that committed version, which this run never rewrites.
     committed = store.committed_run_id()
-    run_id = _next_run_id(store)
-    coverage = store.coverage(committed).checkpoint(eager=True)
+    run_id = 0 if committed is None else committed + 1
+    coverage = store.coverage(committed)
     stored = store.bars()
     own = F.col("run_id").isNotNull() & (F.col("run_id") == run_id)
 
@@ -222,7 +224,6 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
             "ticker", "status", "rows_written",
             F.least("oldest_date", "batch_first").alias("oldest_date"),
         )
-        .checkpoint(eager=True)
     )
     total = written.count()
     skip_writing = total == 0
