@@ -13,7 +13,7 @@ Admission rules:
 * ``admit="rows"`` (default): distinct batch keys (ticker, date_time) that
   the store does not hold. Replays add nothing and arrival order does not
   matter.
-* ``admit="range"``: the original per-ticker rule - every timed row of a
+* ``admit="range"``: the per-ticker range rule - every timed row of a
   ticker that is new or whose batch range extends its recorded range.
 """
 
@@ -111,6 +111,8 @@ def _status_row(spark: SparkSession, run_id: int, batch: str, mode: str, rejecte
     )
 
 
+# A run log row keeps its ticker lists in one record; a list grows with the
+# number of tickers in a batch, never with its bars.
 def _sorted_list(status: DataFrame, label: str) -> F.Column:
     return F.sort_array(F.collect_list(F.when(F.col("status") == label, F.col("ticker"))))
 

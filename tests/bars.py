@@ -1,4 +1,4 @@
-"""Small bar tables built by the tests, and a plain-Python top-N for comparison."""
+"""Small bar tables built by the tests (made-up tickers and prices), and a plain-Python top-N."""
 
 from __future__ import annotations
 

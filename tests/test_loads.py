@@ -1,4 +1,7 @@
-"""Loads on small stores built here: admission rules, replays, retries and the cycle."""
+"""Loads on small stores built here: admission rules, replays, retries and the cycle.
+
+All bars, tickers and folders below are made up for the tests.
+"""
 
 import datetime as dt
 
