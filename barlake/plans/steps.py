@@ -65,7 +65,6 @@ b AS (SELECT ticker, max(date_time) AS last_dt FROM w GROUP BY ticker)
 SELECT b.ticker, b.last_dt, max(w.close) AS last_close FROM b JOIN w ON w.ticker = b.ticker AND w.date_time = b.last_dt
 GROUP BY ALL
 """
-SORTED_BARS_SQL = "SELECT * FROM price_bars ORDER BY ticker, date_time LIMIT {n}"
 PROFIT_PCT_SQL = """
 SELECT ticker, CASE WHEN first_open <> 0 THEN (last_close - first_open) / first_open * 100 END AS profit_value
 FROM ({summary})
@@ -294,9 +293,14 @@ def adjacent_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Sorts and limits
 
 
-def sorted_bars(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
-    """The first ``n`` stored bars in (ticker, date_time) order."""
-    return _t(spark, tables_dir, "price_bars").orderBy("ticker", "date_time").limit(n)
+def sorted_bars(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
+    """All stored bars in (ticker, date_time) order; ``n`` keeps only the first ``n``.
+
+    The global order is a range-partitioned sort: each task sorts a
+    contiguous key range, so no task holds the whole table.
+    """
+    ordered = _t(spark, tables_dir, "price_bars").orderBy("ticker", "date_time")
+    return ordered if n is None else ordered.limit(n)
 
 
 def top_n_report(spark: SparkSession, tables_dir: str, start=START, end=END, n: int | None = None) -> DataFrame:

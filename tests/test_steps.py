@@ -65,3 +65,14 @@ def test_skip_roll_forward_moves_past_skips(spark):
     skips = {r[0] for r in duck(data_dir("sf0.01")).execute(
         "SELECT TRY_CAST(skip_date AS DATE) FROM skip_days").fetchall()}
     assert rows and all(r["allowed_date"].weekday() < 5 and r["allowed_date"] not in skips for r in rows)
+
+
+def test_sorted_bars_keeps_every_row_in_order(spark):
+    tables = data_dir("odd")
+    rows = steps.sorted_bars(spark, tables).collect()
+    assert len(rows) == duck(tables).execute("SELECT count(*) FROM price_bars").fetchall()[0][0]
+    keys = [(r["ticker"], r["date_time"]) for r in rows]
+    # NULL timestamps sort first within a ticker.
+    assert keys == sorted(keys, key=lambda k: (k[0], k[1] is not None, k[1] or 0))
+    first = [(r["ticker"], r["date_time"]) for r in steps.sorted_bars(spark, tables, n=5).collect()]
+    assert first == keys[:5]
