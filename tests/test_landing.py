@@ -75,3 +75,16 @@ def test_load_order_does_not_change_the_bars(spark, scratch_dir):
         loads.load_batch(store, rec.batch_rows(raw, order[1]), dt.datetime(2025, 2, 6, 19))
         keys.append(sorted(tuple(r) for r in store.bars().select("ticker", "date_time", "close").collect()))
     assert keys[0] == keys[1]
+
+
+def test_listing_feeds_the_manifest(spark, scratch_dir):
+    from barlake.operators.batches import batch_manifest
+    from barlake.sources.landing import list_landed_files
+
+    listing = list_landed_files(spark, make_landing(scratch_dir))
+    paths = {r["file_path"] for r in listing.collect()}
+    assert "landing/stocks_2025_02_05/M&M X+Y.csv" in paths and "landing/stocks_2025_02_06/007.csv" in paths
+    manifest = {r["batch"]: (r["batch_date"], r["files"]) for r in batch_manifest(listing).collect()}
+    assert manifest["stocks_2025_02_06"] == (dt.date(2025, 2, 6), 1)
+    assert manifest["stocks_2025_02_05"][0] == dt.date(2025, 2, 5)
+    assert manifest["stocks_2025_02_05"][1] >= 4  # zero-byte objects may not be listed
