@@ -91,3 +91,28 @@ def test_json_export_round_trips(spark):
                 assert dt.datetime.fromisoformat(obj[k].replace("Z", "+00:00")).replace(tzinfo=None) == v
             else:
                 assert obj[k] == v
+
+
+def test_stream_and_batch_loads_agree(spark, scratch_dir):
+    from barlake.operators import reconcile as rec
+    from barlake.plans.loads import dated_landed_rows, first_load
+    from barlake.sources.landing import landed_rows
+
+    # Made-up landed files over three folders, with a repeated bar and a late one.
+    landing = os.path.join(scratch_dir, "landing")
+    write(os.path.join(landing, "stocks_2025_02_03", "A.csv"),
+          HEADER + "2025-02-03T08:15:00+00:00,10,11,9,10.5,5\n2025-02-03T08:16:00+00:00,10.5,11,10,11,6\n")
+    write(os.path.join(landing, "stocks_2025_02_04", "A.csv"),
+          HEADER + "2025-02-04T08:15:00+00:00,11,12,10,11.5,5\n2025-02-03T08:16:00+00:00,10.5,11,10,11,6\n")
+    write(os.path.join(landing, "stocks_2025_02_04", "B.csv"), HEADER + "2025-02-04T09:00:00+00:00,5,5,5,5,1\n")
+    batch = BarStore(spark, os.path.join(scratch_dir, "batch"))
+    first_load(batch, rec.timed_rows(dated_landed_rows(landed_rows(spark, landing))), T(2025, 2, 5))
+    streamed = BarStore(spark, os.path.join(scratch_dir, "streamed"))
+    streamed.seed(runs=spark.createDataFrame(
+        [(0, T(2025, 2, 1), [], None, None, None, None)],
+        "run_id int, run_timestamp timestamp, entry_ticker_list array<string>, missing_tickers array<string>, "
+        "new_tickers array<string>, tickers_to_update array<string>, skip_writing boolean"))
+    run_ingest(spark, scratch_dir, streamed)
+    cols = ["ticker", "date_time", "year", "month", "date", "time", "open", "high", "low", "close", "volume"]
+    assert sorted(tuple(r) for r in batch.bars().select(*cols).collect()) == sorted(
+        tuple(r) for r in streamed.bars().select(*cols).collect())
