@@ -88,3 +88,19 @@ def test_listing_feeds_the_manifest(spark, scratch_dir):
     assert manifest["stocks_2025_02_06"] == (dt.date(2025, 2, 6), 1)
     assert manifest["stocks_2025_02_05"][0] == dt.date(2025, 2, 5)
     assert manifest["stocks_2025_02_05"][1] >= 4  # zero-byte objects may not be listed
+
+
+def test_command_line_runs_a_job(spark, scratch_dir):
+    from barlake.cli import jobs, main
+
+    assert {"top_past_week", "incremental_load", "volume_profile", "first_open"} <= set(jobs())
+    out = os.path.join(scratch_dir, "out")
+    assert main(["top_single_day", data_dir_for_cli(), "--out", out, "--format", "json",
+                 "--set", "t=2025-01-17", "--set", "n=3"]) == 0
+    assert len(spark.read.json(out).collect()) == 3
+
+
+def data_dir_for_cli():
+    from tests.oracle import data_dir
+
+    return data_dir("sf0.01")
