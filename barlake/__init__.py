@@ -12,6 +12,7 @@ Layout:
 * ``operators`` - DataFrame -> DataFrame building blocks.
 * ``plans``     - end-to-end jobs that read a tables folder and return a result.
 * ``streaming`` - Structured Streaming ingest and live top movers.
+* ``cli``       - ``python -m barlake JOB TABLES_DIR`` runs one job.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
