@@ -54,3 +54,17 @@ def test_store_layout_roundtrip(spark, scratch_dir):
     assert back.where(F.col("run_id") != 3).count() == 0
     row = back.orderBy("ticker", "date_time").first()
     assert row["date"] == row["date_time"].date() and isinstance(row["date"], dt.date)
+
+
+def test_no_job_plans_a_nested_loop_or_cartesian_join(spark):
+    from barlake.cli import jobs
+    from barlake.plans import audits, bookkeeping, profile, reports
+
+    read_only = [fn for name, fn in jobs().items()
+                 if fn.__module__ in (reports.__name__, profile.__name__, audits.__name__, bookkeeping.__name__)
+                 and name not in ("skip_dates_add", "skip_dates_remove", "coverage_merge", "ledger_mark_processed",
+                                  "request_validation", "report_request_batch", "bar_validation_quarantine")]
+    assert len(read_only) > 30
+    for job in read_only:
+        text = plan(job(spark, data_dir("sf0.01")))
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text, job.__name__
