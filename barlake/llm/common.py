@@ -23,6 +23,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 1 << 20) -> DataFrame:
+    """Mark a stored table of a few numbers a row for broadcast if it has at most ``max_rows`` rows.
+
+    That is some 50 MB. A larger table is joined by shuffling both sides.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -30,14 +30,18 @@ WINDOW = 35
 #: Words in a phrase. A window holds ``WINDOW - PHRASE + 1`` of them, a power of two.
 PHRASE = 20
 
+#: If texts and sources make at most this many pairs (some 50 MB), they are sent to every task
+#: that reads the texts. Otherwise the texts are shuffled to meet them.
+MAX_SENT = 1 << 20
+
 
 def split_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, unchanged; none for null."""
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def phrase_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every phrase, and the first place of each phrase that some window names.
+def phrase_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every phrase, the one each window names, and the first place of those named.
 
     A window names its phrase with the smallest hash, which depends on its words alone.
     """
@@ -47,7 +51,7 @@ def phrase_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
         step *= 2
     values, first = np.unique(phrases, return_index=True)
-    return phrases, first[np.isin(values, least)]
+    return phrases, least, first[np.isin(values, least)]
 
 
 def named_phrases(texts: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def named_phrases(texts: DataFrame) -> DataFrame:
             counts, digests, named = [], [], []
             for text in batch["text"]:
                 words = split_words(text.as_py())
-                phrases, first = phrase_places(word_hashes(words))
+                phrases, _, first = phrase_places(word_hashes(words))
                 chosen = phrases[first]
                 values, n = np.unique(phrases, return_counts=True)
                 named.append(np.concatenate([chosen, np.intersect1d(values[n > 1], chosen)]).view(np.int64))
@@ -92,7 +96,9 @@ class Source:
         self.windows = run_hashes(hashes, WINDOW)
         letters = _letters(hashes)
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for place in phrase_places(hashes)[1].tolist():
+        phrases, _, first = phrase_places(hashes)
+        self.phrases = phrases[first]
+        for place in first.tolist():
             self.automaton.add_word(letters[place : place + PHRASE])
         self.automaton.make_automaton()
 
@@ -138,7 +144,9 @@ def located(texts: DataFrame) -> DataFrame:
                 same = near & np.isin(windows, source.windows)
                 found += [(content, a, b, None) for a, b in _stretches(same)]
                 found += [(source_id, a, b, None) for a, b in _stretches(np.isin(source.windows, windows[same]))]
-                other = np.flatnonzero(near & ~same)
+                # Copies of the other windows are found where the source has the phrase they name.
+                named = np.isin(phrase_places(hashes)[1], source.phrases)
+                other = np.flatnonzero(near & ~same & named)
                 found += [
                     (content, i, i + WINDOW, w)
                     for i, w in zip(other.tolist(), windows[other].view(np.int64).tolist(), strict=True)
@@ -194,13 +202,18 @@ def recurring_removed(documents: DataFrame) -> DataFrame:
     contents = stored(contents, "contents")
     naming = contents.select("content", F.explode("phrases").alias("phrase"))
     recurring = naming.groupBy("phrase").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("source")).filter("n > 1")
-    sources = (
-        naming.join(recurring.select("phrase", "source"), "phrase")
-        .groupBy("content")
+    visits = stored(
+        naming.join(recurring.select("phrase", "source"), "phrase").select("content", "source").distinct(), "visits"
+    )
+    sources = stored(
+        visits.groupBy("content")
         .agg(F.collect_set("source").alias("sources"))
-        .join(contents.select("content", "one_id"), "content")
+        .join(contents.select(F.col("content").alias("of"), "one_id"), F.col("content") == F.col("of"))
+        .select("of", "one_id", "sources"),
+        "phrase-sources",
     )
-    sources = stored(sources, "phrase-sources").withColumnRenamed("content", "of")
+    if visits.count() <= MAX_SENT:
+        sources = F.broadcast(sources)
     sharing = stored(
         texts.join(sources, (F.col("content") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("one_id")))
         .select("content", "text", "sources"),
@@ -213,7 +226,7 @@ def recurring_removed(documents: DataFrame) -> DataFrame:
         "source",
     )
     found = stored(located(sides), "occurrences")
-    place = F.struct("content", "start")
+    place = F.xxhash64("content", "start")
     again = (
         found.filter("window is not null")
         .groupBy("window")
