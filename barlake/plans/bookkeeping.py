@@ -146,8 +146,7 @@ def ledger_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _calendar_store(spark, tables_dir, store_root):
     store = BarStore(spark, store_root or new_job_dir(spark, "skip-calendar"))
-    store.write_skip_dates(_t(spark, tables_dir, "skip_days"))
-    return store
+    return store.import_control(skip_dates=_t(spark, tables_dir, "skip_days"))
 
 
 def skip_dates_add(spark: SparkSession, tables_dir: str, values=("2025-05-26", "2025-04-18"),
@@ -237,7 +236,7 @@ def ledger_mark_processed(spark: SparkSession, tables_dir: str, batch: str = DEF
                           store_root: str | None = None) -> DataFrame:
     """The processed-folder ledger after recording ``batch``, written as a new version."""
     store = BarStore(spark, store_root or new_job_dir(spark, "ledger"))
-    store.write_ledger(_t(spark, tables_dir, "processed_batches"))
+    store.import_control(ledger=_t(spark, tables_dir, "processed_batches"))
     store.write_ledger(batch_ops.mark_processed(store.ledger(), batch))
     return store.ledger()
 

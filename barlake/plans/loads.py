@@ -146,14 +146,30 @@ def _next_run_id(store: BarStore) -> int:
     return rec.next_run_id(store.runs()).first()["run_id"]
 
 
+def _stamp(store: BarStore, clock) -> dt.datetime:
+    """When a run is logged: never before the last logged run, since the newest run is found by time."""
+    clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    last = store.runs().agg(F.max("run_timestamp")).first()[0]
+    return clock if last is None else max(clock, last + dt.timedelta(milliseconds=1))
+
+
+def _require_rows(rows: DataFrame, batch: str) -> None:
+    if rows.isEmpty():
+        raise ValueError(f"batch {batch!r} has no rows; nothing was loaded")
+
+
 def first_load(store: BarStore, rows: DataFrame, clock=None, batch: str = "") -> LoadResult:
     """Load into an empty store: one row per key, coverage and run 0.
 
     ``rows`` are landed rows in the ``landed_bars`` layout. Rows without a
-    timestamp are rejected and counted.
+    timestamp are rejected and counted. A store that has a logged run or
+    attached bars, and a batch without rows, are refused before anything is written.
     """
     spark = rows.sparkSession
-    clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if store.committed_run_id() is not None or store.base_paths:
+        raise ValueError(f"the store {store.root} is not empty; load further batches with load_batch")
+    _require_rows(rows, batch)
+    clock = _stamp(store, clock)
     rows = rows.persist()
     rejected = rows.where(F.col("date_time").isNull()).count()
     keys = rec.timed_rows(rows).dropDuplicates(rec.KEY)
@@ -179,7 +195,8 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
     if admit not in ("rows", "range"):
         raise ValueError("admit must be 'rows' or 'range'")
     spark = rows.sparkSession
-    clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    _require_rows(rows, batch)
+    clock = _stamp(store, clock)
     rows = rows.persist()
     rejected = rows.where(F.col("date_time").isNull()).count()
     timed = rec.timed_rows(rows)
@@ -240,11 +257,19 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
 
 
 def existing_store(spark: SparkSession, tables_dir: str, store_root: str | None) -> BarStore:
-    """A working store over the given bars (attached, not copied), coverage and run log."""
+    """The store at ``store_root`` as it is, or a new one over the given bars, coverage and run log.
+
+    The bars are attached, not copied. The run log is imported last: a store without one
+    is new, and an import that broke off is done again.
+    """
     store = BarStore(spark, store_root or new_job_dir(spark, "store"))
-    store.seed(runs=read_table(spark, tables_dir, "load_runs"),
-               coverage=read_table(spark, tables_dir, "ticker_coverage"))
-    return store.attach([table_path(tables_dir, "price_bars")])
+    if store.committed_run_id() is None:
+        runs, bars = read_table(spark, tables_dir, "load_runs"), table_path(tables_dir, "price_bars")
+        if bars not in store.base_paths:
+            store.attach([bars])
+        store.write_coverage(read_table(spark, tables_dir, "ticker_coverage"), rec.next_run_id(runs).first()["run_id"] - 1)
+        store.append_run(runs)
+    return store
 
 
 def _batch(spark, tables_dir, batch):
@@ -350,7 +375,7 @@ def load_sequence(store: BarStore, raw: DataFrame, sequence: list[tuple[int, str
     order after the bars are written. Returns ``seq, batch, rows_written``.
     """
     spark = raw.sparkSession
-    clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    clock = _stamp(store, clock)
     order = spark.createDataFrame(sequence, "seq int, batch string")
     if not sequence:
         return order.withColumn("rows_written", F.lit(0).cast("long"))
@@ -360,7 +385,11 @@ def load_sequence(store: BarStore, raw: DataFrame, sequence: list[tuple[int, str
     timed = rec.timed_rows(rows).join(F.broadcast(order), "batch")
     first = timed.groupBy(*rec.KEY).agg(F.min("seq").alias("seq"))
     firsts = timed.join(first, [*rec.KEY, "seq"], "left_semi").dropDuplicates(rec.KEY)
-    written = rec.admitted_rows(firsts, store.bars()).checkpoint(eager=True)
+    # Bars of runs that are not logged are from an attempt that broke off; a retry counts them as its own.
+    stored = store.bars()
+    unlogged = F.coalesce(F.col("run_id") >= base, F.lit(False))
+    written = rec.admitted_rows(firsts, stored.where(~unlogged)).checkpoint(eager=True)
+    missing = written.join(stored.where(unlogged).select(*rec.KEY), rec.KEY, "left_anti")
 
     per_seq = written.groupBy("seq").agg(F.count(F.lit(1)).alias("rows_written"))
     result = (
@@ -408,7 +437,7 @@ def load_sequence(store: BarStore, raw: DataFrame, sequence: list[tuple[int, str
         (F.col("rows_written") == 0).alias("skip_writing"),
     )
 
-    _append_bars_by_run(store, written, base)
+    _append_bars_by_run(store, missing, base)
     store.write_coverage(rec.merge_coverage(coverage, rec.admitted_stats(written), clock), base + last - 1)
     store.append_run(run_rows)
     ledger = store.ledger()
@@ -438,8 +467,7 @@ def scheduled_load_cycle(spark: SparkSession, tables_dir: str, clock=DEFAULT_CLO
     """
     prepare_session(spark)
     store = existing_store(spark, tables_dir, store_root)
-    store.write_ledger(read_table(spark, tables_dir, "processed_batches"))
-    store.write_skip_dates(read_table(spark, tables_dir, "skip_days"))
+    store.import_control(read_table(spark, tables_dir, "processed_batches"), read_table(spark, tables_dir, "skip_days"))
     sequence = batch_ops.choose_sequence(
         read_table(spark, tables_dir, "landed_files"), store.ledger(), store.skip_dates()
     )

@@ -199,6 +199,14 @@ class BarStore:
         """Write a new skip-calendar version; readers switch to it once it is complete."""
         self._write_version(skip_dates, self.skip_path, SKIP_DAYS)
 
+    def import_control(self, ledger: DataFrame | None = None, skip_dates: DataFrame | None = None) -> "BarStore":
+        """Import the ledger and skip calendar into a store that has none; kept ones stay as they are."""
+        if ledger is not None and self._latest_version(self.ledger_path, LEDGER)[1] is None:
+            self.write_ledger(ledger)
+        if skip_dates is not None and self._latest_version(self.skip_path, SKIP_DAYS)[1] is None:
+            self.write_skip_dates(skip_dates)
+        return self
+
     def seed(self, bars: DataFrame | None = None, coverage: DataFrame | None = None,
              runs: DataFrame | None = None, ledger: DataFrame | None = None,
              skip_dates: DataFrame | None = None) -> "BarStore":

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import reconcile as rec
@@ -104,3 +105,13 @@ def data_dir_for_cli():
     from tests.oracle import data_dir
 
     return data_dir("sf0.01")
+
+
+def test_files_that_spark_would_skip_are_refused(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "landing")
+    for name in ("A.csv", "_B.csv"):
+        write(os.path.join(root, "stocks_2025_02_05", name), HEADER + "2025-02-05 08:15:00,1,1,1,1,1\n")
+    with pytest.raises(ValueError, match="_B.csv"):
+        csv_batch_scan(spark, root, "stocks_2025_02_05")
+    with pytest.raises(ValueError, match="_B.csv"):
+        landed_rows(spark, root)

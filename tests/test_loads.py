@@ -4,6 +4,7 @@ All bars, tickers and folders below are made up for the tests.
 """
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,3 +195,59 @@ def test_cycle_equals_loading_folder_by_folder(spark, scratch_dir):
     assert sorted(tuple(r)[:4] for r in bulk.coverage().collect()) == sorted(
         tuple(r)[:4] for r in one.coverage().collect())
     assert sorted(r["batch"] for r in bulk.ledger().collect()) == sorted(r["batch"] for r in one.ledger().collect())
+
+
+def keys_of(store):
+    return sorted(tuple(r) for r in store.bars().select(*rec.KEY).collect())
+
+
+def test_a_kept_store_is_opened_as_it_is(spark, scratch_dir):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = scratch_dir + "/kept"
+    loads.incremental_load(spark, tables, store_root=root)
+    store = BarStore(spark, root)
+    bars, coverage, runs = keys_of(store), sorted(r[:4] for r in store.coverage().collect()), store.runs().count()
+    again = loads.incremental_load(spark, tables, store_root=root)
+    store = BarStore(spark, root)
+    assert again.agg(F.sum("rows_written")).first()[0] == 0
+    assert keys_of(store) == bars
+    assert sorted(r[:4] for r in store.coverage().collect()) == coverage
+    assert store.runs().count() == runs + 1
+
+
+def test_first_load_refuses_a_full_store_and_an_empty_batch(spark, scratch_dir):
+    rows = rec.batch_rows(spark.createDataFrame(raw_rows("stocks_2025_02_05", "A", 5), BAR_ROWS), "stocks_2025_02_05")
+    store = BarStore(spark, scratch_dir)
+    with pytest.raises(ValueError, match="no rows"):
+        loads.first_load(store, rows.limit(0), CLOCK)
+    assert store.committed_run_id() is None
+    loads.first_load(store, rows, CLOCK)
+    with pytest.raises(ValueError, match="not empty"):
+        loads.first_load(store, rows, CLOCK)
+    assert store.bars().count() == 2
+
+
+def test_a_clock_that_steps_back_does_not_reuse_a_run(spark, scratch_dir):
+    store = make_store(spark, scratch_dir)
+    first = loads.load_batch(store, batch(spark), CLOCK)
+    second = loads.load_batch(store, batch(spark), CLOCK - dt.timedelta(hours=1))
+    assert (first.run_id, second.run_id, store.committed_run_id()) == (1, 2, 2)
+
+
+def test_a_sequence_retried_after_a_crash(spark, scratch_dir, monkeypatch):
+    store = make_store(spark, scratch_dir)
+    raw = spark.createDataFrame(raw_rows(_name(10), "A", 10) + raw_rows(_name(11), "A", 11), BAR_ROWS)
+    sequence = [(1, _name(10)), (2, _name(11))]
+    before = store.bars().count()
+
+    def fail(self, row):
+        raise RuntimeError("crash before the runs are logged")
+
+    with monkeypatch.context() as crash:
+        crash.setattr(BarStore, "append_run", fail)
+        with pytest.raises(RuntimeError):
+            loads.load_sequence(store, raw, sequence, CLOCK)
+    retried = loads.load_sequence(store, raw, sequence, CLOCK)
+    assert sorted(r["rows_written"] for r in retried.collect()) == [2, 2]
+    assert store.bars().count() == before + 4
+    assert store.coverage().where("ticker = 'A'").first()["row_count"] == 4
