@@ -15,22 +15,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.common import stored
+from barlake.llm.common import broadcast_if_small, stored
 from barlake.llm.components import connected_components
 from barlake.llm.word_hashes import mixed, run_hashes, word_hashes
 
 RUN = 5
 #: With these, one pair in ten thousand of similarity 0.8 shares no band.
-BANDS, BAND_ROWS = 40, 7
+BANDS, BAND_ROWS = 30, 6
 #: Runs that a task signs at once.
 BLOCK_RUNS = 1 << 20
-#: In each round, about this many documents of a bucket are compared with all others in it.
-LEADERS = 32
+#: Documents of a bucket are compared in blocks of about this many.
+BLOCK = 256
+#: Before two bags are compared, their signatures are: a pair goes on unless its estimated
+#: similarity is this many standard deviations too low, which happens to two in ten thousand.
+MARGIN = 3.5
 
-SKETCH = "doc_id long, content long, n_runs long, bands array<long>, runs binary"
+SKETCH = "row long, doc_id long, content long, n_runs long, bands array<long>, places binary, runs binary"
 
 
 def signatures(document: np.ndarray, run: np.ndarray, weight: np.ndarray, places: int) -> np.ndarray:
@@ -85,17 +89,19 @@ def word_runs(text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """``doc_id, content, n_runs, bands, runs`` of every document.
+    """``row, doc_id, content, n_runs, bands, places, runs`` of every document.
 
-    ``content`` is the same for texts with the same words. ``runs`` holds one sorted 32-bit
+    ``row`` is unique. ``places`` has one byte of each place of the signature. ``content`` is the same for texts with the same words. ``runs`` holds one sorted 32-bit
     hash for each occurrence of each run, so that shared hashes count shared occurrences.
     """
     places = BANDS * BAND_ROWS
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
+        row = TaskContext.get().partitionId() << 40
 
         def signed() -> pa.RecordBatch:
+            nonlocal row
             sizes = [len(runs) for _, _, runs, _ in held]
             of = np.repeat(np.arange(len(held)), sizes)
             points = signatures(of, np.concatenate([h[2] for h in held]), np.concatenate([h[3] for h in held]), places)
@@ -109,14 +115,17 @@ def sketches(documents: DataFrame) -> DataFrame:
             lists = pa.ListArray.from_arrays(np.arange(len(held) + 1, dtype=np.int32) * BANDS, bands.ravel().view(np.int64))
             contents = np.array([h[1] for h in held], dtype=np.uint64).view(np.int64)
             columns = [
+                pa.array(range(row, row + len(held))),
                 pa.array([h[0] for h in held], pa.int64()),
                 pa.array(contents),
                 pa.array([len(b) for b in bags], pa.int64()),
                 lists,
+                pa.array([p.tobytes() for p in points.astype(np.uint8)], pa.binary()),
                 pa.array([b.tobytes() for b in bags], pa.binary()),
             ]
+            row += len(held)
             held.clear()
-            return pa.record_batch(columns, names=["doc_id", "content", "n_runs", "bands", "runs"])
+            return pa.record_batch(columns, names=["row", "doc_id", "content", "n_runs", "bands", "places", "runs"])
 
         n_held = 0
         for batch in batches:
@@ -150,6 +159,56 @@ def similar(pairs: DataFrame, bags: DataFrame, at_least: float) -> DataFrame:
     return pairs.join(two, "b").join(one, "a").select("a", "b", "runs_a", "runs_b").mapInArrow(verify, "a long, b long")
 
 
+def likely_pairs(blocks: DataFrame, at_least: float) -> DataFrame:
+    """Pairs ``a, b`` of two blocks of a bucket whose signatures do not rule them out.
+
+    Columns ``id``, ``class``, ``n_runs`` and ``places`` list the documents of a block; those
+    of the other block end in ``_2``. Documents of one class are not paired.
+    """
+    lowest = at_least - MARGIN * (at_least * (1 - at_least) / (BANDS * BAND_ROWS)) ** 0.5
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ones, twos = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for i in range(batch.num_rows):
+                ids, classes, sizes = ([batch[c + end][i].values.to_numpy() for end in ("", "_2")] for c in ("id", "class", "n_runs"))
+                one, two = (
+                    np.frombuffer(b"".join(batch["places" + end][i].as_py()), np.uint8).reshape(-1, BANDS * BAND_ROWS)
+                    for end in ("", "_2")
+                )
+                near = np.minimum.outer(*sizes) >= at_least * np.maximum.outer(*sizes)
+                if near.size <= 1024:
+                    same = (one[:, None] == two[None]).sum(axis=2)
+                else:
+                    same = np.zeros(near.shape, dtype=np.int16)
+                    for left, right in zip(one.T.copy(), two.T.copy(), strict=True):
+                        same += left[:, None] == right
+                likely = near & np.not_equal.outer(*classes) & (same >= lowest * BANDS * BAND_ROWS)
+                x, y = np.nonzero(likely)
+                ones.append(ids[0][x])
+                twos.append(ids[1][y])
+            yield pa.record_batch([np.concatenate(ones), np.concatenate(twos)], names=["a", "b"])
+
+    found = blocks.mapInArrow(compare, "a long, b long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def merged_classes(classes: DataFrame, pairs: DataFrame, bags: DataFrame, at_least: float) -> DataFrame:
+    """``id, class`` after the classes of all pairs that are similar are joined."""
+    of = classes.withColumnRenamed("class", "of")
+    links = stored(
+        similar(pairs, bags, at_least)
+        .join(of.select(F.col("id").alias("a"), F.col("of").alias("x")), "a")
+        .join(of.select(F.col("id").alias("b"), F.col("of").alias("y")), "b")
+        .select(F.col("x").alias("a"), F.col("y").alias("b"))
+        .distinct(),
+        "class-links",
+    )
+    joined = connected_components(links).select(F.col("id").alias("class"), "component")
+    joined = classes.join(joined, "class", "left").select("id", F.coalesce("component", "class").alias("class"))
+    return stored(joined, "classes")
+
+
 def near_duplicates(documents: DataFrame, at_least: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id, class_id``, the smallest ``doc_id`` of its class.
 
@@ -159,69 +218,52 @@ def near_duplicates(documents: DataFrame, at_least: float = 0.8) -> DataFrame:
     ``doc_id`` are classed by text, and a class of such documents alone has a null id. An
     empty table gives an empty result; other columns are not read.
 
-    In each bucket of a band a few documents are compared with all others, those already
-    in one class are not compared again, and this repeats until nothing is left to
-    compare. No bucket is cut short, and none has all its pairs listed.
+    In each bucket of a band the first document is compared with all others, since it is
+    often the one they were copied from. Then the documents outside the bucket's largest
+    class are compared with all of other classes, by signature and in blocks; only pairs
+    that may be similar are listed and verified. No bucket is cut short.
     """
     sketched = stored(sketches(documents), "sketches")
-    # Texts with the same words are compared once, by a number that stands for all of them.
+    # Texts with the same words are compared once, by the row of one of them.
     texts = stored(
-        sketched.groupBy(F.col("content").alias("id")).agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("n_runs").alias("n_runs")),
-        "texts",
+        sketched.groupBy("content").agg(F.min("row").alias("id"), F.min("doc_id").alias("class_id")), "texts"
     )
-    entries = texts.select("id", "n_runs", F.explode("bands").alias("bucket"))
+    entries = sketched.join(broadcast_if_small(texts.select("id")), F.col("row") == F.col("id"))
+    entries = entries.select("id", "doc_id", "n_runs", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     entries = stored(entries.join(shared.select("bucket"), "bucket"), "buckets")
+    classes = stored(entries.select("id", F.col("id").alias("class")).distinct(), "classes")
     bags = stored(
-        sketched.select(F.col("content").alias("id"), "runs")
-        .join(entries.select("id").distinct(), "id")
-        .groupBy("id")
-        .agg(F.first("runs").alias("runs")),
-        "bags",
+        sketched.join(broadcast_if_small(classes.select("id")), F.col("row") == F.col("id")).select("id", "places", "runs"), "bags"
     )
-    classes = entries.select("id", F.col("id").alias("class")).distinct()
-    leaders = 1
-    while True:
-        placed = entries.join(classes, "id")
-        open_buckets = (
-            placed.groupBy("bucket")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"), F.min("id").alias("first"))
-            .filter("low <> high")
-            .select("bucket", "n", "first")
-        )
-        drawn = F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 20)) * F.col("n") < leaders << 20
-        leads = F.col("id") == F.col("first") if leaders == 1 else drawn | (F.col("id") == F.col("first"))
-        placed = stored(placed.join(open_buckets, "bucket").withColumn("leads", leads).drop("n", "first"), "open-buckets")
-        if placed.isEmpty():
-            break
-        one, two = placed.filter("leads").alias("one"), placed.alias("two")
-        near_size = F.least("one.n_runs", "two.n_runs") >= at_least * F.greatest("one.n_runs", "two.n_runs")
-        pairs = (
-            one.join(two, F.col("one.bucket") == F.col("two.bucket"))
-            .filter(near_size & (F.col("one.class") != F.col("two.class")))
-            .filter(~F.col("two.leads") | (F.col("one.id") < F.col("two.id")))
-            .select(F.col("one.id").alias("a"), F.col("two.id").alias("b"))
-            .distinct()
-        )
-        links = similar(pairs, bags, at_least)
-        of = classes.withColumnRenamed("class", "of")
-        joined = stored(
-            links.join(of.select(F.col("id").alias("a"), F.col("of").alias("x")), "a")
-            .join(of.select(F.col("id").alias("b"), F.col("of").alias("y")), "b")
-            .select(F.col("x").alias("a"), F.col("y").alias("b"))
-            .distinct(),
-            "class-links",
-        )
-        if not joined.isEmpty():
-            merged = connected_components(joined).select(F.col("id").alias("class"), "component")
-            classes = stored(
-                classes.join(merged, "class", "left").select("id", F.coalesce("component", "class").alias("class")), "classes"
-            )
-        entries = placed.filter(~F.col("leads")).select("bucket", "id", "n_runs")
-        leaders = LEADERS
-    texts = texts.join(classes, "id", "left").select("id", "doc_id", F.coalesce("class", "id").alias("class"))
-    named = texts.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    of_text = stored(texts.join(named, "class").select(F.col("id").alias("content"), "class_id"), "text-classes")
+    first = entries.groupBy("bucket").agg(F.coalesce(F.min_by("id", "doc_id"), F.min("id")).alias("a"))
+    pairs = entries.join(first, "bucket").filter("a <> id").select("a", F.col("id").alias("b")).distinct()
+    classes = merged_classes(classes, pairs, bags, at_least)
+
+    placed = entries.join(classes, "id")
+    open_buckets = (
+        placed.groupBy("bucket", "class")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("n_classes"), F.max_by("class", "n").alias("largest"), F.sum("n").alias("n"))
+        .filter("n_classes > 1")
+    )
+    columns = ["id", "class", "n_runs", "places"]
+    placed = stored(
+        placed.join(open_buckets, "bucket")
+        .join(bags.select("id", "places"), "id")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK))),
+        "open-buckets",
+    )
+    blocks = lambda rows: rows.groupBy("bucket", "block").agg(*[F.collect_list(c).alias(c) for c in columns])
+    others = blocks(placed).select("bucket", *[F.col(c).alias(f"{c}_2") for c in columns])
+    outside = blocks(placed.filter(F.col("class") != F.col("largest")))
+    pairs = likely_pairs(outside.join(others, "bucket").select(*columns, *[f"{c}_2" for c in columns]), at_least)
+    classes = merged_classes(classes, pairs, bags, at_least)
+
+    texts = texts.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    named = texts.groupBy("class").agg(F.min("class_id").alias("class_id"))
+    of_text = stored(texts.select("content", "class").join(named, "class").select("content", "class_id"), "text-classes")
     return sketched.select("doc_id", "content").join(of_text, "content").select("doc_id", "class_id")
 
 
