@@ -33,8 +33,10 @@ BLOCK = 256
 #: Before two bags are compared, their signatures are: a pair goes on unless its estimated
 #: similarity is this many standard deviations too low, which happens to two in ten thousand.
 MARGIN = 3.5
+#: A bag's runs are also counted in this many cells, which bounds from below by how many runs two bags differ.
+CELLS = 256
 
-SKETCH = "row long, doc_id long, content long, n_runs long, bands array<long>, places binary, runs binary"
+SKETCH = "row long, doc_id long, content long, n_runs long, bands array<long>, places binary, cells binary, runs binary"
 
 
 def signatures(document: np.ndarray, run: np.ndarray, weight: np.ndarray, places: int) -> np.ndarray:
@@ -89,10 +91,13 @@ def word_runs(text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """``row, doc_id, content, n_runs, bands, places, runs`` of every document.
+    """``row, doc_id, content, n_runs, bands, places, cells, runs`` of every document.
 
-    ``row`` is unique. ``places`` has one byte of each place of the signature. ``content`` is the same for texts with the same words. ``runs`` holds one sorted 32-bit
-    hash for each occurrence of each run, so that shared hashes count shared occurrences.
+    ``row`` is unique. ``places`` has one byte of each place of the signature, and two
+    documents share a band exactly if the band's bytes agree. ``content`` is the same for
+    texts with the same words. ``runs`` holds one sorted 32-bit hash for each occurrence of
+    each run, so that shared hashes count shared occurrences. ``cells`` counts these hashes
+    by their last bits, one byte a cell.
     """
     places = BANDS * BAND_ROWS
 
@@ -105,6 +110,7 @@ def sketches(documents: DataFrame) -> DataFrame:
             sizes = [len(runs) for _, _, runs, _ in held]
             of = np.repeat(np.arange(len(held)), sizes)
             points = signatures(of, np.concatenate([h[2] for h in held]), np.concatenate([h[3] for h in held]), places)
+            points = points.astype(np.uint8)
             bands = np.zeros((len(held), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for i in range(BAND_ROWS):
                 bands = mixed(bands ^ points[:, i::BAND_ROWS])
@@ -120,12 +126,13 @@ def sketches(documents: DataFrame) -> DataFrame:
                 pa.array(contents),
                 pa.array([len(b) for b in bags], pa.int64()),
                 lists,
-                pa.array([p.tobytes() for p in points.astype(np.uint8)], pa.binary()),
+                pa.array([p.tobytes() for p in points], pa.binary()),
+                pa.array([np.bincount(b % CELLS, minlength=CELLS).astype(np.uint8).tobytes() for b in bags], pa.binary()),
                 pa.array([b.tobytes() for b in bags], pa.binary()),
             ]
             row += len(held)
             held.clear()
-            return pa.record_batch(columns, names=["row", "doc_id", "content", "n_runs", "bands", "places", "runs"])
+            return pa.record_batch(columns, names=[c.split()[0] for c in SKETCH.split(", ")])
 
         n_held = 0
         for batch in batches:
@@ -160,10 +167,12 @@ def similar(pairs: DataFrame, bags: DataFrame, at_least: float) -> DataFrame:
 
 
 def likely_pairs(blocks: DataFrame, at_least: float) -> DataFrame:
-    """Pairs ``a, b`` of two blocks of a bucket whose signatures do not rule them out.
+    """Pairs ``a, b`` of two blocks of a bucket that signatures and cells do not rule out.
 
-    Columns ``id``, ``class``, ``n_runs`` and ``places`` list the documents of a block; those
-    of the other block end in ``_2``. Documents of one class are not paired.
+    Columns ``id``, ``class``, ``n_runs``, ``places`` and ``cells`` list the documents of a
+    block; those of the other block end in ``_2``. Documents of one class are not paired.
+    A pair is listed once, in the first ``band`` that it shares. The first block has no
+    documents of the bucket's ``largest`` class, and the other blocks have all documents.
     """
     lowest = at_least - MARGIN * (at_least * (1 - at_least) / (BANDS * BAND_ROWS)) ** 0.5
 
@@ -172,9 +181,9 @@ def likely_pairs(blocks: DataFrame, at_least: float) -> DataFrame:
             ones, twos = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for i in range(batch.num_rows):
                 ids, classes, sizes = ([batch[c + end][i].values.to_numpy() for end in ("", "_2")] for c in ("id", "class", "n_runs"))
-                one, two = (
-                    np.frombuffer(b"".join(batch["places" + end][i].as_py()), np.uint8).reshape(-1, BANDS * BAND_ROWS)
-                    for end in ("", "_2")
+                (one, two), cells = (
+                    [np.frombuffer(b"".join(batch[c + end][i].as_py()), np.uint8).reshape(-1, width) for end in ("", "_2")]
+                    for c, width in (("places", BANDS * BAND_ROWS), ("cells", CELLS))
                 )
                 near = np.minimum.outer(*sizes) >= at_least * np.maximum.outer(*sizes)
                 if near.size <= 1024:
@@ -184,13 +193,23 @@ def likely_pairs(blocks: DataFrame, at_least: float) -> DataFrame:
                     for left, right in zip(one.T.copy(), two.T.copy(), strict=True):
                         same += left[:, None] == right
                 likely = near & np.not_equal.outer(*classes) & (same >= lowest * BANDS * BAND_ROWS)
+                # Two documents outside the largest class meet in both orders.
+                likely &= np.less.outer(*ids) | (classes[1] == batch["largest"][i].as_py())
                 x, y = np.nonzero(likely)
+                shared = (one[x] == two[y]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+                new = shared.argmax(axis=1) == batch["band"][i].as_py()
+                x, y = x[new], y[new]
+                # Counts are kept modulo 256, so the shorter way round is the least they differ by.
+                apart = cells[0][x] - cells[1][y]
+                apart = np.minimum(apart, -apart).sum(axis=1, dtype=np.int64)
+                most = (1 - at_least) / (1 + at_least) * (sizes[0][x] + sizes[1][y])
+                x, y = x[apart <= most + 1e-6], y[apart <= most + 1e-6]
                 ones.append(ids[0][x])
                 twos.append(ids[1][y])
             yield pa.record_batch([np.concatenate(ones), np.concatenate(twos)], names=["a", "b"])
 
     found = blocks.mapInArrow(compare, "a long, b long")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def merged_classes(classes: DataFrame, pairs: DataFrame, bags: DataFrame, at_least: float) -> DataFrame:
@@ -220,8 +239,8 @@ def near_duplicates(documents: DataFrame, at_least: float = 0.8) -> DataFrame:
 
     In each bucket of a band the first document is compared with all others, since it is
     often the one they were copied from. Then the documents outside the bucket's largest
-    class are compared with all of other classes, by signature and in blocks; only pairs
-    that may be similar are listed and verified. No bucket is cut short.
+    class are compared with all of other classes, by signature and cells and in blocks; only
+    pairs that may be similar are listed and verified. No bucket is cut short.
     """
     sketched = stored(sketches(documents), "sketches")
     # Texts with the same words are compared once, by the row of one of them.
@@ -229,12 +248,12 @@ def near_duplicates(documents: DataFrame, at_least: float = 0.8) -> DataFrame:
         sketched.groupBy("content").agg(F.min("row").alias("id"), F.min("doc_id").alias("class_id")), "texts"
     )
     entries = sketched.join(broadcast_if_small(texts.select("id")), F.col("row") == F.col("id"))
-    entries = entries.select("id", "doc_id", "n_runs", F.explode("bands").alias("bucket"))
+    entries = entries.select("id", "doc_id", "n_runs", F.posexplode("bands").alias("band", "bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     entries = stored(entries.join(shared.select("bucket"), "bucket"), "buckets")
     classes = stored(entries.select("id", F.col("id").alias("class")).distinct(), "classes")
     bags = stored(
-        sketched.join(broadcast_if_small(classes.select("id")), F.col("row") == F.col("id")).select("id", "places", "runs"), "bags"
+        sketched.join(broadcast_if_small(classes.select("id")), F.col("row") == F.col("id")).select("id", "places", "cells", "runs"), "bags"
     )
     first = entries.groupBy("bucket").agg(F.coalesce(F.min_by("id", "doc_id"), F.min("id")).alias("a"))
     pairs = entries.join(first, "bucket").filter("a <> id").select("a", F.col("id").alias("b")).distinct()
@@ -248,17 +267,17 @@ def near_duplicates(documents: DataFrame, at_least: float = 0.8) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_classes"), F.max_by("class", "n").alias("largest"), F.sum("n").alias("n"))
         .filter("n_classes > 1")
     )
-    columns = ["id", "class", "n_runs", "places"]
+    columns = ["id", "class", "n_runs", "places", "cells"]
     placed = stored(
         placed.join(open_buckets, "bucket")
-        .join(bags.select("id", "places"), "id")
+        .join(bags.select("id", "places", "cells"), "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK))),
         "open-buckets",
     )
-    blocks = lambda rows: rows.groupBy("bucket", "block").agg(*[F.collect_list(c).alias(c) for c in columns])
+    blocks = lambda rows: rows.groupBy("bucket", "band", "largest", "block").agg(*[F.collect_list(c).alias(c) for c in columns])
     others = blocks(placed).select("bucket", *[F.col(c).alias(f"{c}_2") for c in columns])
     outside = blocks(placed.filter(F.col("class") != F.col("largest")))
-    pairs = likely_pairs(outside.join(others, "bucket").select(*columns, *[f"{c}_2" for c in columns]), at_least)
+    pairs = likely_pairs(outside.join(others, "bucket").select("band", "largest", *columns, *[f"{c}_2" for c in columns]), at_least)
     classes = merged_classes(classes, pairs, bags, at_least)
 
     texts = texts.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
