@@ -73,6 +73,14 @@ def date_window(bars: DataFrame, start, end) -> DataFrame:
     return timed(bars).where(cond)
 
 
+def in_months(months: set[tuple[int, int]]) -> Column:
+    """Rows of the given (year, month) pairs, and rows whose year or month is unknown."""
+    found = F.col("year").isNull() | F.col("month").isNull()
+    for year in sorted({y for y, _ in months}):
+        found = found | ((F.col("year") == year) & F.col("month").isin(*sorted(m for y, m in months if y == year)))
+    return found
+
+
 def time_bounds(bars: DataFrame, start, end) -> DataFrame:
     """First and last bar timestamp of each ticker with a timed bar in ``[start, end]``."""
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.calendar import calendar_parts
 from barlake.functions.paths import batch_of, folder_date, is_csv, ticker_of
+from barlake.operators.bars import in_months
 from barlake.schemas import BAR_COLUMNS
 
 KEY = ["ticker", "date_time"]
@@ -79,20 +80,31 @@ def classify_tickers(rows: DataFrame, coverage: DataFrame) -> DataFrame:
 
 
 def store_keys_near(store_bars: DataFrame, rows: DataFrame) -> DataFrame:
-    """Store keys on the dates a batch touches, so a store partitioned by month is pruned."""
-    span = timed_rows(rows).agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    """Store keys in the months a batch touches, so that a store partitioned by month is pruned.
+
+    One old bar in a daily batch adds its own month, not all months since.
+    """
+    # One row per calendar month at most.
+    months = timed_rows(rows).groupBy("year", "month").agg(F.min("date"), F.max("date")).collect()
     keys = store_bars.where(F.col("date_time").isNotNull())
-    if span is None or span["lo"] is None:
+    if not months:
         return keys.select(*KEY).limit(0)
-    lo, hi = span["lo"], span["hi"]
+    lo, hi = min(m[2] for m in months), max(m[3] for m in months)
     cond = F.col("date_time") >= F.lit(lo).cast("timestamp")
     cond = cond & (F.col("date_time") < F.date_add(F.lit(hi), 1).cast("timestamp"))
-    if "year" in store_bars.columns:
-        # Prunes year partitions; a row whose year is unknown is still compared.
-        cond = cond & (F.col("year").isNull() | F.col("year").between(lo.year, hi.year))
+    if "year" in store_bars.columns and "month" in store_bars.columns:
+        cond = cond & in_months({(m["year"], m["month"]) for m in months})
     return keys.where(cond).select(*KEY)
 
 
+def merge_repeats(rows: DataFrame) -> DataFrame:
+    """Landed rows with one row per key, holding the largest of each value; rows without a timestamp stay."""
+    values = ["open", "high", "low", "close", "volume"]
+    same = [c for c in rows.columns if c not in ("file_path", *values)]
+    merged = timed_rows(rows).groupBy(*same).agg(F.max("file_path").alias("file_path"), *[F.max(c).alias(c) for c in values])
+    return merged.unionByName(rows.where(F.col("date_time").isNull()))
+
+
 def admitted_rows(rows: DataFrame, store_bars: DataFrame) -> DataFrame:
     """Distinct timed batch keys the store does not hold; one batch row's values per key."""
     fresh = timed_rows(rows).dropDuplicates(KEY)

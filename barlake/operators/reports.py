@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.calendar import HISTORY_START, TIME_FRAMES
 from barlake.functions.returns import profit_label, profit_value
-from barlake.operators.bars import boundary_summary, date_window, timed
+from barlake.operators.bars import boundary_summary, date_window, in_months, timed
 from barlake.operators.ranking import rank_within, resolve_n, top_n
 from barlake.schemas import REPORT_COLUMNS
 
@@ -134,15 +134,17 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
     # The daily summary (one row per ticker and trading day) is the only pass
     # over the bars; it is checkpointed so the lookups below reuse it.
     summary = boundary_summary(date_window(bars, lo, hi), keys=("ticker", "date")).checkpoint(eager=True)
-    # No trading day precedes the first stored date, so a start before it
-    # looks up the same day as that date; clamping bounds the expansion by
-    # the data's own span rather than the request's.
-    data_lo = summary.agg(F.min("date")).first()[0]
+    # No trading day lies outside the stored dates, so a start before them or
+    # an end after them looks up the same day as the nearest stored date;
+    # clamping bounds the expansion by the data's own span, not the request's.
+    data_lo, data_hi = summary.agg(F.min("date"), F.max("date")).first()
     if data_lo is None:
         return empty
-    lo = max(lo, data_lo)
-    full = windows.where(F.col("full_end") >= F.col("start_date")).withColumn(
-        "start_date", F.greatest(F.col("start_date"), F.lit(lo))
+    lo, hi = max(lo, data_lo), min(hi, data_hi)
+    full = (
+        windows.withColumn("start_date", F.greatest(F.col("start_date"), F.lit(lo)))
+        .withColumn("full_end", F.least(F.col("full_end"), F.lit(hi)))
+        .where(F.col("full_end") >= F.col("start_date"))
     )
     by_day = Window.partitionBy("ticker").orderBy("date")
     daily = summary.withColumn("prev_day", F.lag("date").over(by_day)).withColumn(
@@ -206,9 +208,10 @@ def cutoff_day_pieces(bars: DataFrame, windows: DataFrame, cut_dates: list) -> D
     cut_windows = windows.where(F.col("cutoff_ts").isNotNull()).select(
         "window_id", F.col("end_date").alias("date"), "cutoff_ts"
     )
-    day_bars = boundary_summary(
-        timed(bars).where(F.col("date").isin(*cut_dates)), keys=("ticker", "date", "date_time")
-    ).select("ticker", "date", "date_time", "first_open", "last_close")
+    on_days = timed(bars).where(F.col("date").isin(*cut_dates))
+    if "year" in bars.columns and "month" in bars.columns:
+        on_days = on_days.where(in_months({(d.year, d.month) for d in cut_dates}))
+    day_bars = boundary_summary(on_days, keys=("ticker", "date", "date_time")).select("ticker", "date", "date_time", "first_open", "last_close")
     day_first = day_bars.groupBy("ticker", "date").agg(
         F.min("date_time").alias("day_first_dt"), F.min_by("first_open", "date_time").alias("day_first_open")
     )
@@ -243,23 +246,29 @@ def cutoff_day_pieces(bars: DataFrame, windows: DataFrame, cut_dates: list) -> D
     )
 
 
-def frame_windows(spark, target_date, history_start=HISTORY_START) -> DataFrame:
-    """The six frame windows ending on ``target_date``, keyed by frame name."""
-    t = _as_date(target_date)
-    rows = [(f, frame_start(t, f, history_start), t) for f in TIME_FRAMES]
-    return spark.createDataFrame(rows, "window_id string, start_date date, end_date date")
-
-
 def all_frames_leaderboard(bars: DataFrame, target_date, num_of_stocks: int | None = 10,
                            history_start=HISTORY_START) -> DataFrame:
     """Top N of each of the six time frames ending on ``target_date``, in one job.
 
-    A frame with an empty window contributes no rows.
+    The bars are summarised by ticker and day once; each frame then takes a ticker's first
+    and last bar from its own days. A frame with an empty window contributes no rows.
     """
     n = resolve_n(num_of_stocks)
-    windows = frame_windows(bars.sparkSession, target_date, history_start)
-    summary = labelled(window_summaries(bars, windows))
-    ranked = rank_within(summary, ["window_id"], limit=n)
-    return ranked.select(
-        F.col("window_id").alias("time_frame"), F.col("rank").cast("int").alias("rank"), *REPORT_COLUMNS
+    t = _as_date(target_date)
+    starts = {f: frame_start(t, f, history_start) for f in TIME_FRAMES}
+    daily = boundary_summary(date_window(bars, min(starts.values()), t), keys=("ticker", "date"))
+    first, last = F.struct("first_dt", "first_open"), F.struct("last_dt", "last_close")
+    per_ticker = daily.groupBy("ticker").agg(*[
+        F.struct(
+            F.lit(f).alias("time_frame"),
+            F.min_by(F.when(F.col("date") >= start, first), F.when(F.col("date") >= start, F.col("first_dt"))).alias("first"),
+            F.max_by(F.when(F.col("date") >= start, last), F.when(F.col("date") >= start, F.col("last_dt"))).alias("last"),
+        ).alias(f) for f, start in starts.items()
+    ])
+    summary = (
+        per_ticker.select("ticker", F.explode(F.array(*starts)).alias("w"))
+        .select("ticker", "w.time_frame", "w.first.*", "w.last.*")
+        .where(F.col("first_dt").isNotNull())
     )
+    ranked = rank_within(labelled(summary), ["time_frame"], limit=n)
+    return ranked.select("time_frame", F.col("rank").cast("int").alias("rank"), *REPORT_COLUMNS)

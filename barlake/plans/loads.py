@@ -6,7 +6,8 @@ A load run N goes through these steps, each safe to repeat:
 2. append the admitted bars with ``run_id = N``; a retry of N first skips
    keys its failed attempt already appended;
 3. write coverage version N (a rewrite of the same version replaces it);
-4. append the run log row - the commit; readers then use coverage N.
+4. write the status row of N;
+5. append the run log row - the commit; readers then use coverage N.
 
 Admission rules:
 
@@ -20,6 +21,7 @@ Admission rules:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,13 +31,16 @@ from barlake.functions.paths import folder_date
 from barlake.operators import batches as batch_ops
 from barlake.plans.bookkeeping import BATCH_ROWS_SQL
 from barlake.operators import reconcile as rec
-from barlake.schemas import RUN_LOG
+from barlake.operators import reports as report_ops
+from barlake.operators.ranking import resolve_n
+from barlake.schemas import LOAD_STATUS, RUN_LOG
 from barlake.session import new_job_dir, prepare_session
+from barlake.sources.landing import landed_rows
 from barlake.sources.store import BarStore
 from barlake.sources.tables import read_table, table_path
 
-DEFAULT_CLOCK = dt.datetime(2025, 2, 3, 18, 0, 0)
 HISTORICAL_BATCH = "stocks_historical_to_2025_01_31"
+SKIPPED = "Data already up-to date. Write skipped"
 
 # DuckDB statements for the deterministic outputs of the load jobs.
 INITIAL_LOAD_SQL = """
@@ -93,6 +98,10 @@ BACKFILL_OLDEST_SQL = (
 )
 
 
+class EmptyBatch(ValueError):
+    """A batch without rows; nothing was loaded or logged."""
+
+
 @dataclass
 class LoadResult:
     """What a load did: per-ticker outcome and a one-row status."""
@@ -104,11 +113,8 @@ class LoadResult:
 
 def _status_row(spark: SparkSession, run_id: int, batch: str, mode: str, rejected: int,
                 written: int, skip_writing: bool) -> DataFrame:
-    return spark.createDataFrame(
-        [(run_id, batch, mode, int(rejected), int(written), bool(skip_writing))],
-        "run_id int, batch string, writing_mode string, rejected_rows bigint, "
-        "rows_written bigint, skip_writing boolean",
-    )
+    row = (run_id, batch, SKIPPED if skip_writing else mode, int(rejected), int(written), bool(skip_writing))
+    return spark.createDataFrame([row], LOAD_STATUS)
 
 
 # A run log row keeps its ticker lists in one record; a list grows with the
@@ -155,7 +161,7 @@ def _stamp(store: BarStore, clock) -> dt.datetime:
 
 def _require_rows(rows: DataFrame, batch: str) -> None:
     if rows.isEmpty():
-        raise ValueError(f"batch {batch!r} has no rows; nothing was loaded")
+        raise EmptyBatch(f"batch {batch!r} has no rows; nothing was loaded")
 
 
 def first_load(store: BarStore, rows: DataFrame, clock=None, batch: str = "") -> LoadResult:
@@ -177,11 +183,12 @@ def first_load(store: BarStore, rows: DataFrame, clock=None, batch: str = "") ->
     stored = store.bars()
     coverage = rec.coverage_stats(stored).withColumn("last_update_date", F.lit(clock).cast("timestamp"))
     store.write_coverage(coverage, 0)
-    store.append_run(_first_run_row(stored.select("ticker").distinct(), clock))
-    written = stored.count()
-    rows.unpersist()
     tickers = store.coverage(0).select("ticker", "row_count", "oldest_date", "latest_date")
+    written = tickers.agg(F.sum("row_count")).first()[0] or 0
     status = _status_row(spark, 0, batch, "overwrite", rejected, written, written == 0)
+    store.write_status(status)
+    store.append_run(_first_run_row(tickers, clock))
+    rows.unpersist()
     return LoadResult(tickers, status, 0)
 
 
@@ -246,13 +253,17 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
     )
     total = written.count()
     skip_writing = total == 0
+    mode = "append"
     if not skip_writing:
+        if stored.where(~own).isEmpty():
+            mode = "overwrite"
         already = stored.where(own).select(*rec.KEY)
         store.write_bars(rec.to_store_layout(written.join(already, rec.KEY, "left_anti")), run_id)
     store.write_coverage(rec.merge_coverage(coverage, stats, clock), run_id)
+    status = _status_row(spark, run_id, batch, mode, rejected, total, skip_writing)
+    store.write_status(status)
     store.append_run(_run_row(tickers, run_id, clock, skip_writing))
     rows.unpersist()
-    status = _status_row(spark, run_id, batch, "append", rejected, total, skip_writing)
     return LoadResult(tickers, status, run_id)
 
 
@@ -272,29 +283,31 @@ def existing_store(spark: SparkSession, tables_dir: str, store_root: str | None)
     return store
 
 
-def _batch(spark, tables_dir, batch):
-    return rec.batch_rows(read_table(spark, tables_dir, "bar_rows"), batch)
+def _batch(spark, tables_dir, batch, landing_root=None):
+    """Rows of one folder: of its CSV files under ``landing_root`` if given, else of ``bar_rows``."""
+    raw = landed_rows(spark, landing_root, batch) if landing_root else read_table(spark, tables_dir, "bar_rows")
+    return rec.batch_rows(raw, batch)
 
 
 def initial_load(spark: SparkSession, tables_dir: str, batch: str = HISTORICAL_BATCH,
-                 clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
+                 clock=None, store_root: str | None = None, landing_root: str | None = None) -> DataFrame:
     """First load of a batch folder into an empty store; returns the coverage written."""
     prepare_session(spark)
     store = BarStore(spark, store_root or new_job_dir(spark, "store"))
-    return first_load(store, _batch(spark, tables_dir, batch), clock, batch).tickers
+    return first_load(store, _batch(spark, tables_dir, batch, landing_root), clock, batch).tickers
 
 
 def incremental_load(spark: SparkSession, tables_dir: str, batch: str = "stocks_2025_02_03",
-                     clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
+                     clock=None, store_root: str | None = None, landing_root: str | None = None) -> DataFrame:
     """Load one dated folder into the existing store, adding only unseen bars."""
     prepare_session(spark)
     store = existing_store(spark, tables_dir, store_root)
-    result = load_batch(store, _batch(spark, tables_dir, batch), clock, "rows", batch)
+    result = load_batch(store, _batch(spark, tables_dir, batch, landing_root), clock, "rows", batch)
     return result.tickers.select("ticker", "status", "rows_written")
 
 
 def incremental_load_range_admit(spark: SparkSession, tables_dir: str, batch: str = "stocks_2025_02_03",
-                                 clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
+                                 clock=None, store_root: str | None = None) -> DataFrame:
     """Load one folder with the per-ticker range rule."""
     prepare_session(spark)
     store = existing_store(spark, tables_dir, store_root)
@@ -303,7 +316,7 @@ def incremental_load_range_admit(spark: SparkSession, tables_dir: str, batch: st
 
 
 def historical_backfill_load(spark: SparkSession, tables_dir: str, batch: str = HISTORICAL_BATCH,
-                             clock=DEFAULT_CLOCK, store_root: str | None = None) -> DataFrame:
+                             clock=None, store_root: str | None = None) -> DataFrame:
     """Load the multi-day historical folder into the existing store, extending history backwards."""
     prepare_session(spark)
     store = existing_store(spark, tables_dir, store_root)
@@ -311,13 +324,53 @@ def historical_backfill_load(spark: SparkSession, tables_dir: str, batch: str =
     return result.tickers.select("ticker", "status", "rows_written", "oldest_date")
 
 
+def load_status_report(
+    spark: SparkSession, tables_dir: str,
+    batches: Sequence[str] = (HISTORICAL_BATCH, "stocks_2025_02_03", "stocks_2025_02_03", "stocks_2025_02_08"),
+    clock=None, store_root: str | None = None,
+) -> DataFrame:
+    """Load folders one after another into an empty store; returns the status row of every run.
+
+    Folders without rows are refused and get no run. A store that has runs is only read.
+    """
+    prepare_session(spark)
+    store = BarStore(spark, store_root or new_job_dir(spark, "store"))
+    if store.committed_run_id() is None:
+        for batch in batches:
+            load = first_load if store.committed_run_id() is None else load_batch
+            try:
+                load(store, _batch(spark, tables_dir, batch), clock, batch=batch)
+            except EmptyBatch:
+                continue
+    return store.statuses()
+
+
+def refresh_report(spark: SparkSession, tables_dir: str, landing_root: str, batch: str = "stocks_2025_02_03",
+                   n: int | None = None, clock=None, store_root: str | None = None) -> DataFrame:
+    """Load a day's landed CSV files, then rank all time frames ending on that day from the store.
+
+    A key that the folder repeats is stored once, with the largest of each value. A folder
+    without rows raises :class:`EmptyBatch` and leaves the store as it was.
+    """
+    prepare_session(spark)
+    n = resolve_n(n)
+    day = spark.range(1).select(folder_date(F.lit(batch), anchored=True)).first()[0]
+    if day is None:
+        raise ValueError(f"folder {batch!r} does not end in a date")
+    rows = _batch(spark, tables_dir, batch, landing_root)
+    _require_rows(rows, batch)
+    store = existing_store(spark, tables_dir, store_root)
+    load_batch(store, rec.merge_repeats(rows), clock, batch=batch)
+    return report_ops.all_frames_leaderboard(store.bars(), day, n)
+
+
 def dated_landed_rows(raw: DataFrame) -> DataFrame:
     """Landed ``.csv`` rows of folders whose first ``YYYY_MM_DD`` is a real date."""
     rows = rec.landed_bars(raw)
     return rows.where(folder_date(F.col("batch"), anchored=False).isNotNull())
 
 
-def bulk_history_load(spark: SparkSession, tables_dir: str, clock=DEFAULT_CLOCK,
+def bulk_history_load(spark: SparkSession, tables_dir: str, clock=None,
                       store_root: str | None = None) -> DataFrame:
     """Load every dated landed folder at once into an empty store; returns the coverage written.
 
@@ -360,9 +413,11 @@ def compact_bars(bars: DataFrame) -> DataFrame:
     one = (
         bars.where(F.col("date_time").isNotNull())
         .groupBy(*rec.KEY)
-        .agg(*[F.first(c).alias(c) for c in values])
+        .agg(*[F.first(c).alias(c) for c in values],
+             # The load that first brought the bar; none if a copy was there before all loads.
+             F.when(F.count("run_id") == F.count(F.lit(1)), F.min("run_id")).alias("run_id"))
     )
-    return rec.to_store_layout(one)
+    return rec.to_store_layout(one, "run_id")
 
 
 def load_sequence(store: BarStore, raw: DataFrame, sequence: list[tuple[int, str]], clock=None) -> DataFrame:
@@ -398,6 +453,21 @@ def load_sequence(store: BarStore, raw: DataFrame, sequence: list[tuple[int, str
         .checkpoint(eager=True)
     )
 
+    was_empty = stored.where(~unlogged).isEmpty()
+    first_writer = result.where("rows_written > 0").agg(F.min("seq")).first()[0] if was_empty else None
+    rejected = (
+        rows.where(F.col("date_time").isNull()).groupBy("batch").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    )
+    statuses = result.join(rejected, "batch", "left").select(
+        (F.col("seq") + F.lit(base - 1)).cast("int").alias("run_id"),
+        "batch",
+        F.when(F.col("rows_written") == 0, SKIPPED)
+        .when(F.col("seq") == F.lit(first_writer), "overwrite").otherwise("append").alias("mode"),
+        F.coalesce("rejected_rows", F.lit(0)).cast("long").alias("rejected_rows"),
+        "rows_written",
+        (F.col("rows_written") == 0).alias("skip_writing"),
+    )
+
     # Per folder and ticker: present in the folder, rows written, known before.
     present = timed.select("seq", "ticker").distinct()
     wrote = written.groupBy("seq", "ticker").agg(F.count(F.lit(1)).alias("w"))
@@ -437,8 +507,10 @@ def load_sequence(store: BarStore, raw: DataFrame, sequence: list[tuple[int, str
         (F.col("rows_written") == 0).alias("skip_writing"),
     )
 
-    _append_bars_by_run(store, missing, base)
+    by_run = missing.withColumn("run_id", (F.col("seq") + F.lit(base - 1)).cast("int"))
+    store.write_bars(rec.to_store_layout(by_run, "run_id"), None)
     store.write_coverage(rec.merge_coverage(coverage, rec.admitted_stats(written), clock), base + last - 1)
+    store.write_status(statuses)
     store.append_run(run_rows)
     ledger = store.ledger()
     top = ledger.agg(F.max("run_id")).first()[0] or 0
@@ -448,18 +520,7 @@ def load_sequence(store: BarStore, raw: DataFrame, sequence: list[tuple[int, str
     return result
 
 
-def _append_bars_by_run(store: BarStore, written: DataFrame, base: int) -> None:
-    """Append bars tagged with the run id of the folder that brought them."""
-    tagged = written.withColumn("run_id", (F.col("seq") + F.lit(base - 1)).cast("int"))
-    laid = rec.to_store_layout(tagged, "run_id")
-    (
-        laid.repartitionByRange("year", "month", "ticker", "date_time")
-        .sortWithinPartitions("year", "month", "ticker", "date_time")
-        .write.mode("append").partitionBy("year", "month").parquet(store.bars_path)
-    )
-
-
-def scheduled_load_cycle(spark: SparkSession, tables_dir: str, clock=DEFAULT_CLOCK,
+def scheduled_load_cycle(spark: SparkSession, tables_dir: str, clock=None,
                          store_root: str | None = None) -> DataFrame:
     """Choose and load the next eligible folder until none is eligible, as the scheduler would.
 

@@ -12,6 +12,7 @@ from barlake.operators.ranking import rank_within
 from barlake.operators.requests import validate_requests, well_formed_requests
 from barlake.schemas import REPORT_COLUMNS
 from barlake.session import new_job_dir, prepare_session
+from barlake.sources.store import BarStore
 from barlake.sources.tables import read_table
 
 # DuckDB statement giving the same top-N report as the frame jobs, over views
@@ -154,43 +155,50 @@ FROM p
 """
 
 
-def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _bars(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The bars that loads keep at ``store_root`` if given, else the ``price_bars`` table."""
     prepare_session(spark)
-    return read_table(spark, tables_dir, "price_bars")
+    return BarStore(spark, store_root).bars() if store_root else read_table(spark, tables_dir, "price_bars")
 
 
-def _frame_job(spark, tables_dir, time_frame, t, n, **kw) -> DataFrame:
-    return report_ops.top_movers(_bars(spark, tables_dir), t, time_frame, num_of_stocks=n, **kw)
+def _frame_job(spark, tables_dir, time_frame, t, n, store_root=None, **kw) -> DataFrame:
+    return report_ops.top_movers(_bars(spark, tables_dir, store_root), t, time_frame, num_of_stocks=n, **kw)
 
 
-def top_single_day(spark: SparkSession, tables_dir: str, t="2025-01-17", n=None) -> DataFrame:
+def top_single_day(spark: SparkSession, tables_dir: str, t="2025-01-17", n=None,
+                   store_root: str | None = None) -> DataFrame:
     """Top N tickers by percent change from first open to last close on one date."""
-    return _frame_job(spark, tables_dir, "SingleDay", t, n)
+    return _frame_job(spark, tables_dir, "SingleDay", t, n, store_root)
 
 
-def top_past_week(spark: SparkSession, tables_dir: str, t="2025-01-20", n=None) -> DataFrame:
+def top_past_week(spark: SparkSession, tables_dir: str, t="2025-01-20", n=None,
+                  store_root: str | None = None) -> DataFrame:
     """Top N tickers over the eight calendar dates ending on ``t``."""
-    return _frame_job(spark, tables_dir, "PastWeek", t, n)
+    return _frame_job(spark, tables_dir, "PastWeek", t, n, store_root)
 
 
-def top_past_month(spark: SparkSession, tables_dir: str, t="2024-12-31", n=None) -> DataFrame:
+def top_past_month(spark: SparkSession, tables_dir: str, t="2024-12-31", n=None,
+                   store_root: str | None = None) -> DataFrame:
     """Top N tickers since the same day one calendar month before ``t``."""
-    return _frame_job(spark, tables_dir, "PastMonth", t, n)
+    return _frame_job(spark, tables_dir, "PastMonth", t, n, store_root)
 
 
-def top_year_to_date(spark: SparkSession, tables_dir: str, t="2025-01-31", n=None) -> DataFrame:
+def top_year_to_date(spark: SparkSession, tables_dir: str, t="2025-01-31", n=None,
+                     store_root: str | None = None) -> DataFrame:
     """Top N tickers since 1 January of ``t``'s year."""
-    return _frame_job(spark, tables_dir, "YearToDate", t, n)
+    return _frame_job(spark, tables_dir, "YearToDate", t, n, store_root)
 
 
-def top_past_year(spark: SparkSession, tables_dir: str, t="2025-01-31", n=None) -> DataFrame:
+def top_past_year(spark: SparkSession, tables_dir: str, t="2025-01-31", n=None,
+                  store_root: str | None = None) -> DataFrame:
     """Top N tickers since the same date one year before ``t``."""
-    return _frame_job(spark, tables_dir, "PastYear", t, n)
+    return _frame_job(spark, tables_dir, "PastYear", t, n, store_root)
 
 
-def top_historical(spark: SparkSession, tables_dir: str, t="2025-01-31", n=None) -> DataFrame:
+def top_historical(spark: SparkSession, tables_dir: str, t="2025-01-31", n=None,
+                   store_root: str | None = None) -> DataFrame:
     """Top N tickers from the start of history to ``t``."""
-    return _frame_job(spark, tables_dir, "HistoricalToDate", t, n)
+    return _frame_job(spark, tables_dir, "HistoricalToDate", t, n, store_root)
 
 
 def top_intraday_cutoff(spark: SparkSession, tables_dir: str, t="2025-01-17", cutoff="12:00:00",
@@ -211,9 +219,10 @@ def top_full_window(spark: SparkSession, tables_dir: str, t="2024-12-31", frame=
     return _frame_job(spark, tables_dir, frame, t, n, full_window=True)
 
 
-def all_frames_leaderboard(spark: SparkSession, tables_dir: str, t="2025-01-31", n=10) -> DataFrame:
+def all_frames_leaderboard(spark: SparkSession, tables_dir: str, t="2025-01-31", n=10,
+                           store_root: str | None = None) -> DataFrame:
     """For one target date, the top N of each of the six time frames, in one job."""
-    return report_ops.all_frames_leaderboard(_bars(spark, tables_dir), t, n)
+    return report_ops.all_frames_leaderboard(_bars(spark, tables_dir, store_root), t, n)
 
 
 def period_summary(spark: SparkSession, tables_dir: str, start="2025-01-01", end="2025-01-31") -> DataFrame:
@@ -305,10 +314,24 @@ def window_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _with_window(checked: DataFrame) -> DataFrame:
+    """Accepted requests with the id of their window; requests for the same window share it."""
+    return checked.where(F.col("status") == "ok").withColumn(
+        "window_id",
+        F.concat_ws("|", F.col("start_date").cast("string"), F.col("target").cast("string"),
+                    F.coalesce(F.col("cutoff_ts").cast("string"), F.lit(""))),
+    )
+
+
+def _window_summaries(bars: DataFrame, ok: DataFrame) -> DataFrame:
+    windows = ok.select("window_id", "start_date", F.col("target").alias("end_date"), "cutoff_ts").distinct()
+    return report_ops.window_summaries(bars, windows)
+
+
 def report_request_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Serve every valid report request in one job.
 
-    Requests that share a window (start, target, cutoff) share one summary;
+    Requests that share a window (start, target, cutoff) share one ranking;
     each request then takes its own top N. Rejected requests and requests
     whose window has no bars are written to separate tables under
     ``output_dir`` (``rejected`` and ``empty``).
@@ -316,27 +339,18 @@ def report_request_batch(spark: SparkSession, tables_dir: str, output_dir: str |
     prepare_session(spark)
     out = output_dir or new_job_dir(spark, "request-batch")
     checked = validate_requests(read_table(spark, tables_dir, "report_requests"))
-    ok = checked.where(F.col("status") == "ok").withColumn(
-        "window_id",
-        F.concat_ws("|", F.col("start_date").cast("string"), F.col("target").cast("string"),
-                    F.coalesce(F.col("cutoff_ts").cast("string"), F.lit(""))),
-    )
-    windows = ok.select(
-        "window_id", "start_date", F.col("target").alias("end_date"), "cutoff_ts"
-    ).distinct()
-    # Computed once, then shared by the result and the table of empty requests.
-    summary = report_ops.labelled(
-        report_ops.window_summaries(_bars(spark, tables_dir), windows)
-    ).checkpoint(eager=True)
+    ok = _with_window(checked)
     max_n = ok.agg(F.max("n")).first()[0] or 0
-    ranked = rank_within(summary, ["window_id"], limit=max_n)
+    summary = report_ops.labelled(_window_summaries(_bars(spark, tables_dir), ok))
+    # Computed once, then shared by the result and the table of empty requests: a window without ranks is empty.
+    ranked = rank_within(summary, ["window_id"], limit=max_n).checkpoint(eager=True)
     served = ok.select("request_id", "window_id", "n").join(ranked, "window_id").where(
         F.col("rank") <= F.col("n")
     )
     (checked.where(F.col("status") != "ok")
      .select("request_id", F.col("status").alias("reason"))
      .write.mode("overwrite").parquet(f"{out}/rejected"))
-    (ok.join(summary.select("window_id").distinct(), "window_id", "left_anti")
+    (ok.join(ranked.where(F.col("rank") == 1), "window_id", "left_anti")
      .select("request_id", "target_date", "time_frame", "start_date")
      .write.mode("overwrite").parquet(f"{out}/empty"))
     return served.select(
@@ -344,6 +358,26 @@ def report_request_batch(spark: SparkSession, tables_dir: str, output_dir: str |
     )
 
 
+def report_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every report request ends: served with how many rows, or why its caller gets none.
+
+    ``outcome`` is the reason for rejection, ``served``, ``weekend`` (nothing traded up to a
+    target date on a weekend) or ``no_data`` (a holiday, a gap, or a cutoff before the first bar).
+    """
+    prepare_session(spark)
+    checked = validate_requests(read_table(spark, tables_dir, "report_requests"))
+    ok = _with_window(checked)
+    tickers = _window_summaries(_bars(spark, tables_dir), ok).groupBy("window_id").agg(F.count(F.lit(1)).alias("tickers"))
+    ended = ok.join(tickers, "window_id", "left").select(
+        "request_id",
+        F.when(F.col("tickers").isNotNull(), "served").when(F.weekday("target") >= 5, "weekend")
+        .otherwise("no_data").alias("outcome"),
+        F.when(F.col("tickers").isNull(), 0).otherwise(F.least(F.col("n").cast("long"), "tickers")).alias("rows"),
+    )
+    rejected = checked.where(F.col("status") != "ok")
+    return ended.unionByName(rejected.select("request_id", F.col("status").alias("outcome"), F.lit(0).cast("long").alias("rows")))
+
+
 TOP_FULL_WINDOW_SQL = """
 WITH w AS (
   SELECT * FROM price_bars
@@ -409,3 +443,19 @@ SELECT req.request_id, CAST(k.rank AS INTEGER) AS rank, k.ticker, k.first_dt, k.
        k.last_close, CASE WHEN k.r IS NOT NULL THEN format('{{:,.2f}}', k.r) || '%' END AS profit_pct
 FROM req JOIN k ON k.wid = concat_ws('|', req.s, req.t, req.cut) WHERE k.rank <= req.n
 """
+
+REPORT_REQUEST_OUTCOMES_SQL = """
+WITH v AS (""" + REQUEST_VALIDATION_SQL + """),
+req AS (SELECT v.*, TRY_CAST(q.target_date AS DATE) AS t,
+               CASE WHEN q.target_time IS NOT NULL AND v.status = 'ok'
+                    THEN CAST(TRY_CAST(q.target_date AS DATE) + CAST(q.target_time AS TIME) AS TIMESTAMP)
+                         AT TIME ZONE 'UTC' END AS cut
+        FROM v JOIN report_requests q USING (request_id)),
+c AS (SELECT req.request_id, count(DISTINCT p.ticker) AS tickers FROM req JOIN price_bars p
+      ON p.date BETWEEN req.start_date AND req.t AND p.date_time IS NOT NULL
+      AND (req.cut IS NULL OR p.date_time <= req.cut) WHERE req.status = 'ok' GROUP BY 1)
+SELECT request_id, CASE WHEN status <> 'ok' THEN status WHEN tickers > 0 THEN 'served'
+                        WHEN isodow(t) >= 6 THEN 'weekend' ELSE 'no_data' END AS outcome,
+       CASE WHEN status = 'ok' AND tickers > 0 THEN least(n, tickers) ELSE 0 END AS rows
+FROM req LEFT JOIN c USING (request_id)
+"""

@@ -72,6 +72,18 @@ RUN_LOG = StructType(
     ]
 )
 
+# How one load run went.
+LOAD_STATUS = StructType(
+    [
+        StructField("run_id", IntegerType()),
+        StructField("batch", StringType()),
+        StructField("mode", StringType()),
+        StructField("rejected_rows", LongType()),
+        StructField("rows_written", LongType()),
+        StructField("skip_writing", BooleanType()),
+    ]
+)
+
 LANDED_FILES = StructType(
     [
         StructField("file_path", StringType()),

@@ -4,6 +4,7 @@ Layout under one root folder:
 
 * ``bars/year=Y/month=M/``   - bars, sorted by ticker and time, with ``run_id``
 * ``coverage/run_id=N/``     - the per-ticker coverage as of run N
+* ``status/run_id=N/``       - one row on how run N went
 * ``runs/``                  - the run log, append-only; a run is committed
                                once its row is here
 * ``ledger/version=K/``      - processed folders, one version per change
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from barlake.schemas import BARS, COVERAGE, DEFAULT_BAR_COLUMNS, LEDGER, RUN_LOG, SKIP_DAYS
+from barlake.schemas import BARS, COVERAGE, DEFAULT_BAR_COLUMNS, LEDGER, LOAD_STATUS, RUN_LOG, SKIP_DAYS
 
 STORE_BARS = StructType(BARS.fields + [StructField("run_id", IntegerType())])
 LAYOUT = StructType([StructField("bars_dir", StringType()), StructField("base_paths", ArrayType(StringType()))])
@@ -92,6 +93,10 @@ class BarStore:
     def coverage_path(self) -> str:
         return f"{self.root}/coverage"
 
+    @property
+    def status_path(self) -> str:
+        return f"{self.root}/status"
+
     @property
     def runs_path(self) -> str:
         return f"{self.root}/runs"
@@ -129,6 +134,11 @@ class BarStore:
                     self.coverage_path)
         return cov.where(F.col("run_id") == F.lit(rid if rid is not None else -1)).select(*COVERAGE.fieldNames())
 
+    def statuses(self) -> DataFrame:
+        """How each logged run went; runs imported from elsewhere have no status."""
+        return _read(self.spark, LOAD_STATUS, self.status_path).join(
+            self.runs().select("run_id"), "run_id", "left_semi").select(*LOAD_STATUS.fieldNames())
+
     def _latest_version(self, path: str, schema: StructType) -> tuple[DataFrame, int | None]:
         df = _read(self.spark, with_version(schema), path)
         latest = df.agg(F.max(VERSIONED)).first()[0]
@@ -151,9 +161,11 @@ class BarStore:
         date_time) gives each task a contiguous slice: a month is written by
         few tasks, every file is sorted by ticker and time, and a ticker that
         holds a large share of the rows is split over several tasks instead
-        of landing whole in one.
+        of landing whole in one. Without ``run_id``, bars that have one keep it.
         """
-        out = bars.select(*BARS.fieldNames()).withColumn("run_id", F.lit(run_id).cast("int"))
+        keeps_ids = run_id is None and "run_id" in bars.columns
+        own_id = F.col("run_id") if keeps_ids else F.lit(run_id).cast("int").alias("run_id")
+        out = bars.select(*BARS.fieldNames(), own_id)
         (
             out.repartitionByRange("year", "month", "ticker", "date_time")
             .sortWithinPartitions("year", "month", "ticker", "date_time")
@@ -167,13 +179,22 @@ class BarStore:
         (
             coverage.select(*COVERAGE.fieldNames())
             .withColumn("run_id", F.lit(run_id).cast("int"))
-            .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
             .parquet(self.coverage_path)
         )
 
+    def write_status(self, status: DataFrame) -> None:
+        """Write the status rows of runs about to be logged; a retried run replaces its own."""
+        (
+            status.select(*LOAD_STATUS.fieldNames())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id")
+            .parquet(self.status_path)
+        )
+
     def append_run(self, run_row: DataFrame) -> None:
         """Commit a run by appending its log row."""
         run_row.select(*RUN_LOG.fieldNames()).coalesce(1).write.mode("append").parquet(self.runs_path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import batches as batch_ops
 from barlake.operators import reconcile as rec
-from barlake.plans import loads
+from barlake.plans import loads, reports
 from barlake.schemas import BAR_ROWS, LANDED_FILES, LEDGER, RUN_LOG, SKIP_DAYS
 from barlake.sources.store import BarStore
 from tests.bars import bar, frame
@@ -251,3 +251,57 @@ def test_a_sequence_retried_after_a_crash(spark, scratch_dir, monkeypatch):
     assert sorted(r["rows_written"] for r in retried.collect()) == [2, 2]
     assert store.bars().count() == before + 4
     assert store.coverage().where("ticker = 'A'").first()["row_count"] == 4
+
+
+def statuses(df):
+    return [tuple(r) for r in df.orderBy("run_id").collect()]
+
+
+def test_status_of_every_run(spark, scratch_dir):
+    """A first load, an update, a repeat and a folder without rows; the report can be read again."""
+    tables, root = scratch_dir + "/tables", scratch_dir + "/store"
+    raw = raw_rows(_name(5), "A", 5) + raw_rows(_name(6), "A", 6) + raw_rows(_name(6), "A", 5)
+    raw.append((f"landing/{_name(6)}/B.csv", None, 1.0, 1.0, 1.0, 1.0, 1))  # no timestamp
+    spark.createDataFrame(raw, BAR_ROWS).write.parquet(f"{tables}/bar_rows.parquet")
+    report = loads.load_status_report(spark, tables, [_name(5), _name(9), _name(6), _name(6)], store_root=root)
+    want = [
+        (0, _name(5), "overwrite", 0, 2, False),
+        (1, _name(6), "append", 1, 2, False),
+        (2, _name(6), loads.SKIPPED, 1, 0, True),
+    ]
+    assert statuses(report) == want
+    assert statuses(loads.load_status_report(spark, tables, store_root=root)) == want
+
+
+def test_from_csv_folder_to_report(spark, scratch_dir):
+    """CSV files are loaded into a kept store and a report over it finds them."""
+    tables, root, landing = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), scratch_dir + "/s", scratch_dir + "/landing"
+    os.makedirs(f"{landing}/{_name(3)}")
+    os.makedirs(f"{landing}/{_name(4)}")
+    with open(f"{landing}/{_name(3)}/MADEUP.csv", "w") as f:
+        f.write("date,open,high,low,close,volume\n2025-02-03T09:00:00+00:00,1,9,1,2,5\n2025-02-03T10:00:00+00:00,2,9,1,900,5\n")
+    with open(f"{landing}/{_name(4)}/EMPTY.csv", "w") as f:
+        f.write("date,open,high,low,close,volume\n")
+    loads.incremental_load(spark, tables, _name(3), store_root=root, landing_root=landing)
+    top = reports.top_past_week(spark, tables, t="2025-02-03", store_root=root).first()
+    assert (top["ticker"], top["first_open"], top["last_close"]) == ("MADEUP", 1.0, 900.0)
+    runs = BarStore(spark, root).runs().count()
+    with pytest.raises(loads.EmptyBatch):
+        loads.incremental_load(spark, tables, _name(4), store_root=root, landing_root=landing)
+    assert BarStore(spark, root).runs().count() == runs
+
+
+def test_one_old_bar_reads_only_the_months_concerned(spark, scratch_dir):
+    days = [T(2020 + y, m, 3, 9, 0) for y in range(5) for m in range(1, 13)]
+    store = BarStore(spark, scratch_dir).seed(bars=frame(spark, [bar("A", d, 1.0, 2.0) for d in days]))
+    rows = frame(spark, [bar("A", T(2020, 2, 3, 9, 0), 1.0, 2.0), bar("A", T(2024, 12, 4, 9, 0), 1.0, 2.0)])
+    keys = rec.store_keys_near(store.bars(), rows)
+    read = keys.select(F.input_file_name()).distinct().count()
+    assert (keys.count(), read) == (2, 2)
+
+
+def test_compaction_keeps_run_ids(spark, scratch_dir):
+    stored = frame(spark, [bar("A", T(2025, 2, 5, 9, 0), 1.0, 2.0)] * 2)
+    ids = stored.withColumn("run_id", F.lit(4)).unionByName(
+        frame(spark, [bar("B", T(2025, 2, 5, 9, 0), 1.0, 2.0)]).withColumn("run_id", F.lit(None).cast("int")))
+    assert sorted(r["run_id"] or 0 for r in loads.compact_bars(ids).collect()) == [0, 4]

@@ -35,6 +35,7 @@ CASES = {
     "timeframe_start": (reports.timeframe_start, reports.TIMEFRAME_START_SQL.format()),
     "window_availability": (reports.window_availability, reports.WINDOW_AVAILABILITY_SQL.format()),
     "report_request_batch": (reports.report_request_batch, reports.REPORT_REQUEST_BATCH_SQL.format()),
+    "report_request_outcomes": (reports.report_request_outcomes, reports.REPORT_REQUEST_OUTCOMES_SQL.format()),
     "volume_profile": (profile.volume_profile, profile.VOLUME_PROFILE_SQL),
     "profile_group_count": (profile.profile_group_count, profile.PROFILE_GROUP_COUNT_SQL.format(year=2024, min_rows=100)),
     "coverage_lookup": (bookkeeping.coverage_lookup, bookkeeping.COVERAGE_LOOKUP_SQL),

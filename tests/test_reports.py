@@ -132,3 +132,13 @@ def test_period_summary_keeps_all_tickers(spark):
     want = brute_top(rows, dt.date(2025, 1, 1), dt.date(2025, 1, 31), 1000)
     assert sorted((r["ticker"], r["first_open"], r["last_close"]) for r in got) == sorted(
         (w[0], w[3], w[4]) for w in want)
+
+
+def test_a_far_future_window_ends_with_the_stored_dates(spark):
+    """The last possible date gives the last stored bars, without a row for every day until then."""
+    df = frame(spark, [bar("A", dt.datetime(2025, 1, d, 9, 0), 1.0 * d, 2.0 * d) for d in (2, 3)])
+    windows = spark.createDataFrame(
+        [("far", dt.date(2025, 1, 3), dt.date(9999, 12, 31)), ("after", dt.date(2025, 1, 4), dt.date(9999, 12, 31))],
+        "window_id string, start_date date, end_date date")
+    got = report_ops.window_summaries(df, windows).collect()
+    assert [(r["window_id"], r["first_open"], r["last_close"]) for r in got] == [("far", 3.0, 6.0)]
