@@ -261,8 +261,8 @@ def all_frames_leaderboard(bars: DataFrame, target_date, num_of_stocks: int | No
     per_ticker = daily.groupBy("ticker").agg(*[
         F.struct(
             F.lit(f).alias("time_frame"),
-            F.min_by(F.when(F.col("date") >= start, first), F.when(F.col("date") >= start, F.col("first_dt"))).alias("first"),
-            F.max_by(F.when(F.col("date") >= start, last), F.when(F.col("date") >= start, F.col("last_dt"))).alias("last"),
+            F.min_by(first, F.when(F.col("date") >= start, F.col("first_dt"))).alias("first"),
+            F.max_by(last, F.when(F.col("date") >= start, F.col("last_dt"))).alias("last"),
         ).alias(f) for f, start in starts.items()
     ])
     summary = (
