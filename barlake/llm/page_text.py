@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 #: Elements that never hold article text.
@@ -11,7 +12,7 @@ SKIPPED = frozenset(
     "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style "
     "svg template textarea title video audio".split()
 )
-#: Names in a class, id or role that mark an element as something other than article text.
+#: Words in a class, id or role that mark an element as something other than article text.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup "
@@ -48,14 +49,32 @@ class Block(NamedTuple):
     linked: int
 
 
-def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's general name, and whether its content is skipped."""
+@dataclass
+class _Named:
+    """An element with a listed name, which may be a wrapper of the page all the same."""
+
+    exact: bool  # a whole name is made of listed words, as in "sidebar" but not in "has-sidebar"
+    chars: int = 0  # text in it outside links
+    holds: set[str] = field(default_factory=set)  # which of article and main are in it
+
+    def wraps(self, page_chars: int, article_elsewhere: bool) -> bool:
+        """Whether the page's article is in it, so that its name must not decide."""
+        most = self.chars * 2 > page_chars and not article_elsewhere
+        return "main" in self.holds or (most and ("article" in self.holds or not self.exact))
+
+
+def _element(tag: str, attributes: str) -> tuple[str, bool, _Named | None]:
+    """A container's general name, whether its content is skipped, and its mark if its name is a listed one."""
     names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)} if attributes else {}
-    words = _PARTS.split(_CAMEL.sub(" ", " ".join(names.values())).lower())
-    skipped = tag in SKIPPED or (tag not in ("html", "body", "main", "article") and not SKIPPED_NAMES.isdisjoint(words))
-    skipped = skipped or (tag == "article" and not {"comment", "comments", "ad"}.isdisjoint(words))
+    tokens = [set(_PARTS.split(_CAMEL.sub(" ", t).lower())) - {""} for t in " ".join(names.values()).split()]
+    words = set().union(*tokens)
+    skipped = tag in SKIPPED or (tag == "article" and not {"comment", "comments", "ad"}.isdisjoint(words))
+    named = None
+    if tag not in ("html", "body", "main", "article") and not SKIPPED_NAMES.isdisjoint(words):
+        named = _Named(any(t and t <= SKIPPED_NAMES for t in tokens))
     classes = sorted(names.get("class", "").split())
-    return ".".join([tag, *(_DIGITS.sub("0", c) for c in classes)]), skipped or bool(attributes and _HIDDEN.search(attributes))
+    name = ".".join([tag, *(_DIGITS.sub("0", c) for c in classes)])
+    return name, skipped or bool(attributes and _HIDDEN.search(attributes)), named
 
 
 def _tag_at(parts: list[str], *tags: str) -> int | None:
@@ -63,17 +82,28 @@ def _tag_at(parts: list[str], *tags: str) -> int | None:
 
 
 def blocks(page: str | None) -> list[Block]:
-    """The text blocks of a page in order, without those that no article text can be in."""
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path and whether skipped
+    """The text blocks of a page in order, without those that no article text can be in.
+
+    An element with a listed name is left out, unless the page's article is in it: it
+    holds the main element, or most of the text outside links while no article stands
+    elsewhere. Without an article in it, its name must also say more than listed words.
+    """
+    found: list[tuple[Block, tuple[_Named, ...]]] = []
+    stack: list[tuple[str, str, bool, tuple[_Named, ...]]] = []  # tag, path, whether skipped, named elements around
     text: list[str] = []
     page, at, linked, in_link = page or "", 0, 0, False
+    page_chars, article_elsewhere = 0, False
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, page_chars
         line = " ".join("".join(text).split())
         if line:
-            found.append(Block(stack[-1][1] if stack else "", line, linked))
+            around = stack[-1][3] if stack else ()
+            found.append((Block(stack[-1][1] if stack else "", line, linked), around))
+            chars = max(0, len(line) - linked)
+            page_chars += chars
+            for element in around:
+                element.chars += chars
         text.clear()
         linked = 0
 
@@ -109,13 +139,18 @@ def blocks(page: str | None) -> list[Block]:
             close = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)
         elif tag not in VOID:
-            name, skipped = _element(tag, match[3] or match[6] or "")
-            above = stack[-1] if stack else ("", "", False)
+            name, skipped, named = _element(tag, match[3] or match[6] or "")
+            above = stack[-1] if stack else ("", "", False, ())
             if tag == "header":  # the heading of an article belongs to it, that of a site does not
-                skipped = _tag_at(above[1].split("/"), "article", "main") is None
-            stack.append((tag, f"{above[1]}/{name}", above[2] or skipped))
+                skipped, named = _tag_at(above[1].split("/"), "article", "main") is None, None
+            skipped = above[2] or skipped
+            if tag in ("article", "main") and not skipped:
+                article_elsewhere = article_elsewhere or not above[3]
+                for element in above[3]:
+                    element.holds.add(tag)
+            stack.append((tag, f"{above[1]}/{name}", skipped, (*above[3], named) if named else above[3]))
     end_block()
-    return found
+    return [block for block, around in found if all(e.wraps(page_chars, article_elsewhere) for e in around)]
 
 
 def container(path: str) -> str:

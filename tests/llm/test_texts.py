@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from barlake.llm import chat_windows, host_extraction, language_id, spot_signatures
+from barlake.llm import chat_windows, host_extraction, language_id, page_text, spot_signatures
 from barlake.llm.jobs import PIECE_FILE, tokenizer_path
 
 PAGE = """<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body class="has-sidebar"><nav><a href="/">Home</a></nav>
@@ -19,6 +19,20 @@ def test_main_texts(spark):
     assert host_extraction.main_texts(pages.limit(0)).count() == 0
 
 
+def test_wrappers_with_listed_names_keep_their_article():
+    def lines(body):
+        return [b.text for b in page_text.blocks(f"<html><body>{body}</body></html>")]
+
+    side = '<div class="sidebar">Side</div>'
+    assert lines(f'<div class="has-sidebar">{side}<article><p>One</p></article></div>') == ["One"]
+    assert lines(f'<div id="search-page">{side}<div class="text">One two three</div></div>') == ["One two three"]
+    assert lines(f'<div class="widget"><main>One</main></div>{side}') == ["One"]
+    # Named elements beside the article stay out, also when they are longer or hold teasers.
+    assert lines('<article>One</article><div class="comment-list">Long reply of a reader</div>') == ["One"]
+    assert lines('<div>One two three</div><div class="related-posts"><article>Other</article></div>') == ["One two three"]
+    assert lines('<div class="ad">Buy</div>') == []
+
+
 def test_languages(spark):
     samples = {"en": "the cat and the dog sat on that mat", "fr": "le chat et les chiens dans une maison"}
     rows = [(i, text, lang) for lang, text in samples.items() for i in range(5)]
