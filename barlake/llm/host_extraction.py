@@ -1,14 +1,17 @@
 """Extract main texts with the container paths that the pages of a host agree on.
 
 Every page scores its containers by the text in them that is not links. The scores are
-added up by host and generalised path (tags and classes, without numbers). A second
-pass takes from each page the text under its host's winning paths.
+added up by host and generalised path (tags and classes, without numbers), and texts that
+a host repeats from page to page are counted. A second pass takes from each page what is
+under its host's winning paths and all other text that is neither repeated nor links.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,8 @@ from barlake.llm.page_text import Block, blocks, container
 
 #: A path wins if it has this share of its host's votes, so a host has ten winners at most.
 WINNING_SHARE = 0.1
+#: A container's text belongs to the site if this share of the host's pages has it, and so many pages.
+REPEATED_SHARE, REPEATED_PAGES = 0.1, 3
 
 
 def host_of(url: Column) -> Column:
@@ -26,54 +31,101 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit(""))
 
 
-def container_scores(page: list[Block]) -> dict[str, float]:
-    """Each container's share of a page's text outside links."""
-    scores: dict[str, float] = defaultdict(float)
+def _digest(*texts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+class Part(NamedTuple):
+    """All blocks of a page in one container: their digest, and their characters outside and in links."""
+
+    digest: int
+    plain: int
+    linked: int
+
+
+def page_parts(page: list[Block]) -> dict[str, Part]:
+    """The containers of a page by path."""
+    held: dict[str, list[Block]] = defaultdict(list)
     for block in page:
-        scores[container(block.path)] += max(0, len(block.text) - block.linked)
-    total = sum(scores.values())
-    return {path: score / total for path, score in scores.items() if score}
+        held[container(block.path)].append(block)
+    return {
+        path: Part(
+            _digest(path, *(b.text for b in found)),
+            sum(max(0, len(b.text) - b.linked) for b in found),
+            sum(b.linked for b in found),
+        )
+        for path, found in held.items()
+    }
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """``host, paths``: the winning container paths of each host, from ``host, html``."""
+    """``host, paths, repeated``: winning container paths and digests of repeated containers, from ``host, html``."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes: dict[tuple[str, str], float] = defaultdict(float)
-            for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-                for path, score in container_scores(blocks(page.as_py())).items():
-                    votes[host, path] += score
+            rows = []
+            for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
+                page = blocks(html.as_py())
+                parts = page_parts(page)
+                total, whole = sum(p.plain for p in parts.values()), _digest(*(b.text for b in page))
+                rows += [(host, path, p.digest, p.plain / total, whole) for path, p in parts.items() if p.plain]
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            types = pa.string(), pa.string(), pa.int64(), pa.float64(), pa.int64()
             yield pa.record_batch(
-                [
-                    pa.array([h for h, _ in votes], pa.string()),
-                    pa.array([p for _, p in votes], pa.string()),
-                    pa.array(list(votes.values()), pa.float64()),
-                ],
-                names=["host", "path", "votes"],
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                names=["host", "path", "digest", "votes", "page"],
             )
 
     votes = stored(
         pages.select("host", "html")
-        .mapInArrow(vote, "host string, path string, votes double")
-        .groupBy("host", "path")
-        .agg(F.sum("votes").alias("votes")),
+        .mapInArrow(vote, "host string, path string, digest long, votes double, page long")
+        .groupBy("host", "path", "digest")
+        .agg(
+            F.sum("votes").alias("votes"),
+            F.count(F.lit(1)).alias("pages"),
+            (F.min("page") < F.max("page")).alias("differ"),  # copies of one page repeat its article too
+        ),
         "container-votes",
     )
-    hosts = votes.groupBy("host").agg((F.sum("votes") * WINNING_SHARE).alias("needed"))
-    winners = votes.join(hosts, "host").filter(F.col("votes") >= F.col("needed"))
-    return winners.groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    hosts = votes.groupBy("host").agg(F.sum("votes").alias("all_votes"))  # one vote for each page with text
+    winners = (
+        votes.groupBy("host", "path")
+        .agg(F.sum("votes").alias("votes"))
+        .join(hosts, "host")
+        .filter(F.col("votes") >= F.col("all_votes") * WINNING_SHARE)
+    )
+    repeated = (
+        votes.filter(F.col("differ") & (F.col("pages") >= REPEATED_PAGES))
+        .join(hosts, "host")
+        .filter(F.col("pages") >= F.col("all_votes") * REPEATED_SHARE)
+    )
+    both = winners.select("host", "path", F.lit(None).cast("long").alias("digest")).unionByName(
+        repeated.select("host", F.lit(None).cast("string").alias("path"), "digest")
+    )
+    return both.groupBy("host").agg(
+        F.sort_array(F.collect_list("path")).alias("paths"), F.sort_array(F.collect_list("digest")).alias("repeated")
+    )
 
 
-def text_under(page: list[Block], paths: list[str]) -> str:
-    """The blocks in the given containers, or in the page's own best one if it has none of them."""
-    chosen = set(paths)
-    found = [b.text for b in page if container(b.path) in chosen]
-    if not found and page:
-        scores = container_scores(page)
-        best = max(scores, key=lambda path: (scores[path], path), default="")
-        found = [b.text for b in page if container(b.path) == best]
-    return "\n".join(found)
+def text_under(page: list[Block], paths: list[str], repeated: list[int]) -> str:
+    """The article's blocks: from the first to the last one that belongs to it.
+
+    These are the blocks under a winning path, and those of other containers that the
+    host does not repeat and that are not mostly links. If there are none, the page's own
+    best container is taken.
+    """
+    parts, site = page_parts(page), set(repeated)
+    # Everything is under the body, so a winning body speaks only for the text directly in it.
+    above = tuple(f"{path}/" for path in paths if path.rsplit("/", 1)[-1].split(".")[0] not in ("", "html", "body"))
+    chosen = {
+        path
+        for path, part in parts.items()
+        if path in paths or path.startswith(above) or (part.digest not in site and part.plain >= part.linked)
+    }
+    if not chosen and parts:
+        chosen = {max(parts, key=lambda path: (parts[path].plain, path))}
+    places = [i for i, b in enumerate(page) if container(b.path) in chosen]
+    return "\n".join(b.text for b in page[places[0] : places[-1] + 1]) if places else ""
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -82,8 +134,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     ``text`` is the article without menus, headers, footers, sidebars, notices, adverts,
     forms and reader comments: one line per block, with character references decoded
     and white space as single spaces. It is empty for null or empty pages and for pages
-    without article text. ``n_chars`` counts its code points. Pages without a host vote
-    together. An empty table gives an empty result; other columns are not read.
+    without article text. Text of other containers is left out at the start and end of a
+    page if it is mostly links or if other pages of the host repeat it. ``n_chars`` counts
+    code points. Pages without a host vote together. An empty table gives an empty result; other columns are not read.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     # Stored, so that the optimizer sees whether the hosts are few enough to send to every task.
@@ -91,8 +144,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            winners = batch["paths"].to_pylist()
-            texts = [text_under(blocks(p.as_py()), w or []) for p, w in zip(batch["html"], winners, strict=True)]
+            known = zip(batch["html"], batch["paths"].to_pylist(), batch["repeated"].to_pylist(), strict=True)
+            texts = [text_under(blocks(page.as_py()), paths or [], repeated or []) for page, paths, repeated in known]
             yield pa.record_batch(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"],
@@ -100,6 +153,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     return (
         hosted.join(paths, "host", "left")
-        .select("page_id", "url", "html", "paths")
+        .select("page_id", "url", "html", "paths", "repeated")
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")
     )

@@ -19,6 +19,21 @@ def test_main_texts(spark):
     assert host_extraction.main_texts(pages.limit(0)).count() == 0
 
 
+def test_main_texts_keep_small_and_rare_containers(spark):
+    def html(body):
+        return f'<html><body><div class="logo">The site</div>{body}<div class="end">All rights reserved</div></body></html>'
+
+    usual = [f'<div class="content">{f"Text {i} " * 60}<div class="note">Note {i}</div></div>' for i in range(30)]
+    inner = '<div class="content"><div class="text">{}</div><table><tr><td>Cell</td></tr></table></div>'.format("Word " * 60)
+    rare = f'<div class="content">Lead</div><div class="story"><p>{"Tale " * 60}</p></div><div class="more">Last words</div>'
+    rows = [(i, "http://a.example/", html(body)) for i, body in enumerate([*usual, inner, rare])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n") for r in host_extraction.main_texts(pages).collect()}
+    assert all(found[i] == [" ".join([f"Text {i}"] * 60), f"Note {i}"] for i in range(30))
+    assert found[30] == [" ".join(["Word"] * 60), "Cell"]
+    assert found[31] == ["Lead", " ".join(["Tale"] * 60), "Last words"]
+
+
 def test_wrappers_with_listed_names_keep_their_article():
     def lines(body):
         return [b.text for b in page_text.blocks(f"<html><body>{body}</body></html>")]
