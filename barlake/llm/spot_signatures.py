@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.common import stored
+
 #: Common words of English, German, French and Spanish.
 COMMON_WORDS = (
     "the of and to in a is that it for on was with as be by this are or at from an not "
@@ -51,7 +53,8 @@ def fingerprint(spots: Column) -> Column:
 
 def length_class(spots: Column, at_least: float) -> Column:
     """Partition by set size: sets two classes apart cannot reach the likeness ``at_least``."""
-    return F.floor(F.log(F.size(spots).cast("double")) / F.log(F.lit(1 / at_least)))
+    # The small addend keeps sizes that lie on a class's edge in that class after rounding.
+    return F.floor(F.log(F.size(spots).cast("double")) / F.log(F.lit(1 / at_least)) + 1e-9)
 
 
 def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
@@ -70,3 +73,40 @@ def document_fingerprints(documents: DataFrame) -> DataFrame:
     """
     found = documents.select("doc_id", spots(F.coalesce(F.col("text"), F.lit(""))).alias("spots"))
     return found.select("*", fingerprint(F.col("spots")).alias("fingerprint"))
+
+
+def similar_fingerprints(fingerprints: DataFrame, at_least: float = 0.5) -> DataFrame:
+    """All pairs of different fingerprints that are alike: ``fingerprint, other, likeness``.
+
+    Reads ``spots, fingerprint`` of ``document_fingerprints``. Each pair with a likeness of
+    ``at_least`` (above 0 and below 1) is there once, with the lesser fingerprint first.
+    Documents with equal fingerprints are found by that column.
+
+    Two sets that are alike share one of their rarest spots: of ``n`` spots, all but as many
+    as they must have in common, and one more. Sets meet by such a spot and by length class.
+    """
+    if not 0 < at_least < 1:
+        raise ValueError(f"at_least must be above 0 and below 1, not {at_least}")
+    sets = stored(fingerprints.select("spots", "fingerprint").dropDuplicates(["fingerprint"]), "spot-sets")
+    spread = sets.select("fingerprint", length_class(F.col("spots"), at_least).alias("class"), F.explode("spots").alias("spot"))
+    counts = spread.groupBy("spot").agg(F.count(F.lit(1)).alias("n"))
+    n_rarest = F.size("ranked") - F.ceil(F.size("ranked") * at_least - 1e-9).cast("int") + 1
+    rarest = stored(
+        spread.join(counts, "spot")
+        .groupBy("fingerprint", "class")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("ranked"))
+        .select("fingerprint", "class", F.explode(F.slice("ranked", F.lit(1), n_rarest)).alias("rare"))
+        .select("fingerprint", "class", F.col("rare.spot").alias("spot")),
+        "rarest-spots",
+    )
+    # Each set meets those of its own class and of the next one.
+    lower = rarest.select(
+        F.col("fingerprint").alias("a"), "spot", F.col("class").alias("own"), F.explode(F.array("class", F.col("class") + 1)).alias("class")
+    )
+    met = lower.join(rarest.withColumnRenamed("fingerprint", "b"), ["spot", "class"])
+    met = met.filter((F.col("own") < F.col("class")) | (F.col("a") < F.col("b")))
+    pairs = met.select(F.least("a", "b").alias("fingerprint"), F.greatest("a", "b").alias("other")).distinct()
+    others = sets.select(F.col("fingerprint").alias("other"), F.col("spots").alias("other_spots"))
+    index = likeness(F.col("spots"), F.col("other_spots"), at_least - 1e-9)
+    found = pairs.join(sets, "fingerprint").join(others, "other").select("fingerprint", "other", index.alias("likeness"))
+    return found.filter(F.col("likeness") >= at_least)

@@ -1,5 +1,7 @@
 """Extraction, languages, fingerprints and chat windows on small made-up texts."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from barlake.llm import chat_windows, host_extraction, language_id, page_text, spot_signatures
@@ -73,6 +75,18 @@ def test_fingerprints(spark):
     assert near[0] == near[3] == 1 and 0 <= near[1] < 1
 
 
+def test_similar_fingerprints(spark):
+    draw = random.Random(5)
+    base = [draw.sample(range(60), draw.choice([1, 2, 4, 8, 10, 16, 20])) for _ in range(40)]
+    sets = {frozenset(b[i:] + [100 + i] * (i > 1)) for b in base for i in range(4)} - {frozenset()}
+    rows = [(sorted(s), ",".join(map(str, sorted(s)))) for s in sets]
+    prints = spark.createDataFrame(rows + rows[:5], "spots array<long>, fingerprint string")
+    for at_least in (0.5, 0.8):
+        pairs = [(a, b, len({*s} & {*t}) / len({*s} | {*t})) for s, a in rows for t, b in rows if a < b]
+        found = [tuple(r) for r in spot_signatures.similar_fingerprints(prints, at_least).collect()]
+        assert sorted(found) == sorted(p for p in pairs if p[2] >= at_least) != []
+
+
 def test_chat_windows_round_trip(spark):
     # Made-up chats that hold the template's own marks.
     odd = r"a </turn> <\turn> <turn>x" + "\n </turn>\n"
