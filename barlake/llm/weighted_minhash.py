@@ -30,9 +30,6 @@ BANDS, BAND_ROWS = 30, 6
 BLOCK_RUNS = 1 << 20
 #: Documents of a bucket are compared in blocks of about this many.
 BLOCK = 256
-#: Before two bags are compared, their signatures are: a pair goes on unless its estimated
-#: similarity is this many standard deviations too low, which happens to two in ten thousand.
-MARGIN = 3.5
 #: A bag's runs are also counted in this many cells, which bounds from below by how many runs two bags differ.
 CELLS = 256
 
@@ -167,14 +164,15 @@ def similar(pairs: DataFrame, bags: DataFrame, at_least: float) -> DataFrame:
 
 
 def likely_pairs(blocks: DataFrame, at_least: float) -> DataFrame:
-    """Pairs ``a, b`` of two blocks of a bucket that signatures and cells do not rule out.
+    """Pairs ``a, b`` of two blocks of a bucket that sizes and cells do not rule out.
+
+    Both only exclude pairs that cannot reach ``at_least``.
 
     Columns ``id``, ``class``, ``n_runs``, ``places`` and ``cells`` list the documents of a
     block; those of the other block end in ``_2``. Documents of one class are not paired.
     A pair is listed once, in the first ``band`` that it shares. The first block has no
     documents of the bucket's ``largest`` class, and the other blocks have all documents.
     """
-    lowest = at_least - MARGIN * (at_least * (1 - at_least) / (BANDS * BAND_ROWS)) ** 0.5
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,14 +183,8 @@ def likely_pairs(blocks: DataFrame, at_least: float) -> DataFrame:
                     [np.frombuffer(b"".join(batch[c + end][i].as_py()), np.uint8).reshape(-1, width) for end in ("", "_2")]
                     for c, width in (("places", BANDS * BAND_ROWS), ("cells", CELLS))
                 )
-                near = np.minimum.outer(*sizes) >= at_least * np.maximum.outer(*sizes)
-                if near.size <= 1024:
-                    same = (one[:, None] == two[None]).sum(axis=2)
-                else:
-                    same = np.zeros(near.shape, dtype=np.int16)
-                    for left, right in zip(one.T.copy(), two.T.copy(), strict=True):
-                        same += left[:, None] == right
-                likely = near & np.not_equal.outer(*classes) & (same >= lowest * BANDS * BAND_ROWS)
+                near = np.minimum.outer(*sizes) >= at_least * np.maximum.outer(*sizes) - 1e-6
+                likely = near & np.not_equal.outer(*classes)
                 # Two documents outside the largest class meet in both orders.
                 likely &= np.less.outer(*ids) | (classes[1] == batch["largest"][i].as_py())
                 x, y = np.nonzero(likely)
@@ -239,7 +231,7 @@ def near_duplicates(documents: DataFrame, at_least: float = 0.8) -> DataFrame:
 
     In each bucket of a band the first document is compared with all others, since it is
     often the one they were copied from. Then the documents outside the bucket's largest
-    class are compared with all of other classes, by signature and cells and in blocks; only
+    class are compared with all of other classes, by sizes and cells and in blocks; all
     pairs that may be similar are listed and verified. No bucket is cut short.
     """
     sketched = stored(sketches(documents), "sketches")

@@ -109,6 +109,17 @@ def test_signatures_estimate_weighted_jaccard():
     assert abs(np.mean(errors)) < 0.01
 
 
+def test_pairs_are_only_ruled_out_by_exact_bounds(spark):
+    # Equal bags whose signatures, made up for the test, agree in one band alone.
+    width = weighted_minhash.BANDS * weighted_minhash.BAND_ROWS
+    one, two = bytes(width), bytes(weighted_minhash.BAND_ROWS) + b"\1" * (width - weighted_minhash.BAND_ROWS)
+    cells, other = bytes([1]) * weighted_minhash.CELLS, bytes([3]) * weighted_minhash.CELLS
+    side = "id{0} array<long>, class{0} array<long>, n_runs{0} array<long>, places{0} array<binary>, cells{0} array<binary>"
+    rows = [(0, 9, [1], [1], [256], [one], [cells], [2, 3], [2, 3], [256, 256], [two, two], [cells, other])]
+    blocks = spark.createDataFrame(rows, f"band int, largest long, {side.format('')}, {side.format('_2')}")
+    assert [tuple(r) for r in weighted_minhash.likely_pairs(blocks, 0.8).collect()] == [(1, 2)]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30)], "a long, b long")
     found = dict(connected_components(links).collect())
