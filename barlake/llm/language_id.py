@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from barlake.llm.common import stored
 
 UNKNOWN = "und"
-#: Pieces of more characters are left out of the vocabulary; shorter ones spell them.
-MAX_PIECE = 6
 #: Probability of a character that no piece covers, the same in every language.
 UNCOVERED = 1e-7
 #: Expected count added to each piece, so a piece unseen in a language stays possible.
@@ -42,9 +40,10 @@ _LETTER = regex.compile(r"\p{L}")
 
 @dataclass
 class Pieces:
-    """A vocabulary as sorted hashes; ``rank`` orders the rows of probability tables."""
+    """A vocabulary as sorted hashes, in the order of the rows of probability tables."""
 
     hashes: np.ndarray
+    longest: int  # characters of the longest piece
 
     @classmethod
     def read(cls, vocabulary_file: str) -> Pieces:
@@ -54,7 +53,7 @@ class Pieces:
             for i in range(model.get_piece_size())
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
         }
-        return cls(np.unique([_hash(t) for t in texts if len(t) <= MAX_PIECE]))
+        return cls(np.unique([_hash(t) for t in texts]), max(map(len, texts)))
 
     def __len__(self) -> int:
         return len(self.hashes)
@@ -86,13 +85,24 @@ class Lattice:
         joined = _codes("".join([words[i] for i in self.order]))
         self.starts = np.cumsum(self.sizes) - self.sizes
         ends = np.repeat(self.starts + self.sizes, self.sizes)
-        none, at = len(pieces), np.arange(len(joined))
+        none, at = len(pieces), np.arange(len(joined))  # at: where a piece of k + 1 characters has room
         self.piece, value = [], np.zeros(len(joined), dtype=np.uint64)
         with np.errstate(over="ignore"):
-            for k in range(MAX_PIECE):
-                value[: len(joined) - k] = value[: len(joined) - k] * _BASE + joined[k:]
-                row = np.minimum(np.searchsorted(pieces.hashes, value), none - 1)
-                self.piece.append(np.where((pieces.hashes[row] == value) & (at + k < ends), row, none))
+            for k in range(min(pieces.longest, int(self.sizes.max(initial=0)))):
+                at = at[at + k < ends[at]]
+                value[at] = value[at] * _BASE + joined[at + k]
+                row = np.minimum(np.searchsorted(pieces.hashes, value[at]), none - 1)
+                self.piece.append(np.full(len(joined), none))
+                self.piece[k][at] = np.where(pieces.hashes[row] == value[at], row, none)
+        self.none = none
+
+    def _pieces(self, k: int, at: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the places ``at`` start a piece of ``k + 1`` characters, its row and its probabilities."""
+        row = self.piece[k][at]
+        if k == 0:  # a single character is always possible
+            return np.arange(len(at)), row, np.maximum(table[row], UNCOVERED)
+        found = np.flatnonzero(row != self.none)
+        return found, row[found], table[row[found]]
 
     def forward(self, table: np.ndarray) -> np.ndarray:
         """Summed probability of all segmentations of each prefix, by ``[character, word, language]``."""
@@ -101,9 +111,9 @@ class Lattice:
         total[0] = 1
         for end in range(1, longest + 1):
             n = int(np.searchsorted(-self.sizes, -end, side="right"))  # words that reach this far
-            for k in range(min(end, MAX_PIECE)):
-                found = table[self.piece[k][self.starts[:n] + end - k - 1]]
-                total[end, :n] += total[end - k - 1, :n] * (np.maximum(found, UNCOVERED) if k == 0 else found)
+            for k in range(min(end, len(self.piece))):
+                word, _, p = self._pieces(k, self.starts[:n] + end - k - 1, table)
+                total[end, word] += total[end - k - 1, word] * p
         return total
 
     def log_scores(self, table: np.ndarray) -> np.ndarray:
@@ -122,12 +132,11 @@ class Lattice:
         counts = np.zeros_like(table)
         for start in range(len(ahead) - 2, -1, -1):
             n = int(np.searchsorted(-self.sizes, -start, side="left"))  # words longer than start
-            for k in range(min(MAX_PIECE, len(ahead) - 1 - start)):
-                row = self.piece[k][self.starts[:n] + start]
-                p = table[row]
-                step = (np.maximum(p, UNCOVERED) if k == 0 else p) * behind[start + k + 1, :n]
-                behind[start, :n] += step
-                np.add.at(counts, row, step * ahead[start, :n])
+            for k in range(min(len(self.piece), len(ahead) - 1 - start)):
+                word, row, p = self._pieces(k, self.starts[:n] + start, table)
+                step = p * behind[start + k + 1, word]
+                behind[start, word] += step
+                np.add.at(counts, row, step * ahead[start, word])
         return counts
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from barlake.llm import chat_windows, host_extraction, language_id, page_text, spot_signatures
@@ -64,6 +65,23 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_id.identify(documents, unlearned).collect()} == {"und"}
 
 
+def test_word_probability_sums_over_all_pieces():
+    pieces = language_id.Pieces.read(tokenizer_path(PIECE_FILE))
+    table = np.random.default_rng(3).random((len(pieces) + 1, 1))
+    table[-1] = 0
+    rows = {int(h): i for i, h in enumerate(pieces.hashes)}
+
+    def total(word):
+        ends = range(1, len(word) + 1)
+        starts = [(table[rows.get(int(language_id._hash(word[:e])), -1), 0], word[e:], e) for e in ends]
+        return sum((max(p, language_id.UNCOVERED) if e == 1 else p) * total(rest) for p, rest, e in starts if p or e == 1) if word else 1
+
+    words = ["▁international", "▁government", "▁a", "▁zqx"]
+    scores = language_id.Lattice(words, pieces).log_scores(table)
+    assert np.allclose(scores[:, 0], [np.log(total(w)) for w in words])
+    assert int(language_id._hash("▁government")) in rows
+
+
 def test_fingerprints(spark):
     texts = ["the cat sat on a mat", "the cat sat on a mat", "the cat sat on a rug", "", None, "***"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
