@@ -11,8 +11,8 @@ import numpy as np
 
 Pattern = tuple[tuple[int, ...], int]
 
-#: About this many three-length patterns are tried.
-MAX_TRIPLES = 24_000
+#: Up to about this many three-length patterns are tried: all that fill 2,048 tokens, and an even share for longer sequences.
+MAX_TRIPLES = 350_000
 #: Steps of the multiplicative updates that fit the repeat counts.
 STEPS = 200
 
@@ -21,12 +21,13 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
     """Patterns of one to three lengths that fill a sequence exactly, padded with 0.
 
     ``histogram[l]`` counts the pieces of length ``l``; its last index is the sequence
-    length. Of the three-length patterns an even share is taken in which every length occurs.
+    length. All three-length patterns are taken up to ``MAX_TRIPLES``, else an even
+    share of them. The shorter patterns are always all taken, so every length can occur.
     """
     full = len(histogram) - 1
     a, b = np.meshgrid(np.arange(full + 1), np.arange(full + 1), indexing="ij")
     c = full - a - b
-    stride = max(1, full * full // 12 // MAX_TRIPLES)
+    stride = -(-full * full // 12 // MAX_TRIPLES) | 1  # an even one would leave out every other smallest length
     kept = (a >= b) & (b >= c) & (c >= 0) & ((c == 0) | ((a - b) % stride == 0))
     found = np.stack([a[kept], b[kept], c[kept]], axis=1)
     present = histogram > 0

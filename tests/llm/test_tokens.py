@@ -91,6 +91,15 @@ def test_plans_use_every_piece_once(n):
     assert sequences <= 1.02 * (histogram * np.arange(129)).sum() / 128 + 2
 
 
+def test_all_patterns_of_three_lengths_are_tried():
+    found = length_patterns.full_patterns(np.ones(2049, dtype=int))
+    triples = found[found[:, 2] > 0]
+    assert (found.sum(axis=1) == 2048).all() and len(np.unique(triples, axis=0)) == round(2048**2 / 12)
+    assert set(triples[:, 2]) == set(range(1, 683))
+    longer = length_patterns.full_patterns(np.ones(4097, dtype=int))
+    assert set(longer.ravel()) == set(range(4097)) and {x % 2 for x in longer[longer[:, 2] > 0][:, 2]} == {0, 1}
+
+
 def test_subset_counts_reach_the_nearest_sum():
     rng = random.Random(8)
     for _ in range(60):
