@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import (
+    benchmark_spans,
     budget_mix,
     chunk_dedup,
     host_extraction,
@@ -76,3 +77,16 @@ def languages(spark: SparkSession, tables_dir: str, tokenizers: str | None = Non
     held_out = language_id.held_out(F.col("doc_id"))
     model = language_id.learn(documents.filter(~held_out), tokenizer_path(PIECE_FILE, tokenizers))
     return language_id.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is in benchmark items too, and a digest of those items' ids."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return benchmark_spans.benchmark_spans(_documents(spark, tables_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import xxhash
 
@@ -32,3 +34,17 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
         for i in range(n):
             total = total * _BASE + hashes[i : i + len(total)]
     return mixed(total)
+
+
+def text_blocks(texts: Iterable[list[bytes]], words: int = 1 << 18) -> Iterator[list[list[bytes]]]:
+    """Texts, each a list of words, in blocks of about ``words`` words; a longer text is its own block."""
+    block: list[list[bytes]] = []
+    n = 0
+    for text in texts:
+        if block and n + len(text) > words:
+            yield block
+            block, n = [], 0
+        block.append(text)
+        n += len(text)
+    if block:
+        yield block
