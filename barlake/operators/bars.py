@@ -131,6 +131,23 @@ def daily_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def daily_summary(bars: DataFrame, *apart: str) -> DataFrame:
+    """One row per ticker and date, and per value of the columns ``apart``: boundary bars, range, volume, rows."""
+    rows = bars.where(F.col("date").isNotNull()).withColumn("bars", F.lit(1).cast("long"))
+    rows = rows.withColumns({"first_dt": F.col("date_time"), "last_dt": F.col("date_time"), "first_open": F.col("open"), "last_close": F.col("close")})
+    return combined_days(timed(rows), "ticker", "date", *apart)
+
+
+def combined_days(days: DataFrame, *keys: str) -> DataFrame:
+    """Summaries of the same ``keys`` as one; the boundary rule holds over all of them."""
+    (first, _), (_, last) = first_last_aggs("first_dt", first="first_open", last="last_close"), first_last_aggs("last_dt", first="first_open", last="last_close")
+    return (
+        days.groupBy(*keys)
+        .agg(first, last, F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"), F.sum("bars").alias("bars"))
+        .select(*keys, *unpack_first_last(), "high", "low", "volume", "bars")
+    )
+
+
 def daily_returns(bars: DataFrame) -> DataFrame:
     """Every ticker's percent change from first open to last close on each trading date."""
     return boundary_summary(bars, keys=("ticker", "date")).withColumn(

@@ -70,10 +70,10 @@ def unprocessed_batches(landed_files: DataFrame, ledger: DataFrame) -> DataFrame
 
 
 def neighbour_graph(dates: DataFrame, skip_days: DataFrame) -> DataFrame:
-    """For each date ``d``, the dates it allows next: ``(d, batch_date)`` rows.
+    """For each date ``d``, the dates it allows next: ``(d, allowed, batch_date)`` rows.
 
-    The next and previous business day of ``d``; one that is a skip date
-    moves forward to the first weekday that is not.
+    ``allowed`` is the next or previous business day of ``d``; one that is a skip date
+    moves forward to the first weekday that is not, ``batch_date``.
     """
     skips = skip_set(skip_days)
     neighbours = dates.select(
@@ -86,7 +86,7 @@ def neighbour_graph(dates: DataFrame, skip_days: DataFrame) -> DataFrame:
         "d", "allowed", F.explode(F.sequence("allowed", F.date_add("allowed", horizon))).alias("day")
     ).where(F.weekday("day") < 5)
     open_days = days.join(F.broadcast(skips), days["day"] == skips["skip_date"], "left_anti")
-    return open_days.groupBy("d", "allowed").agg(F.min("day").alias("batch_date")).select("d", "batch_date")
+    return open_days.groupBy("d", "allowed").agg(F.min("day").alias("batch_date"))
 
 
 def processed_dates(ledger: DataFrame) -> DataFrame:

@@ -253,10 +253,19 @@ def all_frames_leaderboard(bars: DataFrame, target_date, num_of_stocks: int | No
     The bars are summarised by ticker and day once; each frame then takes a ticker's first
     and last bar from its own days. A frame with an empty window contributes no rows.
     """
+    t = _as_date(target_date)
+    start = min(frame_start(t, f, history_start) for f in TIME_FRAMES)
+    return leaderboard_of_days(
+        boundary_summary(date_window(bars, start, t), keys=("ticker", "date")), t, num_of_stocks, history_start)
+
+
+def leaderboard_of_days(daily: DataFrame, target_date, num_of_stocks: int | None = 10,
+                        history_start=HISTORY_START) -> DataFrame:
+    """Top N of each of the six time frames from daily summaries, which have each ticker's first and last bar."""
     n = resolve_n(num_of_stocks)
     t = _as_date(target_date)
     starts = {f: frame_start(t, f, history_start) for f in TIME_FRAMES}
-    daily = boundary_summary(date_window(bars, min(starts.values()), t), keys=("ticker", "date"))
+    daily = daily.where(F.col("date").between(F.lit(min(starts.values())), F.lit(t)))
     first, last = F.struct("first_dt", "first_open"), F.struct("last_dt", "last_close")
     per_ticker = daily.groupBy("ticker").agg(*[
         F.struct(

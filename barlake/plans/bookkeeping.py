@@ -219,7 +219,10 @@ def coverage_merge(spark: SparkSession, tables_dir: str, batch: str = DEFAULT_BA
     """
     rows = rec.batch_rows(_t(spark, tables_dir, "bar_rows"), batch)
     store = BarStore(spark, store_root or new_job_dir(spark, "coverage-merge"))
-    store.seed(runs=_t(spark, tables_dir, "load_runs"), coverage=_t(spark, tables_dir, "ticker_coverage"))
+    if store.committed_run_id() is None:
+        runs = _t(spark, tables_dir, "load_runs")
+        store.write_coverage(_t(spark, tables_dir, "ticker_coverage"), rec.next_run_id(runs).first()["run_id"] - 1)
+        store.append_run(runs)
     current = store.coverage()
     next_id = rec.next_run_id(store.runs()).first()["run_id"]
     merged = rec.merge_coverage(current, rec.batch_bounds(rows), clock)

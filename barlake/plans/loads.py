@@ -36,7 +36,7 @@ from barlake.operators.ranking import resolve_n
 from barlake.schemas import LOAD_STATUS, RUN_LOG
 from barlake.session import new_job_dir, prepare_session
 from barlake.sources.landing import landed_rows
-from barlake.sources.store import BarStore
+from barlake.sources.store import BarStore, days_by_run
 from barlake.sources.tables import read_table, table_path
 
 HISTORICAL_BATCH = "stocks_historical_to_2025_01_31"
@@ -111,7 +111,7 @@ class LoadResult:
     run_id: int
 
 
-def _status_row(spark: SparkSession, run_id: int, batch: str, mode: str, rejected: int,
+def status_row(spark: SparkSession, run_id: int, batch: str, mode: str, rejected: int,
                 written: int, skip_writing: bool) -> DataFrame:
     row = (run_id, batch, SKIPPED if skip_writing else mode, int(rejected), int(written), bool(skip_writing))
     return spark.createDataFrame([row], LOAD_STATUS)
@@ -123,7 +123,7 @@ def _sorted_list(status: DataFrame, label: str) -> F.Column:
     return F.sort_array(F.collect_list(F.when(F.col("status") == label, F.col("ticker"))))
 
 
-def _run_row(status: DataFrame, run_id: int, clock, skip_writing: bool) -> DataFrame:
+def run_row(status: DataFrame, run_id: int, clock, skip_writing: bool) -> DataFrame:
     """The run log row of a later run: missing, new and updated tickers, sorted."""
     return status.agg(
         _sorted_list(status, "missing").alias("missing_tickers"),
@@ -152,11 +152,13 @@ def _next_run_id(store: BarStore) -> int:
     return rec.next_run_id(store.runs()).first()["run_id"]
 
 
-def _stamp(store: BarStore, clock) -> dt.datetime:
+def run_stamp(store: BarStore, clock) -> dt.datetime:
     """When a run is logged: never before the last logged run, since the newest run is found by time."""
-    clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    clock = clock or dt.datetime.now(dt.timezone.utc)
+    # A time without a zone is the driver's local time, as Spark takes and gives it.
     last = store.runs().agg(F.max("run_timestamp")).first()[0]
-    return clock if last is None else max(clock, last + dt.timedelta(milliseconds=1))
+    later = None if last is None else last + dt.timedelta(milliseconds=1)
+    return clock if later is None or later.astimezone() <= clock.astimezone() else later
 
 
 def _require_rows(rows: DataFrame, batch: str) -> None:
@@ -175,7 +177,7 @@ def first_load(store: BarStore, rows: DataFrame, clock=None, batch: str = "") ->
     if store.committed_run_id() is not None or store.base_paths:
         raise ValueError(f"the store {store.root} is not empty; load further batches with load_batch")
     _require_rows(rows, batch)
-    clock = _stamp(store, clock)
+    clock = run_stamp(store, clock)
     rows = rows.persist()
     rejected = rows.where(F.col("date_time").isNull()).count()
     keys = rec.timed_rows(rows).dropDuplicates(rec.KEY)
@@ -185,7 +187,7 @@ def first_load(store: BarStore, rows: DataFrame, clock=None, batch: str = "") ->
     store.write_coverage(coverage, 0)
     tickers = store.coverage(0).select("ticker", "row_count", "oldest_date", "latest_date")
     written = tickers.agg(F.sum("row_count")).first()[0] or 0
-    status = _status_row(spark, 0, batch, "overwrite", rejected, written, written == 0)
+    status = status_row(spark, 0, batch, "overwrite", rejected, written, written == 0)
     store.write_status(status)
     store.append_run(_first_run_row(tickers, clock))
     rows.unpersist()
@@ -203,7 +205,7 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
         raise ValueError("admit must be 'rows' or 'range'")
     spark = rows.sparkSession
     _require_rows(rows, batch)
-    clock = _stamp(store, clock)
+    clock = run_stamp(store, clock)
     rows = rows.persist()
     rejected = rows.where(F.col("date_time").isNull()).count()
     timed = rec.timed_rows(rows)
@@ -259,10 +261,13 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
             mode = "overwrite"
         already = stored.where(own).select(*rec.KEY)
         store.write_bars(rec.to_store_layout(written.join(already, rec.KEY, "left_anti")), run_id)
+    if store.layout().has_days:
+        loaded = rec.to_store_layout(written).withColumn("run_id", F.lit(run_id).cast("int"))
+        store.write_days(days_by_run(loaded), store.bars_path)
     store.write_coverage(rec.merge_coverage(coverage, stats, clock), run_id)
-    status = _status_row(spark, run_id, batch, mode, rejected, total, skip_writing)
+    status = status_row(spark, run_id, batch, mode, rejected, total, skip_writing)
     store.write_status(status)
-    store.append_run(_run_row(tickers, run_id, clock, skip_writing))
+    store.append_run(run_row(tickers, run_id, clock, skip_writing))
     rows.unpersist()
     return LoadResult(tickers, status, run_id)
 
@@ -276,9 +281,10 @@ def existing_store(spark: SparkSession, tables_dir: str, store_root: str | None)
     store = BarStore(spark, store_root or new_job_dir(spark, "store"))
     if store.committed_run_id() is None:
         runs, bars = read_table(spark, tables_dir, "load_runs"), table_path(tables_dir, "price_bars")
+        latest = rec.next_run_id(runs).first()["run_id"] - 1
         if bars not in store.base_paths:
-            store.attach([bars])
-        store.write_coverage(read_table(spark, tables_dir, "ticker_coverage"), rec.next_run_id(runs).first()["run_id"] - 1)
+            store.attach([bars], latest)
+        store.write_coverage(read_table(spark, tables_dir, "ticker_coverage"), latest)
         store.append_run(runs)
     return store
 
@@ -401,9 +407,11 @@ def store_compaction(spark: SparkSession, tables_dir: str, store_root: str | Non
     prepare_session(spark)
     store = existing_store(spark, tables_dir, store_root)
     compacted = compact_bars(store.bars())
-    new_dir = f"{store.root}/bars-compacted-{store.committed_run_id()}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    new_dir = store.new_folder("bars")
     store.write_bars(compacted, run_id=None, mode="errorifexists", bars_dir=new_dir)
-    store.switch_bars(new_dir, [])
+    if store.layout().has_days:
+        store.write_days(days_by_run(compacted), new_dir)
+    store.switch_bars(new_dir)
     return store.bars().select(*rec.BAR_COLUMNS)
 
 
@@ -430,7 +438,7 @@ def load_sequence(store: BarStore, raw: DataFrame, sequence: list[tuple[int, str
     order after the bars are written. Returns ``seq, batch, rows_written``.
     """
     spark = raw.sparkSession
-    clock = _stamp(store, clock)
+    clock = run_stamp(store, clock)
     order = spark.createDataFrame(sequence, "seq int, batch string")
     if not sequence:
         return order.withColumn("rows_written", F.lit(0).cast("long"))

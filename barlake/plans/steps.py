@@ -21,7 +21,7 @@ from barlake.operators import batches as batch_ops
 from barlake.operators import profile as profile_ops
 from barlake.operators import reconcile as rec
 from barlake.operators.ranking import resolve_n, top_n
-from barlake.plans.loads import HISTORICAL_BATCH, _first_run_row, _run_row, existing_store
+from barlake.plans.loads import HISTORICAL_BATCH, _first_run_row, existing_store, run_row
 from barlake.schemas import BAR_COLUMNS, DEFAULT_BAR_COLUMNS
 from barlake.session import new_job_dir, prepare_session
 from barlake.sources.store import BarStore
@@ -136,8 +136,13 @@ def _batch_rows(spark, tables_dir, batch):
 
 def initial_load_write(spark: SparkSession, tables_dir: str, batch: str = HISTORICAL_BATCH,
                        store_root: str | None = None) -> DataFrame:
-    """Replace the whole bar store with one row per key of a batch; returns the stored bars."""
+    """Fill an empty bar store with one row per key of a batch; returns the stored bars.
+
+    A store that has bars or a logged run is refused and stays as it is.
+    """
     store = BarStore(spark, store_root or new_job_dir(spark, "store"))
+    if store.committed_run_id() is not None or not store.bars().isEmpty():
+        raise ValueError(f"the store {store.root} is not empty")
     keys = rec.timed_rows(_batch_rows(spark, tables_dir, batch)).dropDuplicates(rec.KEY)
     store.write_bars(rec.to_store_layout(keys), 0, mode="overwrite")
     return store.bars().select(*BAR_COLUMNS)
@@ -178,13 +183,17 @@ def run_log_first(spark: SparkSession, tables_dir: str, batch: str = HISTORICAL_
 
 def run_log_append(spark: SparkSession, tables_dir: str, batch: str = BATCH, clock=CLOCK,
                    store_root: str | None = None) -> DataFrame:
-    """Record a later run: missing, new and updated tickers of a batch and the skip flag."""
+    """Record a later run: missing, new and updated tickers of a batch and the skip flag.
+
+    A store without a run log takes over the given one first; a kept log only grows by the run.
+    """
     store = BarStore(spark, store_root or new_job_dir(spark, "store"))
-    store.seed(runs=_t(spark, tables_dir, "load_runs"))
+    if store.committed_run_id() is None:
+        store.append_run(_t(spark, tables_dir, "load_runs"))
     run_id = rec.next_run_id(store.runs()).first()["run_id"]
     status = rec.classify_tickers(_batch_rows(spark, tables_dir, batch), _t(spark, tables_dir, "ticker_coverage"))
     skip = status.where(F.col("status").isin("new", "update")).isEmpty()
-    store.append_run(_run_row(status, run_id, clock, skip))
+    store.append_run(run_row(status, run_id, clock, skip))
     return store.runs().where(F.col("run_id") == run_id)
 
 
@@ -277,11 +286,11 @@ def common_tickers(spark: SparkSession, tables_dir: str, batch: str = BATCH) ->
 
 
 def skip_roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each neighbour date of a processed date with the date it rolls forward to past skip dates."""
+    """Each business day next to a processed date, and the date it rolls forward to past skip dates."""
     ledger = _t(spark, tables_dir, "processed_batches")
     dates = batch_ops.processed_dates(ledger).distinct()
     graph = batch_ops.neighbour_graph(dates, _t(spark, tables_dir, "skip_days"))
-    return graph.select("batch_date").distinct().withColumnRenamed("batch_date", "allowed_date")
+    return graph.select(F.col("allowed").alias("business_date"), F.col("batch_date").alias("allowed_date")).distinct()
 
 
 def adjacent_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,22 @@ RUN_LOG = StructType(
     ]
 )
 
+# A daily summary of bars.
+DAYS = StructType(
+    [
+        StructField("ticker", StringType()),
+        StructField("date", DateType()),
+        StructField("first_dt", TimestampType()),
+        StructField("last_dt", TimestampType()),
+        StructField("first_open", DoubleType()),
+        StructField("last_close", DoubleType()),
+        StructField("high", DoubleType()),
+        StructField("low", DoubleType()),
+        StructField("volume", LongType()),
+        StructField("bars", LongType()),
+    ]
+)
+
 # How one load run went.
 LOAD_STATUS = StructType(
     [

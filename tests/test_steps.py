@@ -1,8 +1,11 @@
 """Single-step jobs against DuckDB, and key-only checks where the surviving copy is open."""
 
+import datetime as dt
+
 import pytest
 
 from barlake.plans import audits, bookkeeping, loads, reports, steps
+from barlake.sources.store import BarStore
 from tests.oracle import assert_same, data_dir, duck
 
 SUMMARY = reports.PERIOD_SUMMARY_SQL.format(start="2025-01-01", end="2025-01-31")
@@ -64,7 +67,41 @@ def test_skip_roll_forward_moves_past_skips(spark):
     rows = steps.skip_roll_forward(spark, data_dir("sf0.01")).collect()
     skips = {r[0] for r in duck(data_dir("sf0.01")).execute(
         "SELECT TRY_CAST(skip_date AS DATE) FROM skip_days").fetchall()}
-    assert rows and all(r["allowed_date"].weekday() < 5 and r["allowed_date"] not in skips for r in rows)
+    days = steps.adjacent_business_days(spark, data_dir("sf0.01")).collect()
+    assert {r["business_date"] for r in rows} == {r["allowed_date"] for r in days}
+    for r in rows:
+        day = r["business_date"]
+        while day.weekday() > 4 or day in skips:
+            day += dt.timedelta(days=1)
+        assert r["allowed_date"] == day
+
+
+def test_steps_on_a_kept_store(spark, scratch_dir):
+    tables = data_dir("odd")
+    log, filled, merged = (f"{scratch_dir}/{name}" for name in ("log", "filled", "merged"))
+    (first,), (second,) = (steps.run_log_append(spark, tables, store_root=log).collect() for _ in range(2))
+    assert second.run_id == first.run_id + 1
+    assert BarStore(spark, log).runs().count() == duck(tables).execute("SELECT count(*) + 2 FROM load_runs").fetchone()[0]
+    stored = steps.initial_load_write(spark, tables, store_root=filled).count()
+    with pytest.raises(ValueError, match="not empty"):
+        steps.initial_load_write(spark, tables, store_root=filled)
+    assert BarStore(spark, filled).bars().count() == stored
+    once, again = (sorted(bookkeeping.coverage_merge(spark, tables, store_root=merged).collect()) for _ in range(2))
+    assert once == again
+
+
+def test_first_coverage_and_run_of_a_batch(spark):
+    tables = data_dir("odd")
+    con, rows = duck(tables), loads.with_batch_rows("(SELECT * FROM bar_rows_batch WHERE date IS NOT NULL)", loads.HISTORICAL_BATCH)
+    stats = "SELECT ticker, count(DISTINCT date), min(date), max(date) FROM " + rows + " GROUP BY ticker"
+    assert_same(steps.coverage_init(spark, tables).drop("last_update_date"), con, stats)
+    (run,) = steps.run_log_first(spark, tables).collect()
+    assert run.run_id == 0 and run.entry_ticker_list == sorted(r[0] for r in con.execute(stats).fetchall())
+    coverage = {r[0]: r for r in con.execute("SELECT ticker, oldest_date, latest_date FROM ticker_coverage").fetchall()}
+    batch = loads.with_batch_rows("SELECT ticker, min(date), max(date) FROM bar_rows_batch WHERE date IS NOT NULL GROUP BY ticker", "stocks_2025_02_03")
+    current = {t for t, lo, hi in con.execute(batch).fetchall() if t in coverage and coverage[t][1] <= lo and hi <= coverage[t][2]}
+    left = {r.ticker for r in steps.drop_current_tickers(spark, tables).select("ticker").distinct().collect()}
+    assert left and not left & current
 
 
 def test_sorted_bars_keeps_every_row_in_order(spark):
