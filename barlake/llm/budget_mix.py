@@ -9,15 +9,22 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.common import numbered, stored, word_count
+from barlake.llm.common import broadcast_if_small, bucket_of, numbered, stored, word_count
 
 #: The knapsack settles about this many words of each source; proportional shares settle the rest.
 KNAPSACK_WORDS = 1 << 16
 #: Documents of one source and length are numbered in this many hash buckets.
 BUCKETS = 64
+#: What decides a document's place among those of the same source and length.
+ORDER = ["order", "doc_id"]
+
+
+def seeded_order(seed: int) -> Column:
+    """A number for each ``doc_id``, in another order for each seed."""
+    return F.xxhash64(F.lit(seed), "doc_id")
 
 
 def subset_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
@@ -99,18 +106,18 @@ def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:
 def mix_sources(
     documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, seed: int = 7
 ) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken, repeats``.
+    """One row per document: ``doc_id, size, source_size, target, taken, repeats, source, bucket, order``.
 
     ``size`` counts words (0 for a null text), ``taken`` the words the mix takes from
     the document: ``repeats`` times its size, at most ``max_repeats`` times. The words
-    taken from a source come as near its target as whole documents allow. The same
+    taken from a source come as near its target as whole documents allow. Of a source's
+    documents of one length, those first by ``bucket``, ``order`` and ``doc_id`` may be taken
+    once more than the others. The same
     input and seed give the same selection. Sources without words get target 0; an
     empty table gives an empty result; other columns are not read.
     """
     sized = stored(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn(
-            "order", F.xxhash64(F.lit(seed), "doc_id")
-        ),
+        documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn("order", seeded_order(seed)),
         "document-sizes",
     )
     lengths = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
@@ -127,7 +134,7 @@ def mix_sources(
         "length-quotas",
     )
     keys = ["source", "size"]
-    placed = numbered(sized, keys, ["order", "doc_id"], BUCKETS)
+    placed = numbered(sized, keys, ORDER, BUCKETS)
     # A length's extra documents come from its first buckets, the last of them in part.
     earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (
@@ -145,17 +152,34 @@ def mix_sources(
     return (
         placed.alias("d")
         .join(allowed.alias("a"), same("d", "a", [*keys, "bucket"]))
-        .select("d.doc_id", "d.size", "source_size", "target", (F.col("d.size") * repeats).alias("taken"), repeats.alias("repeats"))
+        .select("d.doc_id", "d.size", "source_size", "target", (F.col("d.size") * repeats).alias("taken"), repeats.alias("repeats"), "d.source", "d.bucket", "d.order")
     )
 
 
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` as the mix takes them: each row as many times as it is taken, or not at all."""
-    times = mix_sources(documents, **options).groupBy("doc_id").agg(F.max("repeats").alias("times"))
-    rows = documents.select(F.struct("*").alias("row"))
+def mixed_documents(
+    documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, seed: int = 7
+) -> DataFrame:
+    """``documents`` as the mix takes them: each row as many times as it is taken, or not at all.
+
+    A row is decided by its source, its length and its place in the seeded order, so documents
+    are not shuffled to meet a list of ids.
+    """
+    mix = mix_sources(documents, weights, max_repeats, seed)
+    place = lambda: F.struct("bucket", *ORDER)
+    cuts = stored(
+        mix.groupBy("source", "size").agg(
+            F.min("repeats").alias("least"), F.max("repeats").alias("most"), F.max(F.struct("repeats", place().alias("place"))).alias("last")
+        ).select(F.col("source").alias("of"), F.col("size").alias("length"), "least", "most", F.col("last.place").alias("last")),
+        "length-cuts",
+    )
+    rows = documents.select(
+        F.struct("*").alias("row"), "source", "doc_id", word_count(F.col("text")).alias("size"), seeded_order(seed).alias("order")
+    ).withColumn("bucket", bucket_of(ORDER, BUCKETS))
+    times = F.when(place() <= F.col("last"), F.col("most")).otherwise(F.col("least"))
     return (
-        rows.join(times, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+        rows.join(broadcast_if_small(cuts), F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")))
+        .withColumn("times", times)
         .filter("times > 0")
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))))
         .select("row.*")
     )

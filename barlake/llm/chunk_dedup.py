@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.common import stored
+from barlake.llm.common import stored, with_verdicts
 
 #: Chunks end after a line break, or after a full stop and a space that follow one of these letters.
 CHUNK_END = r"(?<=\n|[aeiou]\. )"
@@ -83,8 +83,14 @@ def exact_groups(
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` without exact copies: the row with the largest ``doc_id`` of each text stays."""
-    copies = stored(exact_groups(documents).filter(~F.col("kept")).select("doc_id", "text_sha256"), "copies")
+    """``documents`` without exact copies: the row with the largest ``doc_id`` of each text stays.
+
+    Of rows that repeat both ``doc_id`` and text, one stays. Documents themselves are not shuffled,
+    but for the rows whose fate depends on it.
+    """
+    groups = exact_groups(documents).groupBy("doc_id", "text_sha256").agg(
+        F.first("kept").alias("one_stays"), F.count(F.lit(1)).alias("n")
+    )
+    verdicts = stored(groups.filter("n > 1 or not one_stays").drop("n"), "copies")
     digest = F.sha2(F.coalesce(documents["text"], F.lit("")), 256)
-    same = documents["doc_id"].eqNullSafe(copies["doc_id"]) & (digest == copies["text_sha256"])
-    return documents.join(copies, same, "left_anti")
+    return with_verdicts(documents, {"doc_id": documents["doc_id"], "text_sha256": digest}, verdicts)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.common import broadcast_if_small, stored
+from barlake.llm.common import broadcast_if_small, stored, with_verdicts
 from barlake.llm.components import connected_components
 from barlake.llm.word_hashes import mixed, run_hashes, word_hashes
 
@@ -279,7 +279,12 @@ def near_duplicates(documents: DataFrame, at_least: float = 0.8) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, at_least: float = 0.8) -> DataFrame:
-    """``documents`` with one document of each near-duplicate class, that with the smallest ``doc_id``."""
-    classes = near_duplicates(documents, at_least)
-    dropped = stored(classes.filter(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct(), "near-duplicates")
-    return documents.join(dropped, "doc_id", "left_anti")
+    """``documents`` with one document of each near-duplicate class, that with the smallest ``doc_id``.
+
+    Rows that share a ``doc_id`` are one document, of which one row stays. Rows without one all stay.
+    """
+    ids = near_duplicates(documents, at_least).filter("doc_id is not null").groupBy("doc_id").agg(
+        (F.min("class_id") == F.col("doc_id")).alias("one_stays"), F.count(F.lit(1)).alias("n")
+    )
+    verdicts = stored(ids.filter("n > 1 or not one_stays").drop("n"), "near-duplicates")
+    return with_verdicts(documents, {"doc_id": documents["doc_id"]}, verdicts)
