@@ -1,9 +1,9 @@
 """Extract main texts with the container paths that the pages of a host agree on.
 
-Every page scores its containers by the text in them that is not links. The scores are
-added up by host and generalised path (tags and classes, without numbers), and texts that
-a host repeats from page to page are counted. A second pass takes from each page what is
-under its host's winning paths and all other text that is neither repeated nor links.
+Every page scores its containers by all text below them that is not links, and votes for
+the best. The votes are added up by host and generalised path (tags and classes, without
+numbers), and texts that a host repeats from page to page are counted. A second pass takes
+from each page what is under its host's winning paths, without the boxes that are repeated.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ from barlake.llm.page_text import Block, blocks, container
 WINNING_SHARE = 0.1
 #: A container's text belongs to the site if this share of the host's pages has it, and so many pages.
 REPEATED_SHARE, REPEATED_PAGES = 0.1, 3
+#: Winning paths decide what a page's article is if they hold more than this share of its own text.
+HELD_SHARE = 0.2
+#: A winner without an article element gives way to the container around it if that adds at most this share.
+ADDED_SHARE = 0.25
 
 
 def host_of(url: Column) -> Column:
@@ -36,7 +40,7 @@ def _digest(*texts: str) -> int:
 
 
 class Part(NamedTuple):
-    """All blocks of a page in one container: their digest, and their characters outside and in links."""
+    """All blocks of a page directly in one container: their digest, and their characters outside and in links."""
 
     digest: int
     plain: int
@@ -47,7 +51,7 @@ def page_parts(page: list[Block]) -> dict[str, Part]:
     """The containers of a page by path."""
     held: dict[str, list[Block]] = defaultdict(list)
     for block in page:
-        held[container(block.path)].append(block)
+        held[block.path].append(block)
     return {
         path: Part(
             _digest(path, *(b.text for b in found)),
@@ -58,6 +62,33 @@ def page_parts(page: list[Block]) -> dict[str, Part]:
     }
 
 
+def _is_within(path: str, outer: str) -> bool:
+    """Whether a container is ``outer`` or in it. The body speaks only for the text directly in it."""
+    return path == outer or (path.startswith(f"{outer}/") and outer.rsplit("/", 1)[-1].split(".")[0] not in ("", "html", "body"))
+
+
+def best_container(parts: dict[str, Part]) -> str:
+    """The container a page votes for: its article or main element, else the innermost with most of its text.
+
+    A container counts with all text below it.
+    """
+    below: dict[str, int] = defaultdict(int)
+    for path, part in parts.items():
+        names = path.split("/")
+        around = ["/".join(names[:i]) for i in range(1, len(names) + 1)]
+        for outer in [container(path)] if _is_article(container(path)) else around:
+            below[outer] += part.plain
+    articles = {path: n for path, n in below.items() if n and _is_article(path)}
+    if articles:
+        return max(articles, key=lambda path: (articles[path], path))
+    total = sum(part.plain for part in parts.values())
+    return max((path for path, n in below.items() if n * 2 >= total), key=lambda path: (path.count("/"), path))
+
+
+def _is_article(path: str) -> bool:
+    return path.rsplit("/", 1)[-1].split(".")[0] in ("article", "main")
+
+
 def host_paths(pages: DataFrame) -> DataFrame:
     """``host, paths, repeated``: winning container paths and digests of repeated containers, from ``host, html``."""
 
@@ -67,8 +98,10 @@ def host_paths(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
                 page = blocks(html.as_py())
                 parts = page_parts(page)
-                total, whole = sum(p.plain for p in parts.values()), _digest(*(b.text for b in page))
-                rows += [(host, path, p.digest, p.plain / total, whole) for path, p in parts.items() if p.plain]
+                whole = _digest(*(b.text for b in page))
+                rows += [(host, path, p.digest, 0.0, whole) for path, p in parts.items() if p.plain]
+                if any(p.plain for p in parts.values()):
+                    rows.append((host, best_container(parts), None, 1.0, whole))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             types = pa.string(), pa.string(), pa.int64(), pa.float64(), pa.int64()
             yield pa.record_batch(
@@ -95,7 +128,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
         .filter(F.col("votes") >= F.col("all_votes") * WINNING_SHARE)
     )
     repeated = (
-        votes.filter(F.col("differ") & (F.col("pages") >= REPEATED_PAGES))
+        votes.filter(F.col("digest").isNotNull() & F.col("differ") & (F.col("pages") >= REPEATED_PAGES))
         .join(hosts, "host")
         .filter(F.col("pages") >= F.col("all_votes") * REPEATED_SHARE)
     )
@@ -107,25 +140,39 @@ def host_paths(pages: DataFrame) -> DataFrame:
     )
 
 
+def _widened(winner: str, plain: dict[str, int]) -> str:
+    """The winner, or a container around it that adds little text, such as a table beside the paragraphs."""
+    held = lambda outer: sum(n for path, n in plain.items() if _is_within(path, outer))
+    while not _is_article(winner) and "/" in winner:
+        outer = winner.rsplit("/", 1)[0]
+        if not _is_within(winner, outer) or held(outer) > held(winner) * (1 + ADDED_SHARE):
+            break
+        winner = outer
+    return winner
+
+
 def text_under(page: list[Block], paths: list[str], repeated: list[int]) -> str:
-    """The article's blocks: from the first to the last one that belongs to it.
+    """The article's blocks: those under the host's winning paths, without boxes that the host repeats.
 
-    These are the blocks under a winning path, and those of other containers that the
-    host does not repeat and that are not mostly links. If there are none, the page's own
-    best container is taken.
+    Where these hold little of the page's text, as on a page of a rare template, all from
+    the first to the last container counts that the host does not repeat and that is not
+    mostly links. If there is none, the page's own best container is taken.
     """
     parts, site = page_parts(page), set(repeated)
-    # Everything is under the body, so a winning body speaks only for the text directly in it.
-    above = tuple(f"{path}/" for path in paths if path.rsplit("/", 1)[-1].split(".")[0] not in ("", "html", "body"))
-    chosen = {
-        path
-        for path, part in parts.items()
-        if path in paths or path.startswith(above) or (part.digest not in site and part.plain >= part.linked)
-    }
+    own = {path: part.plain for path, part in parts.items() if part.digest not in site}
+    winners = {_widened(path, own) for path in paths if any(_is_within(p, path) for p in parts)}
+    held = {path for path in parts if any(_is_within(path, w) for w in winners)}
+    boxes = {path for path in held if parts[path].digest in site and path not in winners}
+    if 2 * sum(parts[path].plain for path in boxes) > sum(parts[path].plain for path in held):
+        boxes = set()  # an article that other pages have too
+    if sum(parts[path].plain for path in held - boxes) > HELD_SHARE * sum(own.values()):
+        return "\n".join(b.text for b in page if b.path in held and b.path not in boxes)
+    chosen = {path for path, part in parts.items() if path in held or (path in own and part.plain >= part.linked)}
     if not chosen and parts:
         chosen = {max(parts, key=lambda path: (parts[path].plain, path))}
-    places = [i for i, b in enumerate(page) if container(b.path) in chosen]
-    return "\n".join(b.text for b in page[places[0] : places[-1] + 1]) if places else ""
+    places = [i for i, b in enumerate(page) if b.path in chosen]
+    inside = page[places[0] : places[-1] + 1] if places else []
+    return "\n".join(b.text for b in inside if b.path in chosen or b.path in own)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -134,9 +181,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     ``text`` is the article without menus, headers, footers, sidebars, notices, adverts,
     forms and reader comments: one line per block, with character references decoded
     and white space as single spaces. It is empty for null or empty pages and for pages
-    without article text. Text of other containers is left out at the start and end of a
-    page if it is mostly links or if other pages of the host repeat it. ``n_chars`` counts
-    code points. Pages without a host vote together. An empty table gives an empty result; other columns are not read.
+    without article text. ``n_chars`` counts code points. Rows that repeat a page each count. Pages without a host vote together. An empty table gives an empty result; other columns are not read.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     # Stored, so that the optimizer sees whether the hosts are few enough to send to every task.

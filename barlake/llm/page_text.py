@@ -92,6 +92,8 @@ def blocks(page: str | None) -> list[Block]:
     stack: list[tuple[str, str, bool, tuple[_Named, ...]]] = []  # tag, path, whether skipped, named elements around
     text: list[str] = []
     page, at, linked, in_link = page or "", 0, 0, False
+    # A link may hold whole blocks, if one starts before any text in it does. It ends with the container it is in.
+    link_text, link_depth = False, None
     page_chars, article_elsewhere = 0, False
 
     def end_block() -> None:
@@ -115,6 +117,7 @@ def blocks(page: str | None) -> list[Block]:
             part = html.unescape(part) if "&" in part else part
             text.append(part)
             linked += len(part) if in_link else 0
+            link_text = link_text or not part.isspace()
         if not match:
             break
         at = match.end()
@@ -123,18 +126,22 @@ def blocks(page: str | None) -> list[Block]:
             continue
         closing = match[1] or match[4]
         if tag in INLINE:
-            in_link = not closing if tag == "a" else in_link
+            if tag == "a":
+                in_link, link_text, link_depth = not closing, False, None
             if tag == "br" and not (stack and stack[-1][2]):
                 text.append(" ")
             continue
         end_block()
-        in_link = False
+        if in_link and link_depth is None and not link_text and not closing:
+            link_depth = len(stack)
+        in_link = in_link and link_depth is not None
         if tag not in CONTAINERS:
             continue
         if closing:
             open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if open_at is not None:
                 del stack[open_at:]
+                in_link = in_link and len(stack) >= (link_depth or 0)
         elif tag in RAW:
             close = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)

@@ -37,6 +37,34 @@ def test_main_texts_keep_small_and_rare_containers(spark):
     assert found[31] == ["Lead", " ".join(["Tale"] * 60), "Last words"]
 
 
+def test_the_hosts_winning_paths_decide(spark, monkeypatch):
+    # Made-up pages: readers' answers, teaser cards and a sign-up box that no name gives away.
+    def html(i):
+        card = f'<a href="/{i}"><h3>Story {i} of the day</h3></a>'
+        article = f'<article><p>{f"First {i} " * 20}</p><div class="box">Get our letter</div><p>Last {i}</p></article>'
+        return f'<body><div class="top">{card * 3}</div>{article}<div class="responses"><p>Reader {i} says so</p></div></body>'
+
+    pages = spark.createDataFrame([(i, "http://a.example/", html(i)) for i in range(12)], "page_id long, url string, html string")
+    texts = lambda: {r.page_id: r.text.split("\n") for r in host_extraction.main_texts(pages).collect()}
+    assert texts() == {i: [" ".join([f"First {i}"] * 20), f"Last {i}"] for i in range(12)}
+    page = page_text.blocks(html(1))
+    assert "Reader 1 says so" not in host_extraction.text_under(page, ["/body/article"], [])
+    assert "Reader 1 says so" in host_extraction.text_under(page, [], [])
+
+
+def test_links_around_blocks():
+    linked = lambda body: [(b.text, b.linked) for b in page_text.blocks(f"<body>{body}</body>")]
+    assert linked('<a href="x"><h3>Head</h3><p>Text</p></a><p>Own</p>') == [("Head", 4), ("Text", 4), ("Own", 0)]
+    assert linked('<div><a href="x"><p>In</p></div><p>Out</p>') == [("In", 2), ("Out", 0)]
+    assert linked('<p><a href="x">Never closed<p>Own</p>') == [("Never closed", 12), ("Own", 0)]
+
+
+def test_extraction_of_a_very_long_page(spark):
+    body = "".join(f"<p>Line {i}</p>" for i in range(60_000))
+    pages = spark.createDataFrame([(1, "http://a.example/", f"<body>{body}</body>")] * 2, "page_id long, url string, html string")
+    assert [r.text.count("\n") for r in host_extraction.main_texts(pages).collect()] == [59_999] * 2
+
+
 def test_wrappers_with_listed_names_keep_their_article():
     def lines(body):
         return [b.text for b in page_text.blocks(f"<html><body>{body}</body></html>")]
