@@ -19,6 +19,9 @@ from barlake.llm.common import stored, with_verdicts
 #: Chunks end after a line break, or after a full stop and a space that follow one of these letters.
 CHUNK_END = r"(?<=\n|[aeiou]\. )"
 
+#: The documents of a group of copies are split into this many shares, each for one task.
+SHARES = 16
+
 #: Identifier functions, tried in this order until one tells all chunks apart.
 IDENTIFIERS: tuple[Callable[[Column], Column], ...] = (
     lambda chunk: F.xxhash64(chunk),
@@ -70,14 +73,20 @@ def exact_groups(
         ),
         "chunk-recipes",
     )
-    groups = recipes.groupBy("recipe").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+    # A recipe of its own needs no partner, and the copies of a large group meet it in several tasks.
+    groups = (
+        recipes.groupBy("recipe")
+        .agg(F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("n"))
+        .filter("n > 1")
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     )
-    return recipes.join(groups, "recipe").select(
+    shared = recipes.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int"))
+    keep_id = F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("last_id"))
+    return shared.join(groups, ["recipe", "share"], "left").select(
         "doc_id",
-        "keep_id",
-        "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         "text_sha256",
     )
 
