@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlake.functions.calendar import HISTORY_START
 from barlake.functions.returns import profit_value
 from barlake.operators.bars import boundary_summary, daily_bars, unpack_first_last
+from barlake.operators.correlation import closest_series
 from barlake.operators.ranking import rank_within, resolve_n
 from barlake.session import prepare_session
 from barlake.sources.tables import read_table
@@ -46,6 +47,20 @@ SELECT ticker, count(*) AS days, stddev_samp(r) AS volatility, max(fall) AS max_
 FROM r JOIN m USING (date) GROUP BY ticker
 """
 
+CORRELATED_TICKERS_SQL = """
+WITH b AS (SELECT * FROM price_bars WHERE date_time IS NOT NULL AND date IS NOT NULL),
+l AS (SELECT ticker, date, max(date_time) AS l FROM b GROUP BY ALL),
+c AS (SELECT b.ticker, b.date, max(close) AS close FROM b JOIN l ON l.ticker = b.ticker AND l.date = b.date AND l.l = b.date_time
+      GROUP BY ALL HAVING max(close) > 0),
+r AS (SELECT ticker, date, lag(date) OVER w AS since, close / lag(close) OVER w - 1 AS r
+      FROM c WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+p AS (SELECT x.ticker, y.ticker AS other, count(*) AS days, corr(x.r, y.r) AS correlation
+      FROM r x JOIN r y ON x.date = y.date AND x.since = y.since AND x.ticker <> y.ticker
+      GROUP BY ALL HAVING count(*) >= 20 AND min(x.r) < max(x.r) AND min(y.r) < max(y.r)),
+k AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY round(correlation, 6) DESC, other) AS rank FROM p)
+SELECT ticker, CAST(rank AS INTEGER) AS rank, other, days, correlation FROM k WHERE rank <= {k}
+"""
+
 #: Past daily volumes that a forecast is made of.
 FORECAST_DAYS = 20
 
@@ -109,6 +124,14 @@ def risk_profile(bars: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_period(bars: DataFrame) -> DataFrame:
+    """``ticker, period, return``; two returns have the same period if they lead from and to the same dates."""
+    since = F.lag("date").over(Window.partitionBy("ticker").orderBy("date"))
+    period = F.unix_date("since").cast("long") * (1 << 24) + F.datediff("date", "since")
+    returns = daily_closes(bars).withColumn("since", since).where(F.col("since").isNotNull())
+    return returns.select("ticker", period.alias("period"), "return")
+
+
 def forecast_volumes(bars: DataFrame, since: dt.date) -> DataFrame:
     """Each ticker's expected volume on its trading days from ``since`` on, and on the next weekday after all of them.
 
@@ -144,3 +167,11 @@ def volume_forecast(spark: SparkSession, tables_dir: str, since: dt.date = dt.da
     """Forecast daily volumes, next to the real ones where the day is past."""
     prepare_session(spark)
     return forecast_volumes(read_table(spark, tables_dir, "price_bars"), since)
+
+
+def correlated_tickers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each ticker, the ``k`` others whose daily returns move most like its own."""
+    prepare_session(spark)
+    series = returns_by_period(read_table(spark, tables_dir, "price_bars"))
+    found = closest_series(series.toDF("name", "period", "value"), k)
+    return found.withColumnsRenamed({"name": "ticker", "shared": "days"})

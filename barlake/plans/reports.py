@@ -314,7 +314,7 @@ def window_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _with_window(checked: DataFrame) -> DataFrame:
+def request_windows(checked: DataFrame) -> DataFrame:
     """Accepted requests with the id of their window; requests for the same window share it."""
     return checked.where(F.col("status") == "ok").withColumn(
         "window_id",
@@ -328,6 +328,24 @@ def _window_summaries(bars: DataFrame, ok: DataFrame) -> DataFrame:
     return report_ops.window_summaries(bars, windows)
 
 
+def _ranked_windows(bars: DataFrame, ok: DataFrame) -> DataFrame:
+    """The top tickers of each window, as many as the largest request for that window asks for."""
+    sizes = ok.groupBy("window_id").agg(F.max("n").alias("largest"))
+    most = sizes.agg(F.max("largest")).first()[0] or 0
+    ranked = rank_within(report_ops.labelled(_window_summaries(bars, ok)), ["window_id"], limit=most)
+    return ranked.join(sizes, "window_id").where(F.col("rank") <= F.col("largest")).drop("largest")
+
+
+def _answers(ok: DataFrame, ranked: DataFrame) -> DataFrame:
+    served = ok.select("request_id", "window_id", "n").join(ranked, "window_id").where(F.col("rank") <= F.col("n"))
+    return served.select("request_id", F.col("rank").cast("int").alias("rank"), *REPORT_COLUMNS)
+
+
+def served_requests(bars: DataFrame, ok: DataFrame) -> DataFrame:
+    """Answers to accepted requests, which ``request_windows`` gave their windows."""
+    return _answers(ok, _ranked_windows(bars, ok))
+
+
 def report_request_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Serve every valid report request in one job.
 
@@ -339,23 +357,16 @@ def report_request_batch(spark: SparkSession, tables_dir: str, output_dir: str |
     prepare_session(spark)
     out = output_dir or new_job_dir(spark, "request-batch")
     checked = validate_requests(read_table(spark, tables_dir, "report_requests"))
-    ok = _with_window(checked)
-    max_n = ok.agg(F.max("n")).first()[0] or 0
-    summary = report_ops.labelled(_window_summaries(_bars(spark, tables_dir), ok))
+    ok = request_windows(checked)
     # Computed once, then shared by the result and the table of empty requests: a window without ranks is empty.
-    ranked = rank_within(summary, ["window_id"], limit=max_n).checkpoint(eager=True)
-    served = ok.select("request_id", "window_id", "n").join(ranked, "window_id").where(
-        F.col("rank") <= F.col("n")
-    )
+    ranked = _ranked_windows(_bars(spark, tables_dir), ok).checkpoint(eager=True)
     (checked.where(F.col("status") != "ok")
      .select("request_id", F.col("status").alias("reason"))
      .write.mode("overwrite").parquet(f"{out}/rejected"))
     (ok.join(ranked.where(F.col("rank") == 1), "window_id", "left_anti")
      .select("request_id", "target_date", "time_frame", "start_date")
      .write.mode("overwrite").parquet(f"{out}/empty"))
-    return served.select(
-        "request_id", F.col("rank").cast("int").alias("rank"), *REPORT_COLUMNS
-    )
+    return _answers(ok, ranked)
 
 
 def report_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,7 +377,7 @@ def report_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     prepare_session(spark)
     checked = validate_requests(read_table(spark, tables_dir, "report_requests"))
-    ok = _with_window(checked)
+    ok = request_windows(checked)
     tickers = _window_summaries(_bars(spark, tables_dir), ok).groupBy("window_id").agg(F.count(F.lit(1)).alias("tickers"))
     ended = ok.join(tickers, "window_id", "left").select(
         "request_id",

@@ -12,8 +12,8 @@ from barlake.operators.bars import combined_days
 from barlake.operators.deliveries import VALUES, latest_deliveries, restated_bars
 from barlake.operators.reports import leaderboard_of_days
 from barlake.plans import loads
-from barlake.schemas import DAYS
-from barlake.session import prepare_session
+from barlake.schemas import BARS, DAYS
+from barlake.session import new_job_dir, prepare_session
 from barlake.sources.store import BarStore, Part, days_by_run, month_code
 from barlake.sources.tables import read_table
 
@@ -172,3 +172,11 @@ def daily_summary_refresh(spark: SparkSession, tables_dir: str, folders: Sequenc
 def leaderboard_from_days(store: BarStore, target_date, n: int | None = None) -> DataFrame:
     """Top tickers of all six time frames, read from the daily summaries and not from the bars."""
     return leaderboard_of_days(days_as_of(store), target_date, n)
+
+
+def store_by_ticker(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write all bars to a store split by ticker, year and month, replacing what it held; returns its bars."""
+    prepare_session(spark)
+    store = BarStore(spark, store_root or new_job_dir(spark, "by-ticker"), by_ticker=True)
+    store.replace_bars(read_table(spark, tables_dir, "price_bars"))
+    return store.bars().select(*BARS.fieldNames())

@@ -2,7 +2,8 @@
 
 Layout under one root folder:
 
-* ``bars/year=Y/month=M/``   - bars, sorted by ticker and time, with ``run_id``
+* ``bars/year=Y/month=M/``   - bars, sorted by ticker and time, with ``run_id``; a store
+                               made with ``by_ticker`` splits them by ticker first
 * ``coverage/run_id=N/``     - the per-ticker coverage as of run N
 * ``status/run_id=N/``       - one row on how run N went
 * ``runs/``                  - the run log, append-only; a run is committed
@@ -36,6 +37,10 @@ from barlake.operators.bars import daily_summary
 from barlake.schemas import BARS, COVERAGE, DAYS, DEFAULT_BAR_COLUMNS, LEDGER, LOAD_STATUS, RUN_LOG, SKIP_DAYS
 
 STORE_BARS = StructType(BARS.fields + [StructField("run_id", IntegerType())])
+#: Folder of a ticker's bars; NULL in stores and parts that are not split by ticker.
+TICKER_FOLDER = "ticker_folder"
+#: Encoded names longer than this are replaced by a digest, since file systems limit a folder's name.
+LONGEST_FOLDER = 80
 PART = StructType([
     StructField("path", StringType()),
     StructField("last_run", IntegerType()),
@@ -67,6 +72,16 @@ def with_version(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(VERSIONED, IntegerType())])
 
 
+def ticker_folder(ticker: Column) -> Column:
+    """The name of a ticker's folder.
+
+    It only serves to find the bars. The ticker itself is stored with them, so that any name
+    comes back exactly.
+    """
+    name = F.url_encode(ticker)
+    return F.when(ticker == "", "~").when(F.length(name) > LONGEST_FOLDER, F.concat(F.lit("~"), F.sha2(ticker, 256))).otherwise(name)
+
+
 def month_code() -> Column:
     """Year and month of a stored row as one number, 0 where one of them is unknown."""
     return F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0))
@@ -115,10 +130,16 @@ class Layout:
 
 
 class BarStore:
-    """A bar store rooted at ``root`` (any Hadoop file system URI)."""
+    """A bar store rooted at ``root`` (any Hadoop file system URI).
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``by_ticker``, new bars go to one folder for each ticker, year and month. That suits
+    reading single tickers; reports over all tickers open fewer files without it. Bars in
+    either layout are read alike, also side by side.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, by_ticker: bool = False):
         self.spark = spark
+        self.by_ticker = by_ticker
         self.root = root.rstrip("/")
         self._layout_cache: Layout | None = None
         self._made: set[str] = set()
@@ -228,6 +249,14 @@ class BarStore:
         layout = next(v for _, v in self._layouts() if v.after_run is None or v.after_run <= run_id)
         return replace(layout, bars_dir=None, older=(Part(layout.bars_dir).up_to(run_id), *(p.up_to(run_id) for p in layout.older)))
 
+    def ticker_bars(self, tickers: list[str], years: list[int] | None = None, months: list[int] | None = None) -> DataFrame:
+        """Bars of the given tickers; only their folders are read where bars are split by ticker."""
+        schema = StructType(STORE_BARS.fields + [StructField(TICKER_FOLDER, StringType())])
+        folders = [ticker_folder(F.lit(t)) for t in tickers]
+        wanted = F.col(TICKER_FOLDER).isNull() | F.col(TICKER_FOLDER).isin(*folders)
+        found = [p.rows(_read(self.spark, schema, p.path)).where(wanted) for p in self.layout().parts()]
+        return partitioned_scan(reduce(DataFrame.unionByName, found), tickers, years, months, BARS.fieldNames())
+
     def bars_as_of(self, run_id: int | None = None) -> DataFrame:
         """Bars as they stood after a run, without those of runs that broke off."""
         return self._bars_in(self.state(run_id))
@@ -287,7 +316,7 @@ class BarStore:
     # writes
     def write_bars(self, bars: DataFrame, run_id: int | None, mode: str = "append",
                    bars_dir: str | None = None) -> None:
-        """Write bars in the store layout, a few sorted files per month partition.
+        """Write bars in the store layout, a few sorted files per partition.
 
         Range partitioning on the full sort key (year, month, ticker,
         date_time) gives each task a contiguous slice: a month is written by
@@ -298,14 +327,23 @@ class BarStore:
         keeps_ids = run_id is None and "run_id" in bars.columns
         own_id = F.col("run_id") if keeps_ids else F.lit(run_id).cast("int").alias("run_id")
         out = bars.select(*BARS.fieldNames(), own_id)
+        split_by = ["year", "month"]
+        if self.by_ticker:
+            out, split_by = out.withColumn(TICKER_FOLDER, ticker_folder(F.col("ticker"))), [TICKER_FOLDER, *split_by]
         (
-            out.repartitionByRange("year", "month", "ticker", "date_time")
-            .sortWithinPartitions("year", "month", "ticker", "date_time")
+            out.repartitionByRange(*split_by, "ticker", "date_time")
+            .sortWithinPartitions(*split_by, "ticker", "date_time")
             .write.mode(mode)
-            .partitionBy("year", "month")
+            .partitionBy(*split_by)
             .parquet(bars_dir or self.bars_path)
         )
 
+    def replace_bars(self, bars: DataFrame) -> None:
+        """Make ``bars`` all that the store holds. Until the last step, the store is as it was."""
+        folder = self.new_folder("bars")
+        self.write_bars(bars, None, bars_dir=folder)
+        self.switch_bars(folder)
+
     def write_coverage(self, coverage: DataFrame, run_id: int) -> None:
         """Write the coverage version of ``run_id``; rewriting the same run replaces it."""
         self._made.add(f"{self.coverage_path}/run_id={run_id}")
