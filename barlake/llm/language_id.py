@@ -27,8 +27,10 @@ UNKNOWN = "und"
 UNCOVERED = 1e-7
 #: Expected count added to each piece, so a piece unseen in a language stays possible.
 SMOOTHING = 0.05
-#: Words longer than this are scored in parts of this many characters.
+#: Longer words are scored one at a time and not remembered. To learn, they are cut into parts of this length.
 MAX_WORD = 40
+#: Characters of a long word that are looked up at once; bounds the memory it takes.
+STRETCH = 4096
 #: A worker remembers the scores of this many words.
 REMEMBERED = 1 << 19
 #: Words scored at once.
@@ -140,12 +142,34 @@ class Lattice:
         return counts
 
 
+def long_word_score(word: str, pieces: Pieces, table: np.ndarray) -> np.ndarray:
+    """Log-probability of one word of any length in each language, over all its segmentations."""
+    # Summed probabilities of the latest prefixes, the last one first and scaled to 1.
+    recent, score = np.zeros((pieces.longest, table.shape[1])), np.zeros(table.shape[1])
+    recent[0] = 1
+    for start in range(0, len(word), STRETCH):
+        first = max(0, start - pieces.longest + 1)  # pieces may start before the stretch
+        lattice = Lattice([word[first : start + STRETCH]], pieces)
+        ends = np.arange(start - first, len(lattice.piece[0]))
+        rows = [np.where(ends >= k, row[ends - k], lattice.none) for k, row in enumerate(lattice.piece)]
+        steps = table[np.stack(rows, axis=1)]
+        steps[:, 0] = np.maximum(steps[:, 0], UNCOVERED)
+        for step in steps:
+            total = (recent[: len(step)] * step).sum(axis=0)
+            recent[1:] = recent[:-1] / total
+            recent[0] = 1
+            score += np.log(total)
+    return score
+
+
 def _words(text: str) -> list[str]:
     """Lower-case words with a leading word mark, as the vocabulary writes them."""
-    words = ["▁" + w for w in text.lower().split()]
-    if len(text) > MAX_WORD and max(map(len, words), default=0) > MAX_WORD:
-        words = [w[i : i + MAX_WORD] for w in words for i in range(0, len(w), MAX_WORD)]
-    return words
+    return ["▁" + w for w in text.lower().split()]
+
+
+def _word_parts(text: str) -> list[str]:
+    """The words of a text, long ones in parts."""
+    return [w[i : i + MAX_WORD] for w in _words(text) for i in range(0, len(w), MAX_WORD)]
 
 
 @dataclass
@@ -183,7 +207,7 @@ def learn(labelled: DataFrame, vocabulary_file: str, rows_per_language: int = 20
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = batch.assign(word=batch["text"].map(_words)).explode("word").dropna(subset="word")
+            words = batch.assign(word=batch["text"].map(_word_parts)).explode("word").dropna(subset="word")
             yield words.groupby(["word", "lang"], as_index=False).size().rename(columns={"size": "n"})
 
     words = stored(
@@ -221,9 +245,13 @@ class Identifier:
         names, certain = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if len(self.rows) > REMEMBERED:
             self.rows, self.scores = {}, self.scores[:0]
-        found, new = [], []
+        found, new, long_words = [], [], {}
         for text in (t.as_py() for t in texts):
             words = _words(text) if text and self.model.languages and _LETTER.search(text) else []
+            if words and max(map(len, words)) > MAX_WORD:
+                scores = [long_word_score(w, self.model.pieces, self.model.table) for w in words if len(w) > MAX_WORD]
+                long_words[len(found)] = np.sum(scores, axis=0)
+                words = [w for w in words if len(w) <= MAX_WORD]
             for word in words:
                 if word not in self.rows:
                     self.rows[word] = len(self.rows)
@@ -235,8 +263,8 @@ class Identifier:
         ]
         self.scores = np.concatenate([self.scores, *blocks])
         for i, at in enumerate(found):
-            if len(at):
-                total = self.scores[at].sum(axis=0, dtype=np.float64)
+            if len(at) or i in long_words:
+                total = self.scores[at].sum(axis=0, dtype=np.float64) + long_words.get(i, 0)
                 best = int(total.argmax())
                 names[i], certain[i] = self.model.languages[best], 1 / float(np.exp(total - total[best]).sum())
         return names, certain

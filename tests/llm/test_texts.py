@@ -1,8 +1,11 @@
 """Extraction, languages, fingerprints and chat windows on small made-up texts."""
 
+import math
 import random
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from barlake.llm import chat_windows, host_extraction, language_id, page_text, spot_signatures
@@ -110,6 +113,30 @@ def test_word_probability_sums_over_all_pieces():
     assert int(language_id._hash("▁government")) in rows
 
 
+def test_long_words_are_scored_whole(monkeypatch):
+    pieces = language_id.Pieces.read(tokenizer_path(PIECE_FILE))
+    table = np.random.default_rng(4).random((len(pieces) + 1, 2)) / 50
+    table[-1] = 0
+    rows = {int(h): i for i, h in enumerate(pieces.hashes)}
+    word = "▁" + "internationalgovernmentzqx株式会社ofthe" * 3
+
+    def log_total(language):
+        sums = [Fraction(1)]  # of all segmentations of each prefix
+        for end in range(1, len(word) + 1):
+            p = [float(table[rows.get(int(language_id._hash(word[start:end])), -1), language]) for start in range(end)]
+            p[-1] = max(p[-1], language_id.UNCOVERED)
+            sums.append(sum((s * Fraction(x) for s, x in zip(sums, p) if x), Fraction(0)))
+        return math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+
+    expected = [log_total(0), log_total(1)]
+    assert len(word) > 100 and np.allclose(language_id.long_word_score(word, pieces, table), expected)
+    monkeypatch.setattr(language_id, "STRETCH", 7)
+    assert np.allclose(language_id.long_word_score(word, pieces, table), expected)
+    model = language_id.Model(["a", "b"], pieces, table)
+    (name,), (score,) = language_id.Identifier(model).predict(pa.array([word[1:]]))
+    assert name == "ab"[int(np.argmax(expected))] and np.isclose(score, 1 / (1 + np.exp(-abs(expected[0] - expected[1]))))
+
+
 def test_fingerprints(spark):
     texts = ["the cat sat on a mat", "the cat sat on a mat", "the cat sat on a rug", "", None, "***"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
