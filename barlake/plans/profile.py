@@ -76,7 +76,7 @@ def format_comparison(spark: SparkSession, landing_root: str, batch: str, bars:
     schema, groups by the ticker in the file name and dates bars in UTC.
     """
     prepare_session(spark)
-    raw = read_csv_files(spark, f"{landing_root.rstrip('/')}/{batch}/*.csv")
+    raw = read_csv_files(spark, f"{landing_root.rstrip('/')}/{batch}", "*.csv")
     csv_bars = raw.select(
         ticker_of("file_path").alias("ticker"), F.to_date("date").alias("date"), "volume"
     )

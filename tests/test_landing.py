@@ -3,13 +3,14 @@
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import reconcile as rec
 from barlake.plans import loads
+from barlake.plans.profile import format_comparison
 from barlake.sources.landing import csv_batch_scan, landed_rows
 from barlake.sources.store import BarStore, partitioned_scan
+from tests.bars import frame
 
 HEADER = "date,open,high,low,close,volume\n"
 
@@ -107,11 +108,21 @@ def data_dir_for_cli():
     return data_dir("sf0.01")
 
 
-def test_files_that_spark_would_skip_are_refused(spark, scratch_dir):
+def test_files_with_hidden_names_are_read_like_others(spark, scratch_dir):
+    # Made-up tickers; the same lines, odd ones included, lie under a plain and two hidden names.
     root = os.path.join(scratch_dir, "landing")
-    for name in ("A.csv", "_B.csv"):
-        write(os.path.join(root, "stocks_2025_02_05", name), HEADER + "2025-02-05 08:15:00,1,1,1,1,1\n")
-    with pytest.raises(ValueError, match="_B.csv"):
-        csv_batch_scan(spark, root, "stocks_2025_02_05")
-    with pytest.raises(ValueError, match="_B.csv"):
-        landed_rows(spark, root)
+    text = HEADER + ("2025-02-05T09:15:00+01:00,1.5,2,1,\"1.25\",3000000000\r\n\nnot-a-time,x,1,1\n"
+                     "2025-02-05 08:16:00,1,1,1,1,5.0,more\n  ,,,,,\nlast line")
+    for name in ("A.csv", "_B.csv", ".C &%20.csv"):
+        write(os.path.join(root, "stocks_2025_02_05", name), text)
+    write(os.path.join(root, "stocks_2025_02_05", "_SUCCESS"), "")
+    write(os.path.join(root, "stocks_2025_02_05", "_notes.txt"), "made up\nfor the test")
+    rows = {}
+    for ticker, *values in csv_batch_scan(spark, root, "stocks_2025_02_05").collect():
+        rows.setdefault(ticker, []).append(tuple(values))
+    assert set(rows) == {"A", "_B", ".C &%20", ""} and len(rows["A"]) == 5
+    assert rows["_B"] == rows[".C &%20"] == rows["A"] and rows[""] == [(None,) * 6]
+    paths = {r[0] for r in landed_rows(spark, root).select("file_path").distinct().collect()}
+    assert paths == {f"landing/stocks_2025_02_05/{name}" for name in ("A.csv", "_B.csv", ".C &%20.csv", "_notes.txt")}
+    compared = format_comparison(spark, root, "stocks_2025_02_05", frame(spark, []), 2025, 5)
+    assert {r["source"]: r["groups"] for r in compared.collect()} == {"csv": 3, "parquet": 0}

@@ -53,6 +53,28 @@ def test_ingest_loads_each_file_once_across_restarts(spark, scratch_dir):
                        "B": (1, T(2025, 2, 5, 8, 15), T(2025, 2, 5, 8, 15))}
 
 
+def test_ingest_loads_hidden_names_once_in_any_order(spark, scratch_dir):
+    # Made-up tickers and bars.
+    store = BarStore(spark, os.path.join(scratch_dir, "store"))
+    store.seed(runs=spark.createDataFrame(
+        [(0, T(2025, 2, 1), [], None, None, None, None)],
+        "run_id int, run_timestamp timestamp, entry_ticker_list array<string>, missing_tickers array<string>, "
+        "new_tickers array<string>, tickers_to_update array<string>, skip_writing boolean"))
+    folder = os.path.join(scratch_dir, "landing", "stocks_2025_02_05")
+    bars = HEADER + "2025-02-05T08:15:00+00:00,5,5,5,5,1\n"
+    write(os.path.join(folder, "A.csv"), bars)
+    write(os.path.join(folder, "_B.csv"), bars)
+    run_ingest(spark, scratch_dir, store)
+    write(os.path.join(folder, ".C.csv"), bars)
+    os.utime(os.path.join(folder, ".C.csv"), (1, 1))  # older than what has been read
+    write(os.path.join(folder, "_temporary", "_D.csv"), bars)
+    run_ingest(spark, scratch_dir, store)
+    runs = store.runs().count()
+    run_ingest(spark, scratch_dir, store)
+    assert store.runs().count() == runs == 3
+    assert sorted(r["ticker"] for r in store.bars().collect()) == [".C", "A", "_B"]
+
+
 def test_live_movers_revise_a_day_with_late_rows(spark, scratch_dir):
     source = os.path.join(scratch_dir, "source")
     state = os.path.join(scratch_dir, "state")
