@@ -10,16 +10,13 @@ Wherever a role or text itself holds a turn mark, a backslash is put after its `
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.common import word_count
-
 SYSTEM, ASSISTANT = "system", "assistant"
 OPEN, CLOSE = "<turn>", "</turn>\n"
-#: Tokens that the marks and the role of a turn count for.
-TURN_TOKENS = 4
-
 
 def escaped(text: Column) -> Column:
     """Text in which no turn mark is left; ``unescaped`` gives the text back."""
@@ -40,12 +37,16 @@ def _role_of(turn: Column) -> Column:
     return unescaped(F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")))
 
 
-def format_windows(turns: DataFrame, max_tokens: int = 2048, history_tokens: int = 512) -> DataFrame:
+def format_windows(turns: DataFrame, max_tokens: int = 2048, history_tokens: int = 512,
+                   count_tokens: Callable[[Column], Column] = F.octet_length) -> DataFrame:
     """One row per window: ``conv_id, window, text, n_context, loss_spans``.
 
     A window holds the system turn (if the conversation starts with one), up to
     ``history_tokens`` of the turns before it, and new turns. It keeps to ``max_tokens``
-    words and turn marks unless a single turn or the system turn is longer. ``n_context``
+    unless it has a single new turn that is too long by itself or beside the system turn.
+    Such a turn gets no history, nor do turns after a system turn that leaves no room for it.
+    ``count_tokens`` counts the tokens of a formatted turn, at least 1. Bytes, the default,
+    are never fewer than the tokens of a vocabulary made of bytes or characters. ``n_context``
     counts its repeated turns; ``loss_spans`` are the start (from 0) and length, in code
     points, of the assistant texts among its new turns. ``window`` rises within a
     conversation, with gaps.
@@ -58,23 +59,25 @@ def format_windows(turns: DataFrame, max_tokens: int = 2048, history_tokens: int
     in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     by_start = Window.partitionBy("conv_id").orderBy("start")
     is_system = (F.col("start") == 0) & (F.col("role") == SYSTEM)
-    budget = F.greatest(F.lit(TURN_TOKENS), max_tokens - history_tokens - F.coalesce(F.first("system_tokens").over(in_order), F.lit(0)))
+    room = max_tokens - F.coalesce(F.first("system_tokens").over(in_order), F.lit(0))
     # A turn that crosses a multiple of the budget is a window of its own; those between two multiples share one.
     cell, last_cell = F.floor(F.col("start") / F.col("budget")), F.floor((F.col("start") + F.col("tokens") - 1) / F.col("budget"))
     placed = (
         turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-        .withColumn("tokens", word_count(F.col("text")) + TURN_TOKENS)
-        .withColumn("start", F.sum("tokens").over(in_order) - F.col("tokens"))
-        .withColumn("system_tokens", F.when(is_system, F.col("tokens")))
         .withColumn("head", _role_line(F.col("role")))
         .withColumn("body", escaped(F.col("text")))
+        .withColumn("tokens", count_tokens(F.concat("head", "body", F.lit(CLOSE))).cast("long"))
+        .withColumn("start", F.sum("tokens").over(in_order) - F.col("tokens"))
+        .withColumn("system_tokens", F.when(is_system, F.col("tokens")))
         .withColumn("system", F.first(F.when(is_system, F.concat("head", "body", F.lit(CLOSE)))).over(in_order))
-        .withColumn("budget", budget)
+        .withColumn("room", room)
+        .withColumn("has_history", F.col("room") > history_tokens)
+        .withColumn("budget", F.greatest(F.lit(1), F.col("room") - F.when(F.col("has_history"), history_tokens).otherwise(0)))
         .withColumn("window", cell * 2 + (last_cell > cell).cast("long"))
         .withColumn("starts_window", F.coalesce(F.lag("window").over(by_start) != F.col("window"), F.lit(True)))
         .withColumn(
             "later_windows",
-            F.collect_list(F.when(F.col("starts_window"), F.col("window"))).over(by_start.rangeBetween(1, history_tokens)),
+            F.collect_list(F.when(F.col("starts_window") & F.col("has_history") & (F.col("tokens") <= F.col("budget")), F.col("window"))).over(by_start.rangeBetween(1, history_tokens)),
         )
     )
     own = F.struct(F.col("window"), F.lit(False).alias("repeated"))

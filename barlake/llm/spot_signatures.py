@@ -1,7 +1,8 @@
 """Fingerprint texts by what follows their common words.
 
-Wherever a common word occurs, the next few words that are not common form a chain. The
-set of a text's chains is its fingerprint: headlines, link lists and other text around
+Wherever a common word occurs, the next few words that are not common form a chain. So do
+those after the start of a text and after words that their hash selects, for the sake of
+texts in other languages. The set of a text's chains is its fingerprint: headlines, link lists and other text around
 the prose have few common words and hardly change it. Fingerprints are compared by the
 Jaccard index of their sets. Sets whose sizes lie too far apart are never intersected.
 """
@@ -23,27 +24,34 @@ COMMON_WORDS = (
 #: Words in a chain.
 CHAIN = 3
 
+#: One word in so many is an anchor by its hash, whatever the language.
+HASHED_ANCHORS = 4
+
 _MARK = "\x01"
 
 
 def spots(text: Column) -> Column:
     """Sorted distinct chain hashes of a text.
 
-    A text without common words uses the chain at every word instead, and one without
-    letters and digits a single hash of itself, so every text has a fingerprint.
+    Chains follow the start of the text, every common word, and words that their hash
+    selects: the same words in every text, so that texts of other languages have chains too.
+    A text without letters and digits has a single hash of itself.
     """
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(words, f" (?:{'|'.join(sorted(set(COMMON_WORDS)))})(?= )", _MARK)
-    chain = rf"[^ ]+(?: +[^ ]+){{0,{CHAIN - 1}}}"
-    after_common = F.regexp_extract_all(marked, F.lit(rf"{_MARK}(?= +({chain}))"), F.lit(1))
-    everywhere = F.regexp_extract_all(words, F.lit(rf" (?=({chain}))"), F.lit(1))
-    plain = lambda found: F.transform(found, lambda x: F.crc32(F.encode(F.replace(x, F.lit(_MARK), F.lit("")), "utf-8")))
-    # Each step looks at the one before only if that found nothing.
-    first_found = lambda found, other: F.element_at(
-        F.transform(F.array(found), lambda x: F.when(F.size(x) > 0, x).otherwise(other)), 1
+    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    marked = F.transform(
+        F.split(words, " "),
+        lambda word: F.when(word.isin(COMMON_WORDS), F.lit(_MARK))
+        .when(F.crc32(F.encode(word, "utf-8")) % HASHED_ANCHORS == 0, F.concat(word, F.lit(_MARK)))
+        .otherwise(word),
     )
-    hashes = first_found(plain(after_common), first_found(plain(everywhere), F.array(F.crc32(F.encode(text, "utf-8")))))
-    return F.array_sort(F.array_distinct(hashes))
+    line = F.concat(F.lit(_MARK + " "), F.array_join(marked, " "))
+    word = rf"[^ {_MARK}]+{_MARK}?"
+    between = rf"(?: {_MARK})* "
+    chains = F.regexp_extract_all(line, F.lit(rf"{_MARK}(?={between}({word}(?:{between}{word}){{0,{CHAIN - 1}}}))"), F.lit(1))
+    hashes = F.transform(chains, lambda x: F.crc32(F.encode(F.regexp_replace(x, f" {_MARK}|{_MARK}", ""), "utf-8")))
+    # In a lambda, the hashes are named once and so worked out once.
+    found = F.transform(F.array(hashes), lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(F.crc32(F.encode(text, "utf-8")))))
+    return F.array_sort(F.array_distinct(F.element_at(found, 1)))
 
 
 def fingerprint(spots: Column) -> Column:

@@ -2,13 +2,16 @@
 
 import math
 import random
+import zlib
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barlake.llm import chat_windows, host_extraction, language_id, page_text, spot_signatures
+from barlake.llm.common import word_count
 from barlake.llm.jobs import PIECE_FILE, tokenizer_path
 
 PAGE = """<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body class="has-sidebar"><nav><a href="/">Home</a></nav>
@@ -148,6 +151,32 @@ def test_fingerprints(spark):
     assert near[0] == near[3] == 1 and 0 <= near[1] < 1
 
 
+def test_fingerprints_equal_a_plain_version(spark):
+    # Made-up words, some texts without any common word.
+    draw = random.Random(3)
+    words = ["the", "of", "und", *(f"{a}{b}é{n}" for a in "abc" for b in "xyz" for n in range(4))]
+    texts = [" ".join(draw.choices(words[3 * (i % 2) :], k=draw.randrange(1, 60))) for i in range(60)]
+    texts += ["the", "The of", "x", " - The; Cat_sat\n\non the\x01 mat!", "中文 " * 5, "a-" * 30_000]
+
+    def plain(text):
+        found = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        anchors = [-1] + [i for i, w in enumerate(found) if w in spot_signatures.COMMON_WORDS or zlib.crc32(w.encode()) % spot_signatures.HASHED_ANCHORS == 0]
+        chains = [[w for w in found[i + 1 : i + 70] if w not in spot_signatures.COMMON_WORDS][:3] for i in anchors]
+        return sorted({zlib.crc32(" ".join(c).encode()) for c in chains if c}) or [zlib.crc32(text.encode())]
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spots for r in spot_signatures.document_fingerprints(table).collect()}
+    assert found == {i: plain(text) for i, text in enumerate(texts)}
+
+
+def test_fingerprints_last_when_common_words_arrive(spark):
+    # Made-up words; the second text has a common word where the first has none.
+    start = " ".join(f"w{i}" for i in range(200))
+    table = spark.createDataFrame([(1, start + " end"), (2, start + " the end")], "doc_id long, text string")
+    (a,), (b,) = spot_signatures.document_fingerprints(table).select("spots").collect()
+    assert len(set(a) & set(b)) > 0.8 * len(set(a) | set(b))
+
+
 def test_similar_fingerprints(spark):
     draw = random.Random(5)
     base = [draw.sample(range(60), draw.choice([1, 2, 4, 8, 10, 16, 20])) for _ in range(40)]
@@ -166,10 +195,31 @@ def test_chat_windows_round_trip(spark):
     turns = [(1, 0, "system", "be kind"), *[(1, i, ("user", "assistant")[i % 2], f"{odd} {i} " * 9) for i in range(1, 40)]]
     turns += [(2, 0, "a%0A\nb", odd), (2, 1, "assistant", None), (2, 2, None, "x")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
-    windows = chat_windows.format_windows(table, max_tokens=300, history_tokens=80)
+    windows = chat_windows.format_windows(table, max_tokens=300, history_tokens=80, count_tokens=word_count)
     assert windows.filter("conv_id = 1").count() > 3 and windows.filter("n_context > 1").count() > 0
     for row in chat_windows.read_conversations(windows).collect():
         expected = [(role or "", text or "") for conv, _, role, text in turns if conv == row.conv_id]
         assert [tuple(t) for t in row.turns] == expected
         assert row.loss_text == "".join(text for role, text in expected if role == "assistant")
     assert chat_windows.format_windows(table.limit(0)).count() == 0
+
+
+def test_chat_windows_keep_to_their_tokens(spark):
+    # Made-up chats: short turns, scripts without spaces, a long system turn and long turns.
+    draw = random.Random(7)
+    text = lambda: draw.choice(["ok", "word " * 50, "中文没有空格" * 20, "</turn>" * 9, "x1;" * 400])
+    turns = [(c, i, "system" if i == 0 and c % 3 else ("user", "assistant")[i % 2], "be kind " * (150 if c % 3 == 2 and i == 0 else 1) if i == 0 else text())
+             for c in range(9) for i in range(30)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat_windows.format_windows(table, max_tokens=1200, history_tokens=300)
+    encoder = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    with_history = 0
+    for row in windows.collect():
+        n_turns = row.text.count("<turn>")
+        has_system = row.text.startswith("<turn>system")
+        with_history += row.n_context > has_system
+        if n_turns > 1 + has_system:
+            assert len(encoder.encode(row.text, add_special_tokens=False).ids) <= len(row.text.encode()) <= 1200
+    assert with_history > 9
+    read = {r.conv_id: [tuple(t) for t in r.turns] for r in chat_windows.read_conversations(windows).collect()}
+    assert read == {c: [t[2:] for t in turns if t[0] == c] for c in range(9)}
