@@ -40,13 +40,9 @@ def quarantine_reason():
     )
 
 
-def validate_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed ``.csv`` rows into (passing, quarantined with ``reason``)."""
-    tagged = csv_rows(raw).withColumn("reason", quarantine_reason())
-    cols = ["file_path", "date", *VALUES]
-    passing = tagged.where(F.col("reason").isNull()).select(*cols)
-    quarantined = tagged.where(F.col("reason").isNotNull()).select(*cols, "reason")
-    return passing, quarantined
+def validate_rows(raw: DataFrame) -> DataFrame:
+    """Landed ``.csv`` rows with the ``reason`` for their quarantine; NULL for rows that pass."""
+    return csv_rows(raw).select("file_path", "date", *VALUES, quarantine_reason().alias("reason"))
 
 
 def landing_file_audit(landed_files: DataFrame, raw: DataFrame) -> DataFrame:

@@ -79,13 +79,24 @@ def classify_tickers(rows: DataFrame, coverage: DataFrame) -> DataFrame:
                     "oldest_date", "latest_date")
 
 
-def store_keys_near(store_bars: DataFrame, rows: DataFrame) -> DataFrame:
+def batch_spans(rows: DataFrame) -> DataFrame:
+    """Per ticker and month of a batch: rows ``n``, first and last timestamp; month is NULL for rows without one."""
+    return rows.groupBy("ticker", "year", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.min("date_time").alias("first_dt"), F.max("date_time").alias("last_dt")
+    )
+
+
+def store_keys_near(store_bars: DataFrame, rows: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Store keys in the months a batch touches, so that a store partitioned by month is pruned.
 
-    One old bar in a daily batch adds its own month, not all months since.
+    One old bar in a daily batch adds its own month, not all months since. ``spans`` saves
+    a pass over the rows if the caller has their ``batch_spans`` already.
     """
     # One row per calendar month at most.
-    months = timed_rows(rows).groupBy("year", "month").agg(F.min("date"), F.max("date")).collect()
+    months = (
+        (spans or batch_spans(rows)).where(F.col("month").isNotNull()).groupBy("year", "month")
+        .agg(F.to_date(F.min("first_dt")), F.to_date(F.max("last_dt"))).collect()
+    )
     keys = store_bars.where(F.col("date_time").isNotNull())
     if not months:
         return keys.select(*KEY).limit(0)
@@ -105,10 +116,10 @@ def merge_repeats(rows: DataFrame) -> DataFrame:
     return merged.unionByName(rows.where(F.col("date_time").isNull()))
 
 
-def admitted_rows(rows: DataFrame, store_bars: DataFrame) -> DataFrame:
+def admitted_rows(rows: DataFrame, store_bars: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Distinct timed batch keys the store does not hold; one batch row's values per key."""
     fresh = timed_rows(rows).dropDuplicates(KEY)
-    return fresh.join(store_keys_near(store_bars, rows), KEY, "left_anti")
+    return fresh.join(store_keys_near(store_bars, rows, spans), KEY, "left_anti")
 
 
 def admitted_stats(admitted: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.operators import batches as batch_ops
 from barlake.operators import calendar_gaps
@@ -199,14 +200,13 @@ def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_validation_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantined landed rows with the first rule they break.
 
-    Passing rows are written to ``<output_dir>/passing`` for loading and the
-    quarantine to ``<output_dir>/quarantine``; the quarantine is returned.
+    All rows are written to ``output_dir`` in one pass: those that pass in partition
+    ``passed=true`` for loading, the quarantine in ``passed=false``, which is returned.
     """
     out = output_dir or new_job_dir(spark, "validation")
-    passing, quarantined = quality.validate_rows(_t(spark, tables_dir, "bar_rows"))
-    passing.write.mode("overwrite").parquet(f"{out}/passing")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    checked = quality.validate_rows(_t(spark, tables_dir, "bar_rows")).withColumn("passed", F.col("reason").isNull())
+    checked.write.mode("overwrite").partitionBy("passed").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).where(~F.col("passed")).drop("passed")
 
 
 def duplicate_bar_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,6 +101,9 @@ BACKFILL_OLDEST_SQL = (
 class EmptyBatch(ValueError):
     """A batch without rows; nothing was loaded or logged."""
 
+    def __init__(self, batch: str):
+        super().__init__(f"batch {batch!r} has no rows; nothing was loaded")
+
 
 @dataclass
 class LoadResult:
@@ -161,9 +164,16 @@ def run_stamp(store: BarStore, clock) -> dt.datetime:
     return clock if later is None or later.astimezone() <= clock.astimezone() else later
 
 
-def _require_rows(rows: DataFrame, batch: str) -> None:
-    if rows.isEmpty():
-        raise EmptyBatch(f"batch {batch!r} has no rows; nothing was loaded")
+def _surveyed(rows: DataFrame, batch: str) -> tuple[DataFrame, int]:
+    """The batch's spans by ticker and month, and how many of its rows lack a timestamp.
+
+    One pass over three columns, kept as a small table; the batch itself is not cached.
+    """
+    spans = rec.batch_spans(rows).checkpoint(eager=True)
+    total, rejected = spans.agg(F.sum("n"), F.sum(F.when(F.col("month").isNull(), F.col("n")))).first()
+    if not total:
+        raise EmptyBatch(batch)
+    return spans, rejected or 0
 
 
 def first_load(store: BarStore, rows: DataFrame, clock=None, batch: str = "") -> LoadResult:
@@ -176,10 +186,8 @@ def first_load(store: BarStore, rows: DataFrame, clock=None, batch: str = "") ->
     spark = rows.sparkSession
     if store.committed_run_id() is not None or store.base_paths:
         raise ValueError(f"the store {store.root} is not empty; load further batches with load_batch")
-    _require_rows(rows, batch)
+    _, rejected = _surveyed(rows, batch)
     clock = run_stamp(store, clock)
-    rows = rows.persist()
-    rejected = rows.where(F.col("date_time").isNull()).count()
     keys = rec.timed_rows(rows).dropDuplicates(rec.KEY)
     store.write_bars(rec.to_store_layout(keys), run_id=0, mode="overwrite")
     stored = store.bars()
@@ -190,7 +198,6 @@ def first_load(store: BarStore, rows: DataFrame, clock=None, batch: str = "") ->
     status = status_row(spark, 0, batch, "overwrite", rejected, written, written == 0)
     store.write_status(status)
     store.append_run(_first_run_row(tickers, clock))
-    rows.unpersist()
     return LoadResult(tickers, status, 0)
 
 
@@ -204,10 +211,8 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
     if admit not in ("rows", "range"):
         raise ValueError("admit must be 'rows' or 'range'")
     spark = rows.sparkSession
-    _require_rows(rows, batch)
+    spans, rejected = _surveyed(rows, batch)
     clock = run_stamp(store, clock)
-    rows = rows.persist()
-    rejected = rows.where(F.col("date_time").isNull()).count()
     timed = rec.timed_rows(rows)
     # The next id is 1 + the latest committed run's id; the coverage read is
     # pinned to that committed version, which this run never rewrites.
@@ -218,10 +223,10 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
     own = F.col("run_id").isNotNull() & (F.col("run_id") == run_id)
 
     if admit == "rows":
-        written = rec.admitted_rows(timed, stored.where(~own)).checkpoint(eager=True)
+        written = rec.admitted_rows(timed, stored.where(~own), spans).checkpoint(eager=True)
         stats = rec.admitted_stats(written)
         cov = coverage.select("ticker", "oldest_date", F.lit(True).alias("_covered"))
-        present = timed.select("ticker").distinct().withColumn("_in_batch", F.lit(True))
+        present = spans.where(F.col("month").isNotNull()).select("ticker").distinct().withColumn("_in_batch", F.lit(True))
         tickers = (
             present.join(cov, "ticker", "full_outer")
             .join(stats.select("ticker", "n"), "ticker", "left")
@@ -268,7 +273,6 @@ def load_batch(store: BarStore, rows: DataFrame, clock=None, admit: str = "rows"
     status = status_row(spark, run_id, batch, mode, rejected, total, skip_writing)
     store.write_status(status)
     store.append_run(run_row(tickers, run_id, clock, skip_writing))
-    rows.unpersist()
     return LoadResult(tickers, status, run_id)
 
 
@@ -364,7 +368,8 @@ def refresh_report(spark: SparkSession, tables_dir: str, landing_root: str, batc
     if day is None:
         raise ValueError(f"folder {batch!r} does not end in a date")
     rows = _batch(spark, tables_dir, batch, landing_root)
-    _require_rows(rows, batch)
+    if rows.isEmpty():
+        raise EmptyBatch(batch)
     store = existing_store(spark, tables_dir, store_root)
     load_batch(store, rec.merge_repeats(rows), clock, batch=batch)
     return report_ops.all_frames_leaderboard(store.bars(), day, n)

@@ -305,3 +305,24 @@ def test_compaction_keeps_run_ids(spark, scratch_dir):
     ids = stored.withColumn("run_id", F.lit(4)).unionByName(
         frame(spark, [bar("B", T(2025, 2, 5, 9, 0), 1.0, 2.0)]).withColumn("run_id", F.lit(None).cast("int")))
     assert sorted(r["run_id"] or 0 for r in loads.compact_bars(ids).collect()) == [0, 4]
+
+
+def test_loads_do_not_cache_the_batch(spark, scratch_dir, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch may be larger than the executors' memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    monkeypatch.setattr(type(spark.range(1)), "cache", refuse)
+    store = BarStore(spark, os.path.join(scratch_dir, "store"))
+    untimed = ("landing/f/A.csv", None, 1.0, 1.0, 1.0, 1.0, 1)
+    for number, admit in enumerate(("first", "rows", "range")):
+        raw = spark.createDataFrame([*raw_rows("f", "A", 5 + number), untimed], BAR_ROWS)
+        if admit == "first":
+            result = loads.first_load(store, rec.landed_bars(raw), CLOCK)
+        else:
+            result = loads.load_batch(store, rec.landed_bars(raw), CLOCK, admit)
+        status = result.status.first()
+        assert (status["rejected_rows"], status["rows_written"]) == (1, 2)
+    assert store.bars().count() == 6
+    with pytest.raises(loads.EmptyBatch, match="'none'"):
+        loads.load_batch(store, rec.landed_bars(raw.limit(0)), CLOCK, batch="none")
