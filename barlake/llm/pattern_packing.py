@@ -70,7 +70,11 @@ def pack_documents(documents: DataFrame, rank_file: str, length: int = 2048) ->
     offset 0. An empty table gives an empty result; other columns are not read.
     """
     cut = stored(document_pieces(documents, rank_file, length), "document-pieces")
-    placed = numbered(cut, ["length"], ["doc_id", "piece"], BUCKETS)
+    # A full piece is a sequence of its own. These are most pieces of long documents, so they are not sorted.
+    full = cut.filter(F.col("length") == length).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    placed = numbered(cut.filter(F.col("length") < length), ["length"], ["doc_id", "piece"], BUCKETS)
     counts = placed.groupBy("length", "bucket").agg(F.count(F.lit(1)).alias("n")).collect()  # length * BUCKETS at most
     sizes = np.zeros((length + 1, BUCKETS), dtype=np.int64)
     for row in counts:
@@ -91,4 +95,4 @@ def pack_documents(documents: DataFrame, rank_file: str, length: int = 2048) ->
             )
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return placed.select(*columns, "bucket", "place").mapInArrow(place, f"{PIECES}, sequence_id long, offset long")
+    return placed.select(*columns, "bucket", "place").mapInArrow(place, f"{PIECES}, sequence_id long, offset long").union(full)
