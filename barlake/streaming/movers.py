@@ -60,7 +60,11 @@ def start_live_movers(spark: SparkSession, source_dir: str, state_root: str, che
         kept = old.join(F.broadcast(dates), "date", "left_semi").join(
             changed.select("date", "ticker"), ["date", "ticker"], "left_anti"
         )
-        merged = kept.select(*SUMMARY_COLUMNS).unionByName(changed.select(*SUMMARY_COLUMNS)).checkpoint(eager=True)
+        # One row per ticker and date; a date in one partition is one file in each table.
+        merged = (
+            kept.select(*SUMMARY_COLUMNS).unionByName(changed.select(*SUMMARY_COLUMNS))
+            .repartition("date").checkpoint(eager=True)
+        )
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(summary_path))
         ranked = rank_within(labelled(merged), ["date"], limit=TOP)
@@ -71,7 +75,14 @@ def start_live_movers(spark: SparkSession, source_dir: str, state_root: str, che
 
     writer = daily.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # The state has one small row per ticker and date, while every partition of it costs files in each
+    # micro-batch. A new checkpoint keeps the number of partitions it was started with.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def live_movers(spark: SparkSession, state_root: str) -> DataFrame:

@@ -96,6 +96,19 @@ def test_live_movers_revise_a_day_with_late_rows(spark, scratch_dir):
     assert prev == [(w["ticker"], w["profit_pct"]) for w in want]
 
 
+def test_live_movers_keep_one_file_per_date(spark, scratch_dir):
+    source, state, ckpt = (os.path.join(scratch_dir, name) for name in ("source", "state", "ckpt"))
+    for hour in (9, 15):
+        # Made-up bars of 40 tickers on 3 dates, which spread over all partitions of the stream's state.
+        rows = [bar(f"T{i}", T(2025, 1, day, hour), 10.0, 10.0 + i) for i in range(40) for day in (15, 16, 17)]
+        frame(spark, rows).write.mode("append").parquet(source)
+        movers.start_live_movers(spark, source, state, ckpt).awaitTermination()
+    for table in ("daily", "movers"):
+        files = [f for _, _, names in os.walk(os.path.join(state, table)) for f in names if f.endswith(".parquet")]
+        assert len(files) == 3
+    assert movers.live_movers(spark, state).where("rank = 1 and ticker = 'T39'").count() == 3
+
+
 def test_json_export_round_trips(spark):
     tables = data_dir("sf0.01")
     report = reports.top_past_week(spark, tables).collect()
