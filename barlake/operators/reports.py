@@ -98,6 +98,10 @@ def top_movers(
     return top_n(labelled(summary), n).select(*REPORT_COLUMNS)
 
 
+#: Rows of one window and ticker that a task makes at most, unless one ticker alone has more.
+ROWS_PER_TASK = 500_000
+
+
 def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
     """Boundary summaries of many windows in one job.
 
@@ -114,6 +118,8 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
     calendar day, and equi-joins on the window starts and ends then cost one
     row per window and ticker, independent of the window lengths. The cutoff
     day of a window is summarised from the minute bars of those dates only.
+    The tickers are dealt over as many tasks as those rows need, since the
+    daily summary is far smaller than what it gives.
     Returns ``window_id, ticker, first_dt, last_dt, first_open, last_close``.
     """
     if "cutoff_ts" not in windows.columns:
@@ -121,7 +127,9 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
     windows = windows.withColumn(
         "full_end", F.when(F.col("cutoff_ts").isNull(), F.col("end_date")).otherwise(F.date_sub("end_date", 1))
     )
-    span = windows.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
+    span = windows.agg(
+        F.min("start_date").alias("lo"), F.max("end_date").alias("hi"), F.count(F.lit(1)).alias("windows")
+    ).first()
     empty = bars.sparkSession.createDataFrame(
         [], "window_id string, ticker string, first_dt timestamp, last_dt timestamp, "
             "first_open double, last_close double")
@@ -137,7 +145,7 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
     # No trading day lies outside the stored dates, so a start before them or
     # an end after them looks up the same day as the nearest stored date;
     # clamping bounds the expansion by the data's own span, not the request's.
-    data_lo, data_hi = summary.agg(F.min("date"), F.max("date")).first()
+    data_lo, data_hi, tickers = summary.agg(F.min("date"), F.max("date"), F.count_distinct("ticker")).first()
     if data_lo is None:
         return empty
     lo, hi = max(lo, data_lo), min(hi, data_hi)
@@ -146,14 +154,15 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
         .withColumn("full_end", F.least(F.col("full_end"), F.lit(hi)))
         .where(F.col("full_end") >= F.col("start_date"))
     )
+    tasks = span["windows"] * tickers // ROWS_PER_TASK + 1
     by_day = Window.partitionBy("ticker").orderBy("date")
-    daily = summary.withColumn("prev_day", F.lag("date").over(by_day)).withColumn(
+    daily = summary.repartition(tasks, "ticker").withColumn("prev_day", F.lag("date").over(by_day)).withColumn(
         "next_day", F.lead("date").over(by_day)
     )
     # One expansion serves both lookups: role "f" rows answer "first trading
     # day on or after the probe", role "b" rows "last trading day on or
-    # before the probe". Probe dates are bounded by the calendar, so the
-    # probe table is broadcast.
+    # before the probe". Windows that differ only in their cutoff share their
+    # whole days, so the probes are bounded by the calendar and broadcast.
     f_lo = F.greatest(F.coalesce(F.date_add("prev_day", 1), F.lit(lo)), F.lit(lo))
     b_hi = F.least(F.coalesce(F.date_sub("next_day", 1), F.lit(hi)), F.lit(hi))
     no_dates = F.array().cast("array<date>")
@@ -166,15 +175,16 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
         "ticker", "date", "first_dt", "first_open", "last_dt", "last_close",
         F.explode(F.concat(tagged("f", f_lo, F.col("date")), tagged("b", F.col("date"), b_hi))).alias("e"),
     ).select("*", "e.role", "e.probe").drop("e")
-    probes = full.select("window_id", F.lit("f").alias("role"), F.col("start_date").alias("probe")).unionByName(
-        full.select("window_id", F.lit("b").alias("role"), F.col("full_end").alias("probe"))
+    days = ["start_date", "full_end"]
+    spans = full.select(*days).distinct()
+    probes = spans.select(*days, F.lit("f").alias("role"), F.col("start_date").alias("probe")).unionByName(
+        spans.select(*days, F.lit("b").alias("role"), F.col("full_end").alias("probe"))
     )
     is_f = F.col("role") == "f"
     is_b = F.col("role") == "b"
     pieces = (
-        expanded.join(F.broadcast(probes.select("role", "probe").distinct()), ["role", "probe"], "left_semi")
-        .join(probes, ["role", "probe"])
-        .groupBy("window_id", "ticker")
+        expanded.join(F.broadcast(probes), ["role", "probe"])
+        .groupBy(*days, "ticker")
         .agg(
             F.max(F.when(is_f, F.col("date"))).alias("first_day"),
             F.max(F.when(is_b, F.col("date"))).alias("last_day"),
@@ -184,10 +194,11 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
             F.max(F.when(is_b, F.col("last_close"))).alias("last_close"),
         )
         .where(F.col("first_day") <= F.col("last_day"))
+        .join(F.broadcast(full.select("window_id", *days)), days)
         .select("window_id", "ticker", "first_dt", "last_dt", "first_open", "last_close")
     )
     if cut_dates:
-        pieces = pieces.unionByName(cutoff_day_pieces(bars, windows, cut_dates))
+        pieces = pieces.unionByName(cutoff_day_pieces(bars, windows, cut_dates, tasks))
     return pieces.groupBy("window_id", "ticker").agg(
         F.min("first_dt").alias("first_dt"),
         F.max("last_dt").alias("last_dt"),
@@ -196,14 +207,15 @@ def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def cutoff_day_pieces(bars: DataFrame, windows: DataFrame, cut_dates: list) -> DataFrame:
+def cutoff_day_pieces(bars: DataFrame, windows: DataFrame, cut_dates: list, tasks: int = 1) -> DataFrame:
     """Per cutoff window and ticker: first and last bar of the end date at or before the cutoff.
 
     The last bar at or before a cutoff is an as-of lookup. Each ticker-day's
     bars (one row per timestamp, the tie rule applied) are unioned with that
-    day's cutoff probes and ordered by time; the latest bar is carried
-    forward to every probe. A ticker-day holds at most a day of bars plus
+    day's cutoff probes and ordered by time; the first and the latest bar are
+    carried forward to every probe. A ticker-day holds at most a day of bars plus
     its probes, so the work is bars + tickers x cutoffs, never bars x cutoffs.
+    ``tasks`` share the making of the probes.
     """
     cut_windows = windows.where(F.col("cutoff_ts").isNotNull()).select(
         "window_id", F.col("end_date").alias("date"), "cutoff_ts"
@@ -212,16 +224,15 @@ def cutoff_day_pieces(bars: DataFrame, windows: DataFrame, cut_dates: list) -> D
     if "year" in bars.columns and "month" in bars.columns:
         on_days = on_days.where(in_months({(d.year, d.month) for d in cut_dates}))
     day_bars = boundary_summary(on_days, keys=("ticker", "date", "date_time")).select("ticker", "date", "date_time", "first_open", "last_close")
-    day_first = day_bars.groupBy("ticker", "date").agg(
-        F.min("date_time").alias("day_first_dt"), F.min_by("first_open", "date_time").alias("day_first_open")
-    )
-    probes = day_first.join(cut_windows, "date").select(
+    ticker_days = on_days.select("ticker", "date").distinct().repartition(tasks, "ticker", "date")
+    no_bar = F.lit(None)
+    probes = ticker_days.join(F.broadcast(cut_windows), "date").select(
         "ticker", "date", F.col("cutoff_ts").alias("date_time"), "window_id",
-        F.lit(None).cast("double").alias("first_open"), F.lit(None).cast("double").alias("last_close"),
+        no_bar.cast("double").alias("first_open"), no_bar.cast("double").alias("last_close"),
         F.lit(1).alias("is_probe"),
     )
     timeline = day_bars.select(
-        "ticker", "date", "date_time", F.lit(None).cast("string").alias("window_id"),
+        "ticker", "date", "date_time", no_bar.cast("string").alias("window_id"),
         "first_open", "last_close", F.lit(0).alias("is_probe"),
     ).unionByName(probes)
     # Bars sort before a probe at the same instant, so a bar at the cutoff counts.
@@ -229,20 +240,15 @@ def cutoff_day_pieces(bars: DataFrame, windows: DataFrame, cut_dates: list) -> D
         Window.partitionBy("ticker", "date").orderBy("date_time", "is_probe")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    bar_time = F.when(F.col("is_probe") == 0, F.col("date_time"))
+    a_bar = F.when(F.col("is_probe") == 0, F.struct("date_time", "first_open", "last_close"))
     carried = timeline.select(
-        "ticker", "date", "window_id", "is_probe", "date_time",
-        F.last(bar_time, ignorenulls=True).over(upto).alias("last_dt"),
+        "ticker", "window_id", "is_probe",
+        F.first(a_bar, ignorenulls=True).over(upto).alias("first"),
+        F.last(a_bar, ignorenulls=True).over(upto).alias("last"),
     )
-    return (
-        carried.where((F.col("is_probe") == 1) & F.col("last_dt").isNotNull())
-        .join(day_bars.select("ticker", "date", F.col("date_time").alias("last_dt"), "last_close"),
-              ["ticker", "date", "last_dt"])
-        .join(day_first, ["ticker", "date"])
-        .select(
-            "window_id", "ticker", F.col("day_first_dt").alias("first_dt"), "last_dt",
-            F.col("day_first_open").alias("first_open"), "last_close",
-        )
+    return carried.where((F.col("is_probe") == 1) & F.col("last").isNotNull()).select(
+        "window_id", "ticker", F.col("first.date_time").alias("first_dt"), F.col("last.date_time").alias("last_dt"),
+        "first.first_open", "last.last_close",
     )
 
 

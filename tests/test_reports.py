@@ -1,6 +1,7 @@
 """Top-N reports on small stores built here."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -142,3 +143,17 @@ def test_a_far_future_window_ends_with_the_stored_dates(spark):
         "window_id string, start_date date, end_date date")
     got = report_ops.window_summaries(df, windows).collect()
     assert [(r["window_id"], r["first_open"], r["last_close"]) for r in got] == [("far", 3.0, 6.0)]
+
+
+def test_many_windows_are_dealt_over_tasks(spark, monkeypatch):
+    # Made-up bars: 6 tickers on 4 dates.
+    bars = frame(spark, [bar(f"T{i}", dt.datetime(2025, 1, day, 9, i), 10.0, 10.0 + i) for i in range(6) for day in (14, 15, 16, 17)])
+    windows = spark.createDataFrame(
+        [(f"w{i}", dt.date(2025, 1, 14), dt.date(2025, 1, 17), dt.datetime(2025, 1, 17, 9, i) if i % 2 else None) for i in range(10)],
+        "window_id string, start_date date, end_date date, cutoff_ts timestamp")
+    whole = sorted(report_ops.window_summaries(bars, windows).collect())
+    monkeypatch.setattr(report_ops, "ROWS_PER_TASK", 5)
+    dealt = report_ops.window_summaries(bars, windows)
+    # 10 windows of 6 tickers make 60 rows: 13 tasks, however small the daily summary is.
+    assert "hashpartitioning(ticker, 13)" in re.sub(r"#\d+", "", dealt._jdf.queryExecution().executedPlan().toString())
+    assert sorted(dealt.collect()) == whole and len(whole) == 60
