@@ -53,6 +53,23 @@ def test_ingest_loads_each_file_once_across_restarts(spark, scratch_dir):
                        "B": (1, T(2025, 2, 5, 8, 15), T(2025, 2, 5, 8, 15))}
 
 
+def test_ingest_lists_many_files_in_few_tasks(spark, scratch_dir):
+    # Made-up tickers and bars.
+    store = BarStore(spark, os.path.join(scratch_dir, "store"))
+    store.seed(runs=spark.createDataFrame(
+        [(0, T(2025, 2, 1), [], None, None, None, None)],
+        "run_id int, run_timestamp timestamp, entry_ticker_list array<string>, missing_tickers array<string>, "
+        "new_tickers array<string>, tickers_to_update array<string>, skip_writing boolean"))
+    for i in range(90):
+        write(os.path.join(scratch_dir, "landing", "stocks_2025_02_05", f"T{i}.csv"), HEADER + "2025-02-05T08:15:00+00:00,5,5,5,5,1\n")
+    query = ingest.start_ingest(spark, os.path.join(scratch_dir, "landing"), store, os.path.join(scratch_dir, "ckpt"))
+    query.awaitTermination()
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < 90
+    assert store.bars().count() == 90
+
+
 def test_ingest_loads_hidden_names_once_in_any_order(spark, scratch_dir):
     # Made-up tickers and bars.
     store = BarStore(spark, os.path.join(scratch_dir, "store"))
