@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import calendar_parts
@@ -116,6 +116,12 @@ def merge_repeats(rows: DataFrame) -> DataFrame:
     return merged.unionByName(rows.where(F.col("date_time").isNull()))
 
 
+def first_carried(rows: DataFrame, order: str) -> DataFrame:
+    """One row per key, of those with the smallest ``order``; the only shuffle is by key."""
+    by_key = Window.partitionBy(*KEY).orderBy(order)
+    return rows.withColumn("_nth", F.row_number().over(by_key)).where(F.col("_nth") == 1).drop("_nth")
+
+
 def admitted_rows(rows: DataFrame, store_bars: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Distinct timed batch keys the store does not hold; one batch row's values per key."""
     fresh = timed_rows(rows).dropDuplicates(KEY)

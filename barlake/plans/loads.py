@@ -451,12 +451,11 @@ def load_sequence(store: BarStore, raw: DataFrame, sequence: list[tuple[int, str
     coverage = store.coverage(store.committed_run_id()).checkpoint(eager=True)
     rows = rec.landed_bars(raw).where(F.size(F.split("file_path", "/")) == 3)
     timed = rec.timed_rows(rows).join(F.broadcast(order), "batch")
-    first = timed.groupBy(*rec.KEY).agg(F.min("seq").alias("seq"))
-    firsts = timed.join(first, [*rec.KEY, "seq"], "left_semi").dropDuplicates(rec.KEY)
+    firsts = rec.first_carried(timed, "seq")
     # Bars of runs that are not logged are from an attempt that broke off; a retry counts them as its own.
     stored = store.bars()
     unlogged = F.coalesce(F.col("run_id") >= base, F.lit(False))
-    written = rec.admitted_rows(firsts, stored.where(~unlogged)).checkpoint(eager=True)
+    written = rec.admitted_rows(firsts, stored.where(~unlogged), rec.batch_spans(timed)).checkpoint(eager=True)
     missing = written.join(stored.where(unlogged).select(*rec.KEY), rec.KEY, "left_anti")
 
     per_seq = written.groupBy("seq").agg(F.count(F.lit(1)).alias("rows_written"))

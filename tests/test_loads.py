@@ -326,3 +326,12 @@ def test_loads_do_not_cache_the_batch(spark, scratch_dir, monkeypatch):
     assert store.bars().count() == 6
     with pytest.raises(loads.EmptyBatch, match="'none'"):
         loads.load_batch(store, rec.landed_bars(raw.limit(0)), CLOCK, batch="none")
+
+
+def test_first_carried_keeps_the_first_folder_of_a_key_with_one_shuffle(spark):
+    # Made-up keys, carried by up to three folders, one of them twice.
+    carried = [("A", 1, 3), ("A", 1, 2), ("A", 1, 2), ("A", 2, 3), ("B", 1, 1)]
+    rows = spark.createDataFrame(carried, "ticker string, date_time int, seq int")
+    first = rec.first_carried(rows, "seq")
+    assert first._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, first.collect())) == [("A", 1, 2), ("A", 2, 3), ("B", 1, 1)]
