@@ -31,10 +31,10 @@ SMOOTHING = 0.05
 MAX_WORD = 40
 #: Characters of a long word that are looked up at once; bounds the memory it takes.
 STRETCH = 4096
-#: A worker remembers the scores of this many words.
-REMEMBERED = 1 << 19
-#: Words scored at once.
-BLOCK_WORDS = 20_000
+#: A worker remembers the scores of about this many words.
+REMEMBERED = 1 << 18
+#: Texts predicted at once, and words scored at once.
+BLOCK_TEXTS, BLOCK_WORDS = 500, 5_000
 
 _BASE = np.uint64(1_000_003)
 _LETTER = regex.compile(r"\p{L}")
@@ -207,8 +207,10 @@ def learn(labelled: DataFrame, vocabulary_file: str, rows_per_language: int = 20
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = batch.assign(word=batch["text"].map(_word_parts)).explode("word").dropna(subset="word")
-            yield words.groupby(["word", "lang"], as_index=False).size().rename(columns={"size": "n"})
+            for start in range(0, len(batch), BLOCK_TEXTS):
+                block = batch.iloc[start : start + BLOCK_TEXTS]
+                words = block.assign(word=block["text"].map(_word_parts)).explode("word").dropna(subset="word")
+                yield words.groupby(["word", "lang"], as_index=False).size().rename(columns={"size": "n"})
 
     words = stored(
         usable.filter(draw < shares[F.col("lang")])
@@ -241,7 +243,15 @@ class Identifier:
         self.scores = np.empty((0, len(model.languages)), dtype=np.float32)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
-        """The language and its score for each text."""
+        """The language and its score for each text; memory is bounded by a block's words, not by all."""
+        names, certain = [], []
+        for start in range(0, len(texts), BLOCK_TEXTS):
+            block = self._predict_block(texts[start : start + BLOCK_TEXTS])
+            names += block[0]
+            certain += block[1]
+        return names, certain
+
+    def _predict_block(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         names, certain = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if len(self.rows) > REMEMBERED:
             self.rows, self.scores = {}, self.scores[:0]

@@ -26,8 +26,8 @@ from barlake.llm.word_hashes import mixed, run_hashes, word_hashes
 RUN = 5
 #: With these, one pair in ten thousand of similarity 0.8 shares no band.
 BANDS, BAND_ROWS = 30, 6
-#: Runs that a task signs at once.
-BLOCK_RUNS = 1 << 20
+#: Runs that a task signs at once; signing takes some 150 bytes for each.
+BLOCK_RUNS = 1 << 18
 #: Documents of a bucket are compared in blocks of about this many.
 BLOCK = 256
 #: A bag's runs are also counted in this many cells, which bounds from below by how many runs two bags differ.

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -109,6 +110,16 @@ def test_signatures_estimate_weighted_jaccard():
     assert abs(np.mean(errors)) < 0.01
 
 
+def test_signing_a_block_takes_little_memory():
+    n = weighted_minhash.BLOCK_RUNS
+    runs = np.random.default_rng(1).integers(0, 1 << 63, n).astype(np.uint64)
+    tracemalloc.start()
+    weighted_minhash.signatures(np.arange(n) // 300, runs, np.ones(n), weighted_minhash.BANDS * weighted_minhash.BAND_ROWS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_pairs_are_only_ruled_out_by_exact_bounds(spark):
     # Equal bags whose signatures, made up for the test, agree in one band alone.
     width = weighted_minhash.BANDS * weighted_minhash.BAND_ROWS

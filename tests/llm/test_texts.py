@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -140,6 +141,20 @@ def test_long_words_are_scored_whole(monkeypatch):
     assert name == "ab"[int(np.argmax(expected))] and np.isclose(score, 1 / (1 + np.exp(-abs(expected[0] - expected[1]))))
 
 
+def test_remembered_words_are_bounded_by_blocks(monkeypatch):
+    texts = pa.array([f"w{i} w{i + 1} shared" for i in range(50)] + [None, "123"])
+    pieces = language_id.Pieces(np.unique([language_id._hash(c) for c in "▁wshared0123"]), 1)
+    table = np.vstack([np.random.default_rng(1).random((len(pieces), 2)), [[0, 0]]])
+    model = language_id.Model(["a", "b"], pieces, table)
+    names, certain = language_id.Identifier(model).predict(texts)
+    monkeypatch.setattr(language_id, "BLOCK_TEXTS", 4, raising=False)
+    monkeypatch.setattr(language_id, "REMEMBERED", 10)
+    identifier = language_id.Identifier(model)
+    again = identifier.predict(texts)
+    assert again[0] == names and again[1] == pytest.approx(certain)
+    assert len(identifier.rows) <= 10 + 4 * 3
+
+
 def test_fingerprints(spark):
     texts = ["the cat sat on a mat", "the cat sat on a mat", "the cat sat on a rug", "", None, "***"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
