@@ -19,13 +19,14 @@ def latest_deliveries(raw: DataFrame, files: DataFrame) -> DataFrame:
 
     A column's value is that of the newest file with one, the largest if the file has
     several. Files are ordered by when they landed and then by path; files that ``files``
-    doesn't list come first.
+    doesn't list come first. Rows are dealt over tasks by key before they are sorted for
+    that, since one task may read a whole table.
     """
     landed = files.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
     rows = timed_rows(landed_bars(raw)).join(landed, "file_path", "left")
     newest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("modified_at", "file_path", c)))
     return (
-        rows.groupBy(*KEY)
+        rows.repartition(*KEY).groupBy(*KEY)
         .agg(F.max(F.struct("modified_at", "file_path")).alias("file"), *[newest(c).alias(c) for c in VALUES])
         .select(*KEY, F.col("file.file_path").alias("file_path"), *[F.col(f"{c}.{c}").alias(c) for c in VALUES])
     )
@@ -43,7 +44,7 @@ def restated_bars(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     summary = [
         agg(c).alias(f"{name}_{c}") for c in VALUES for name, agg in (("n", F.count), ("low", F.min), ("high", F.max))
     ]
-    known = timed(stored).where(in_months(months)).groupBy(*KEY).agg(
+    known = timed(stored).where(in_months(months)).repartition(*KEY).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("copies"), F.collect_set(month_code()).alias("months"), *summary
     )
     value = {c: F.coalesce(F.col(c), F.col(f"high_{c}")) for c in VALUES}

@@ -35,3 +35,13 @@ def test_a_correction_moves_the_tickers_it_overtakes(spark):
     assert answers(("A", 10.0, 13.0)) == [(1, "A", 2, 1, "10.00%", "30.00%"), (1, "B", 1, 2, "20.00%", "20.00%")]
     assert answers(("D", 10.0, 9.0)) == [(1, "D", None, 4, None, "-10.00%")]
     assert answers(("A", 10.0, 11.0)) == answers() == []
+
+
+def test_rows_are_dealt_over_tasks_before_they_are_sorted(spark):
+    day = T(2025, 1, 7, 9)
+    raw = spark.createDataFrame([("landing/d/A.csv", day, 1.0, None, None, 2.0, None)], BAR_ROWS)
+    deliveries = latest_deliveries(raw, spark.createDataFrame([], LANDED_FILES))
+    changes = restated_bars(deliveries.checkpoint(), frame(spark, [bar("A", day, 1.0, 1.0)]))
+    for rows in (deliveries, changes):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.rindex("Exchange hashpartitioning(ticker") > plan.rindex("Aggregate(key=[ticker")
