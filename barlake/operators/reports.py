@@ -99,7 +99,7 @@ def top_movers(
 
 
 #: Rows of one window and ticker that a task makes at most, unless one ticker alone has more.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 200_000
 
 
 def window_summaries(bars: DataFrame, windows: DataFrame) -> DataFrame:

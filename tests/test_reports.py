@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from barlake.operators import bars as bar_ops
 from barlake.operators import reports as report_ops
 from barlake.operators.bars import period_summary
 from tests.bars import bar, brute_top, frame, random_bars
@@ -157,3 +158,13 @@ def test_many_windows_are_dealt_over_tasks(spark, monkeypatch):
     # 10 windows of 6 tickers make 60 rows: 13 tasks, however small the daily summary is.
     assert "hashpartitioning(ticker, 13)" in re.sub(r"#\d+", "", dealt._jdf.queryExecution().executedPlan().toString())
     assert sorted(dealt.collect()) == whole and len(whole) == 60
+
+
+@pytest.mark.parametrize("summary", [
+    bar_ops.boundary_summary, bar_ops.daily_bars, bar_ops.daily_summary,
+    lambda bars: bar_ops.boundary_summary(bars, keys=("ticker", "date", "date_time")),
+])
+def test_bars_are_dealt_over_tasks_before_they_are_sorted(spark, summary):
+    day = dt.datetime(2025, 1, 6, 9)
+    plan = summary(frame(spark, [bar("A", day, 1.0, 2.0)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange hashpartitioning(ticker") > max(plan.rindex("Aggregate("), plan.rindex("Sort ["))
