@@ -1,6 +1,7 @@
 """Report answers before and after a merge of corrected bars. Tickers, bars and requests are made up."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -44,4 +45,5 @@ def test_rows_are_dealt_over_tasks_before_they_are_sorted(spark):
     changes = restated_bars(deliveries.checkpoint(), frame(spark, [bar("A", day, 1.0, 1.0)]))
     for rows in (deliveries, changes):
         plan = rows._jdf.queryExecution().executedPlan().toString()
-        assert plan.rindex("Exchange hashpartitioning(ticker") > plan.rindex("Aggregate(key=[ticker")
+        *_, last = re.finditer(r"Aggregate\(keys?=\[ticker", plan)
+        assert plan.rindex("Exchange hashpartitioning(ticker") > last.start()
