report_restatements: shuffle stored bars less often

Symptom: report_restatements shuffled over ten times the size of its input tables.
Evidence: the stored bars were shuffled by key for each of three reads of the merged bars, only to drop a few corrected ones, and the bars of cutoff days were shuffled a second time after they had become one row per timestamp. Finding the landed months shuffled every landed row.
Fix: the keys of replaced bars are found once and sent to every task, up to 200,000 of them; with more, both sides are shuffled as before. Cutoffs join the bars of their day before these are shuffled. Landed months are counted where the rows are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2001 -> 1721 s, shuffle 9.72 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.11 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 445 -> 403 MB; at 6 GB of input CPU 8401 -> 7288 s, shuffle 68.97 -> 43.28 GB, spill 0.00 -> 0.00 GB, read 12.81 -> 12.81 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 570 -> 474 MB; with hot keys, at 1 GB of input CPU 2196 -> 1624 s, shuffle 9.53 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 411 -> 437 MB.

@@ -211,30 +211,27 @@ def cutoff_day_pieces(bars: DataFrame, windows: DataFrame, cut_dates: list, task
     """Per cutoff window and ticker: first and last bar of the end date at or before the cutoff.
 
     The last bar at or before a cutoff is an as-of lookup. Each ticker-day's
-    bars (one row per timestamp, the tie rule applied) are unioned with that
-    day's cutoff probes and ordered by time; the first and the latest bar are
-    carried forward to every probe. A ticker-day holds at most a day of bars plus
-    its probes, so the work is bars + tickers x cutoffs, never bars x cutoffs.
-    ``tasks`` share the making of the probes.
+    bars and that day's cutoffs are dealt over tasks together, once. There the
+    bars become one row per timestamp (the tie rule applied), and the first and
+    the latest bar are carried forward to every cutoff. A ticker-day holds at most
+    a day of bars plus its cutoffs, so the work is bars + tickers x cutoffs, never
+    bars x cutoffs. ``tasks`` share the making of the cutoff rows.
     """
     cut_windows = windows.where(F.col("cutoff_ts").isNotNull()).select(
-        "window_id", F.col("end_date").alias("date"), "cutoff_ts"
+        "window_id", F.col("end_date").alias("date"), F.col("cutoff_ts").alias("date_time")
     )
     on_days = timed(bars).where(F.col("date").isin(*cut_dates))
     if "year" in bars.columns and "month" in bars.columns:
         on_days = on_days.where(in_months({(d.year, d.month) for d in cut_dates}))
-    day_bars = boundary_summary(on_days, keys=("ticker", "date", "date_time")).select("ticker", "date", "date_time", "first_open", "last_close")
     ticker_days = on_days.select("ticker", "date").distinct().repartition(tasks, "ticker", "date")
-    no_bar = F.lit(None)
-    probes = ticker_days.join(F.broadcast(cut_windows), "date").select(
-        "ticker", "date", F.col("cutoff_ts").alias("date_time"), "window_id",
-        no_bar.cast("double").alias("first_open"), no_bar.cast("double").alias("last_close"),
-        F.lit(1).alias("is_probe"),
+    no_price = F.lit(None).cast("double")
+    probes = ticker_days.join(F.broadcast(cut_windows.select("date", "date_time").distinct()), "date").select(
+        "ticker", "date", "date_time", no_price.alias("open"), no_price.alias("close"), F.lit(1).alias("is_probe"),
+    )
+    timeline = boundary_summary(
+        on_days.select("ticker", "date", "date_time", "open", "close", F.lit(0).alias("is_probe")).unionByName(probes),
+        keys=("ticker", "date", "date_time", "is_probe"),
     )
-    timeline = day_bars.select(
-        "ticker", "date", "date_time", no_bar.cast("string").alias("window_id"),
-        "first_open", "last_close", F.lit(0).alias("is_probe"),
-    ).unionByName(probes)
     # Bars sort before a probe at the same instant, so a bar at the cutoff counts.
     upto = (
         Window.partitionBy("ticker", "date").orderBy("date_time", "is_probe")
@@ -242,11 +239,12 @@ def cutoff_day_pieces(bars: DataFrame, windows: DataFrame, cut_dates: list, task
     )
     a_bar = F.when(F.col("is_probe") == 0, F.struct("date_time", "first_open", "last_close"))
     carried = timeline.select(
-        "ticker", "window_id", "is_probe",
+        "ticker", "date", "date_time", "is_probe",
         F.first(a_bar, ignorenulls=True).over(upto).alias("first"),
         F.last(a_bar, ignorenulls=True).over(upto).alias("last"),
     )
-    return carried.where((F.col("is_probe") == 1) & F.col("last").isNotNull()).select(
+    found = carried.where((F.col("is_probe") == 1) & F.col("last").isNotNull())
+    return found.join(F.broadcast(cut_windows), ["date", "date_time"]).select(
         "window_id", "ticker", F.col("first.date_time").alias("first_dt"), F.col("last.date_time").alias("last_dt"),
         "first.first_open", "last.last_close",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.deliveries import latest_deliveries, restated_bars
+from barlake.operators.deliveries import landed_months, latest_deliveries, restated_bars, without_keys
 from barlake.operators.reconcile import KEY, to_store_layout
 from barlake.operators.requests import validate_requests
 from barlake.plans.reports import REPORT_REQUEST_BATCH_SQL, request_windows, served_requests
@@ -33,12 +33,12 @@ def restated_answers(requests: DataFrame, bars: DataFrame, changes: DataFrame) -
     ``changes`` has the values of added and restated bars. Only windows that hold a date of
     such a bar, before or after the merge, are answered.
     """
-    replaced = bars.join(changes.select(*KEY), KEY, "left_semi")
+    replaced = bars.join(changes.select(*KEY), KEY, "left_semi").select(*KEY, "date").distinct().checkpoint(eager=True)
     # One row per calendar day at most.
     dates = [r[0] for r in replaced.select("date").union(to_store_layout(changes).select("date")).distinct().collect() if r[0]]
     touched = F.exists(F.array(*map(F.lit, sorted(dates))).cast("array<date>"), lambda d: d.between(F.col("start_date"), F.col("target")))
     asked = request_windows(validate_requests(requests)).where(touched)
-    merged = bars.join(changes.select(*KEY), KEY, "left_anti").unionByName(to_store_layout(changes))
+    merged = without_keys(bars, replaced.select(*KEY)).unionByName(to_store_layout(changes))
     old, new = (
         served_requests(b, asked).select("request_id", "ticker", F.col("rank").alias(f"{side}_rank"), F.col("profit_pct").alias(f"{side}_profit_pct"))
         for side, b in (("old", bars), ("new", merged))
@@ -54,5 +54,5 @@ def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars, raw, files, requests = (
         read_table(spark, tables_dir, t) for t in ("price_bars", "bar_rows", "landed_files", "report_requests"))
     bars = bars.select(*BARS.fieldNames())
-    changes = restated_bars(latest_deliveries(raw, files), bars).checkpoint(eager=True)
+    changes = restated_bars(latest_deliveries(raw, files), bars, landed_months(raw)).checkpoint(eager=True)
     return restated_answers(requests, bars, changes)

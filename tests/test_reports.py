@@ -160,6 +160,26 @@ def test_many_windows_are_dealt_over_tasks(spark, monkeypatch):
     assert sorted(dealt.collect()) == whole and len(whole) == 60
 
 
+def test_bars_of_cutoff_days_are_shuffled_once(spark):
+    # Made-up bars: a repeated one, one at the cutoff, one after it and one without an open.
+    day = dt.datetime(2025, 1, 17, 9)
+    minute = dt.timedelta(minutes=1)
+    bars = frame(spark, [
+        bar("A", day, 1.0, 1.5), bar("A", day, 2.0, 1.0), bar("A", day + minute, 3.0, None), bar("A", day + minute, 3.0, 4.0),
+        bar("A", day + 2 * minute, 5.0, 6.0), bar("B", day + 2 * minute, None, 7.0), bar("C", None, 8.0, 8.0)])
+    date = day.date()
+    windows = spark.createDataFrame(
+        [("a", date, date, day + minute), ("b", dt.date(2025, 1, 10), date, day + minute), ("c", date, date, day + 2 * minute), ("d", date, date, None), ("e", date, date, day - minute)],
+        "window_id string, start_date date, end_date date, cutoff_ts timestamp")
+    pieces = report_ops.cutoff_day_pieces(bars, windows, [date])
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    window = plan.index("Window [")
+    assert "Exchange" not in plan[window:plan.index("Aggregate(", window)]
+    assert sorted(tuple(r) for r in pieces.collect()) == [
+        ("a", "A", day, day + minute, 2.0, 4.0), ("b", "A", day, day + minute, 2.0, 4.0),
+        ("c", "A", day, day + 2 * minute, 2.0, 6.0), ("c", "B", day + 2 * minute, day + 2 * minute, None, 7.0)]
+
+
 @pytest.mark.parametrize("summary", [
     bar_ops.boundary_summary, bar_ops.daily_bars, bar_ops.daily_summary,
     lambda bars: bar_ops.boundary_summary(bars, keys=("ticker", "date", "date_time")),

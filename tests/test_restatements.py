@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from barlake.operators.deliveries import latest_deliveries, restated_bars
+from barlake.operators import deliveries as delivery_ops
+from barlake.operators.deliveries import landed_months, latest_deliveries, restated_bars, without_keys
 from barlake.plans import restatements
 from barlake.schemas import BAR_ROWS, LANDED_FILES, REPORT_REQUESTS
 from tests.bars import bar, frame
@@ -47,3 +48,23 @@ def test_rows_are_dealt_over_tasks_before_they_are_sorted(spark):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         *_, last = re.finditer(r"Aggregate\(keys?=\[ticker", plan)
         assert plan.rindex("Exchange hashpartitioning(ticker") > last.start()
+
+
+def test_bars_stay_where_they_are_if_few_are_replaced(spark, monkeypatch):
+    day, later = T(2025, 1, 7, 9), T(2025, 1, 7, 10)
+    # A repeated bar, one without a time and one without a ticker.
+    bars = frame(spark, [bar("A", day, 1.0, 1.0), bar("A", day, 1.0, 2.0), bar("A", later, 3.0, 3.0), bar("A", None, 4.0, 4.0), bar(None, day, 5.0, 5.0)])
+    keys = spark.createDataFrame([("A", day), ("A", day), ("B", later)], "ticker string, date_time timestamp")
+    few = without_keys(bars, keys)
+    assert "Exchange hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(delivery_ops, "FEW_KEYS", 2)
+    many = without_keys(bars, keys)
+    assert "broadcast" not in many._jdf.queryExecution().analyzed().toString()
+    assert sorted(r.open for r in few.collect()) == sorted(r.open for r in many.collect()) == [3.0, 4.0, 5.0]
+
+
+def test_months_of_landed_bars_are_those_of_their_deliveries(spark):
+    rows = [("landing/d/A.csv", T(2025, 1, 31, 9)), ("landing/d/A.csv", None), ("landing/d/B.csv", T(2024, 12, 2, 9)), ("landing/d/C.txt", T(2023, 5, 2, 9)), ("D.csv", T(2024, 12, 3, 9))]
+    raw = spark.createDataFrame([(path, time, 1.0, None, None, 2.0, None) for path, time in rows], BAR_ROWS)
+    found = {(r.date_time.year, r.date_time.month) for r in latest_deliveries(raw, spark.createDataFrame([], LANDED_FILES)).collect()}
+    assert landed_months(raw) == found == {(2025, 1), (2024, 12)}
