@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import reconcile as rec
 from barlake.operators.bars import combined_days
-from barlake.operators.deliveries import VALUES, latest_deliveries, restated_bars
+from barlake.operators.deliveries import VALUES, landed_months, latest_deliveries, restated_bars, without_keys
 from barlake.operators.reports import leaderboard_of_days
 from barlake.plans import loads
 from barlake.schemas import BARS, DAYS
@@ -49,7 +49,7 @@ def merge_deliveries(store: BarStore, raw: DataFrame, files: DataFrame, clock=No
     row, so a merge that breaks off changes nothing. Without changes no run is logged.
     """
     stored = store.bars_as_of()
-    changes = restated_bars(latest_deliveries(raw, files), stored).checkpoint(eager=True)
+    changes = restated_bars(latest_deliveries(raw, files), stored, landed_months(raw)).checkpoint(eager=True)
     codes = F.array_union(F.array((F.year("date_time") * 100 + F.month("date_time"))), F.coalesce("months", F.array().cast("array<int>")))
     # One row per calendar month at most.
     months = {r[0] for r in changes.select(F.explode(codes)).distinct().collect()}
@@ -58,7 +58,7 @@ def merge_deliveries(store: BarStore, raw: DataFrame, files: DataFrame, clock=No
         committed = store.committed_run_id()
         run_id = 0 if committed is None else committed + 1
         coverage = store.coverage(committed)
-        rest = stored.where(month_code().isin(*months)).join(changes, rec.KEY, "left_anti")
+        rest = without_keys(stored.where(month_code().isin(*months)), changes.where(F.col("copies") > 0).select(*rec.KEY))
         changed = rec.to_store_layout(changes).withColumn("run_id", F.lit(run_id).cast("int"))
         # Several stored copies of a restated bar become one.
         stats = changes.groupBy("ticker").agg(

@@ -100,6 +100,27 @@ def test_merge_that_breaks_off_changes_nothing(spark, scratch_dir, monkeypatch,
     assert [(b[6], b[9]) for b in bars if b[1] == T(2025, 1, 31, 9)] == [(10.0, 10.5)]
 
 
+def test_merge_leaves_stored_bars_where_they_are_to_drop_corrected_ones(spark, scratch_dir, monkeypatch):
+    store = store_with_history(spark, scratch_dir)
+    plans = []
+    replace_months = BarStore.replace_months
+
+    def planned(self, bars, *rest):
+        plans.append(bars._jdf.queryExecution().executedPlan().toString())
+        replace_months(self, bars, *rest)
+
+    monkeypatch.setattr(BarStore, "replace_months", planned)
+    by_size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        upkeep.merge_deliveries(store, landed(spark), spark.createDataFrame([], LANDED_FILES), CLOCK)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", by_size)
+    assert len(plans) == 1 and "LeftAnti" in plans[0] and "Exchange hashpartitioning" not in plans[0]
+    # The bar that was stored twice is there once, with its new close.
+    assert [b[9] for b in contents(store)[0] if b[0] == "A" and b[1] == T(2025, 1, 31, 9)] == [10.5]
+
+
 def test_undone_loads_leave_no_trace(spark, scratch_dir):
     store = store_with_history(spark, scratch_dir)
     first = upkeep.load_folders(store, landed(spark), FOLDERS[:1], CLOCK)
