daily_summary_refresh: read landed rows once for all folders

Symptom: daily_summary_refresh read all landed rows four times for each folder it loads.
Evidence: every load surveyed its folder and then picked the new bars, and merging repeated keys read the rows twice each time. Daily summaries were also computed twice, first for the sample that orders them and then to be written.
Fix: the rows of the asked folders are picked out of the landed ones once and kept for their loads. Daily summaries, far smaller than their bars, are kept before they are ordered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 575 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 1.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3060 -> 1595 s, shuffle 8.01 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 26.33 -> 6.86 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 932 -> 564 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 1.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.paths import batch_of
 from barlake.operators import reconcile as rec
 from barlake.operators.bars import combined_days
 from barlake.operators.deliveries import VALUES, landed_months, latest_deliveries, restated_bars, without_keys
@@ -79,10 +80,14 @@ def latest_delivery_merge(spark: SparkSession, tables_dir: str, clock=None, stor
 
 
 def load_folders(store: BarStore, raw: DataFrame, folders: Sequence[str], clock=None, merge: bool = False) -> list[tuple[int | None, str]]:
-    """Load folders one after another; returns each one's run id, None if it had no rows and got no run."""
+    """Load folders one after another; returns each one's run id, None if it had no rows and got no run.
+
+    The rows of these folders are picked out of all landed ones once, for every load.
+    """
     runs: list[tuple[int | None, str]] = []
+    asked = raw.where(batch_of("file_path").isin(*folders)).checkpoint(eager=True)
     for folder in folders:
-        rows = rec.batch_rows(raw, folder)
+        rows = rec.batch_rows(asked, folder)
         try:
             result = loads.load_batch(store, rec.merge_repeats(rows) if merge else rows, clock, batch=folder)
             runs.append((result.run_id, folder))

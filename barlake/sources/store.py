@@ -271,10 +271,14 @@ class BarStore:
         return reduce(DataFrame.unionByName, found)
 
     def write_days(self, days: DataFrame, part: str) -> None:
-        """Write the daily summaries of runs whose bars went to ``part``; a retried run replaces its own."""
+        """Write the daily summaries of runs whose bars went to ``part``; a retried run replaces its own.
+
+        Ordering them takes a sample first. They are kept for that, since a day's row is far
+        smaller than its bars, which would be summed up twice.
+        """
         self._made.add(self.days_path(part))
         (
-            days.select(*STORE_DAYS.fieldNames())
+            days.select(*STORE_DAYS.fieldNames()).checkpoint(eager=True)
             .repartitionByRange("run_id", "ticker", "date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id").parquet(self.days_path(part))

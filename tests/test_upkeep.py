@@ -10,7 +10,7 @@ from barlake.operators.bars import daily_summary
 from barlake.operators.reconcile import batch_rows, merge_repeats
 from barlake.plans import loads, upkeep
 from barlake.schemas import BAR_ROWS, DAYS, LANDED_FILES, RUN_LOG
-from barlake.sources.store import BarStore
+from barlake.sources.store import STORE_DAYS, BarStore
 from tests.bars import bar, frame
 from tests.oracle import assert_same, data_dir, duck
 
@@ -140,6 +140,42 @@ def test_undone_loads_leave_no_trace(spark, scratch_dir):
     assert len(contents(store)[0]) == 3
 
 
+def test_landed_rows_are_read_once_for_all_folders(spark, scratch_dir, monkeypatch):
+    # A repeated row, one without a time, and files that are no bars of their folder.
+    odd = [
+        row(FOLDERS[0], "A", T(2025, 2, 4, 9), 12.0), row(FOLDERS[0], "D", None, 1.0),
+        row(f"{FOLDERS[0]}/more", "E", T(2025, 2, 4, 9), 1.0), ("B.csv", T(2025, 2, 4, 9), 1.0, 1.0, 1.0, 1.0, 1)]
+    landed(spark).union(spark.createDataFrame(odd, BAR_ROWS)).write.parquet(f"{scratch_dir}/rows")
+    raw = spark.read.schema(BAR_ROWS).parquet(f"{scratch_dir}/rows")
+    alone, together = (store_with_history(spark, f"{scratch_dir}/{name}") for name in ("alone", "together"))
+    for folder in FOLDERS:
+        loads.load_batch(alone, merge_repeats(batch_rows(raw, folder)), CLOCK, batch=folder)
+    sources = []
+    load_batch = loads.load_batch
+
+    def watched(store, rows, *args, **options):
+        sources.extend(rows.inputFiles())
+        return load_batch(store, rows, *args, **options)
+
+    monkeypatch.setattr(loads, "load_batch", watched)
+    runs = upkeep.load_folders(together, raw, [*FOLDERS, "d_without_rows"], CLOCK, merge=True)
+    assert runs == [(5, FOLDERS[0]), (6, FOLDERS[1]), (7, FOLDERS[2]), (None, "d_without_rows")]
+    assert contents(together) == contents(alone) and not sources
+
+
+def test_days_are_summed_up_once_to_be_written(spark, scratch_dir):
+    made = spark.sparkContext.accumulator(0)
+
+    def day(n):
+        made.add(1)
+        return ("A", dt.date(2025, 1, n), T(2025, 1, n, 9), T(2025, 1, n, 9), 1.0, 2.0, 3.0, 0.5, 7, 1, 2025, 1, 4)
+
+    days = spark.createDataFrame(spark.sparkContext.parallelize(range(1, 11), 2).map(day), STORE_DAYS)
+    store = BarStore(spark, scratch_dir)
+    store.write_days(days, store.bars_path)
+    assert made.value == 10 and spark.read.parquet(store.days_path(store.bars_path)).count() == 10
+
+
 def test_rollback_that_breaks_off_changes_nothing(spark, scratch_dir, monkeypatch):
     store = store_with_history(spark, scratch_dir)
     upkeep.load_folders(store, landed(spark), FOLDERS, CLOCK)
